@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .plans import digest
 from .plans.catalog import Catalog, stage_catalog
-from .sources.landed import read_landed
+from .sources.landed import read_landed, read_recipients
 
 
 def catalog(spark: SparkSession, root: str) -> Catalog:
@@ -50,3 +51,102 @@ def catalog_album_track(spark: SparkSession, root: str) -> DataFrame:
 def catalog_track_artist(spark: SparkSession, root: str) -> DataFrame:
     """Track-to-artist links from every listed album and single track."""
     return catalog(spark, root).public("track_artist")
+
+
+# ---------------------------------------------------------------- digest
+
+def _digest(spark: SparkSession, root: str) -> digest.Digest:
+    return digest.build_digest(catalog(spark, root))
+
+
+def album_credits(spark: SparkSession, root: str) -> DataFrame:
+    """Flat credits of each day's new albums, one row per album and artist."""
+    return digest.album_credits(catalog(spark, root))
+
+
+def album_track_credits(spark: SparkSession, root: str) -> DataFrame:
+    """Flat track credits of each day's new albums."""
+    return digest.album_track_credits(catalog(spark, root))
+
+
+def single_credits(spark: SparkSession, root: str) -> DataFrame:
+    """Flat credits of each day's new single tracks."""
+    return digest.single_credits(catalog(spark, root))
+
+
+def album_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's new albums as ranked cards with artists and genres."""
+    return _digest(spark, root).album_cards
+
+
+def single_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's new single tracks as ranked cards with artists and genres."""
+    return _digest(spark, root).single_cards
+
+
+def album_track_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Ordered track lines under each album card, with featured guests."""
+    return _digest(spark, root).album_track_lines
+
+
+def album_tracklists(spark: SparkSession, root: str) -> DataFrame:
+    """Each album card with its ordered track lines nested in one row."""
+    d = _digest(spark, root)
+    return digest.album_tracklists(d.album_cards, d.album_track_lines)
+
+
+def digest_status(spark: SparkSession, root: str) -> DataFrame:
+    """Per collection day: new albums and singles and whether a digest goes out."""
+    landed = read_landed(spark, root)
+    cat = stage_catalog(landed)
+    return digest.digest_status(landed.feed, digest.album_credits(cat),
+                                digest.single_credits(cat))
+
+
+def digest_parts(spark: SparkSession, root: str,
+                 max_cards: int = digest.DEFAULT_MAX_CARDS) -> DataFrame:
+    """Which card goes into which bounded message part, in digest order."""
+    d = digest.build_digest(catalog(spark, root), max_cards=max_cards)
+    return d.parts
+
+
+def render_track_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Each album track line rendered as an HTML heading."""
+    return digest.render_track_lines(_digest(spark, root).album_track_lines)
+
+
+def render_single_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Each single card rendered as an HTML block."""
+    return digest.render_single_cards(_digest(spark, root).single_cards)
+
+
+def render_album_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Each album card rendered as an HTML block including its track lines."""
+    d = _digest(spark, root)
+    return digest.render_album_cards(d.album_cards,
+                                     digest.render_track_lines(d.album_track_lines))
+
+
+def digest_messages(spark: SparkSession, root: str,
+                    max_cards: int = digest.DEFAULT_MAX_CARDS) -> DataFrame:
+    """One rendered HTML message per digest part."""
+    d = digest.build_digest(catalog(spark, root), max_cards=max_cards)
+    albums = digest.render_album_cards(d.album_cards,
+                                       digest.render_track_lines(d.album_track_lines))
+    singles = digest.render_single_cards(d.single_cards)
+    return digest.digest_messages(d.parts, albums, singles)
+
+
+def digest_deliveries(spark: SparkSession, root: str,
+                      sender: str = digest.DEFAULT_SENDER,
+                      max_cards: int = digest.DEFAULT_MAX_CARDS) -> DataFrame:
+    """One delivery per digest part and distinct recipient address."""
+    d = digest.build_digest(catalog(spark, root), max_cards=max_cards)
+    recipients = read_recipients(spark, root)
+    return digest.digest_deliveries(d.parts, recipients, sender).select(
+        "run_date", "part", "email_address")
+
+
+def recipients_clean(spark: SparkSession, root: str) -> DataFrame:
+    """The recipient list reduced to one row per normalised address."""
+    return digest.recipients_clean(read_recipients(spark, root))
