@@ -67,3 +67,30 @@ def release_date_precision(col: Column) -> Column:
             .when(col.rlike(r"^\d{4}-\d{2}$"), "month")
             .when(col.rlike(r"^\d{4}$"), "year")
             .otherwise("other"))
+
+
+def utc_date(ts: Column) -> Column:
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
+def utc_hour_start(ts: Column) -> Column:
+    """Start of the UTC hour holding an instant."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
+
+
+def landed_late(landed_at: Column, collection_date: Column) -> Column:
+    """True when a row landed at or after midnight UTC starting the day after
+    its collection date."""
+    return F.unix_seconds(landed_at) >= (F.unix_date(collection_date) + 1).cast("long") * 86400
+
+
+def iso_weekday(date: Column) -> Column:
+    """ISO weekday: 1 Monday ... 7 Sunday."""
+    return ((F.dayofweek(date) + 5) % 7 + 1).cast("int")
+
+
+def distinct_with_null(col: Column) -> Column:
+    """Number of distinct values, a null counting as one more value."""
+    return (F.countDistinct(col)
+            + F.max(F.when(col.isNull(), 1).otherwise(0))).cast("bigint")

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import digest
+from .plans import catalog_audits, digest, feed_audits, insights, profiles, staging
 from .plans.catalog import Catalog, stage_catalog
-from .sources.landed import read_landed, read_recipients
+from .sources.landed import (read_artist_profiles, read_landed, read_recipients,
+                             read_release_feed, read_track_pages)
 
 
 def catalog(spark: SparkSession, root: str) -> Catalog:
@@ -150,3 +151,169 @@ def digest_deliveries(spark: SparkSession, root: str,
 def recipients_clean(spark: SparkSession, root: str) -> DataFrame:
     """The recipient list reduced to one row per normalised address."""
     return digest.recipients_clean(read_recipients(spark, root))
+
+
+# ---------------------------------------------------------------- landed audits
+
+def route_releases(spark: SparkSession, root: str) -> DataFrame:
+    """Feed rows per day by raw type and route (album, single, dropped, rejected)."""
+    return feed_audits.route_releases(read_release_feed(spark, root))
+
+
+def limit_feed(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The first n items of each day's feed, before routing."""
+    return feed_audits.limit_feed(read_release_feed(spark, root), n)
+
+
+def unrepeated_feed_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Feed rows occurring exactly once; every copy of a repeat is dropped."""
+    return feed_audits.unrepeated_feed_rows(read_release_feed(spark, root))
+
+
+def feed_key_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Null ids and repeated (day, release) keys in the landed feed."""
+    return feed_audits.feed_key_violations(read_release_feed(spark, root))
+
+
+def feed_reappearance_stats(spark: SparkSession, root: str) -> DataFrame:
+    """How often and over how many days each release came back."""
+    return feed_audits.feed_reappearance_stats(read_release_feed(spark, root))
+
+
+def release_name_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Releases whose landed name changed between appearances."""
+    return feed_audits.release_name_changes(read_release_feed(spark, root))
+
+
+def artist_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Ids credited under several names and names shared by several ids."""
+    return feed_audits.artist_name_variants(read_release_feed(spark, root),
+                                            read_track_pages(spark, root))
+
+
+def quarantine_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed release, track or credit that has a null id."""
+    return feed_audits.quarantine_rejects(read_release_feed(spark, root),
+                                          read_track_pages(spark, root))
+
+
+def late_digest_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Days whose data kept landing after the day closed."""
+    return feed_audits.late_digest_dates(read_release_feed(spark, root),
+                                         read_track_pages(spark, root))
+
+
+def incomplete_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Album and single appearances whose pages miss part of the listing."""
+    return feed_audits.incomplete_listings(read_release_feed(spark, root),
+                                           read_track_pages(spark, root))
+
+
+def missing_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Credited artists without a lookup on the day of their credit."""
+    landed = read_landed(spark, root)
+    return feed_audits.missing_profiles(landed.feed, landed.pages, landed.profiles)
+
+
+# ---------------------------------------------------------------- catalog audits
+
+def catalog_key_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Null and repeated primary keys in the seven catalog tables."""
+    return catalog_audits.catalog_key_audit(catalog(spark, root))
+
+
+def catalog_orphans(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog links pointing at rows that do not exist."""
+    return catalog_audits.catalog_orphans(catalog(spark, root))
+
+
+def track_number_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Albums whose stored track numbers are not exactly 1..n."""
+    return catalog_audits.track_number_gaps(catalog(spark, root).album_track)
+
+
+def same_name_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """Albums listing different tracks under one name."""
+    cat = catalog(spark, root)
+    return catalog_audits.same_name_tracks(cat.album_track, cat.tracks)
+
+
+# ---------------------------------------------------------------- insights
+
+def daily_release_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: what the feed brought and what was new to the catalog."""
+    landed = read_landed(spark, root)
+    return insights.daily_release_volume(landed.feed, stage_catalog(landed))
+
+
+def weekday_release_pattern(spark: SparkSession, root: str) -> DataFrame:
+    """New albums and single tracks per weekday."""
+    return insights.weekday_release_pattern(daily_release_volume(spark, root))
+
+
+def release_lead_time(spark: SparkSession, root: str) -> DataFrame:
+    """Days between an album's stated release date and its first collection."""
+    return insights.release_lead_time(catalog(spark, root).albums)
+
+
+def preview_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, the share of newly stored tracks with a playable preview."""
+    return insights.preview_coverage(catalog(spark, root))
+
+
+def genre_daily_new_releases(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and genre, new album and single cards carrying it."""
+    d = _digest(spark, root)
+    return insights.genre_daily_new_releases(d.album_cards, d.single_cards)
+
+
+def artist_release_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per stored artist: albums, single tracks, album tracks and active span."""
+    return insights.artist_release_counts(catalog(spark, root))
+
+
+def top_artists_monthly(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """Per month, the artists on the most new digest cards."""
+    cat = catalog(spark, root)
+    d = digest.build_digest(cat)
+    return insights.top_artists_monthly(d.album_cards, d.single_cards, d.album_credits,
+                                        d.single_credits, cat.artists, n)
+
+
+def featured_artist_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Guests on album artists' tracks and how often."""
+    return insights.featured_artist_pairs(catalog(spark, root))
+
+
+def single_to_album_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """Tracks first announced on a single that an album lists later."""
+    return insights.single_to_album_tracks(catalog(spark, root))
+
+
+def stale_popularity(spark: SparkSession, root: str, threshold: int = 10) -> DataFrame:
+    """Stored artists whose frozen popularity drifted from the latest lookup."""
+    landed = read_landed(spark, root)
+    return insights.stale_popularity(stage_catalog(landed).artists,
+                                     staging.profile_of_day(landed.profiles), threshold)
+
+
+def recipient_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly growth of the digest audience by distinct address."""
+    return insights.recipient_growth(digest.recipients_clean(read_recipients(spark, root)))
+
+
+# ---------------------------------------------------------------- artist lookups
+
+def artist_profile_of_day(spark: SparkSession, root: str) -> DataFrame:
+    """One profile per artist and day, the earliest landed lookup."""
+    return profiles.artist_profile_of_day(read_artist_profiles(spark, root))
+
+
+def popularity_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each artist's popularity as periods of unchanged value."""
+    return profiles.popularity_history(read_artist_profiles(spark, root))
+
+
+def artist_genre_history(spark: SparkSession, root: str) -> DataFrame:
+    """When each genre first and last appeared in an artist's lookups."""
+    return profiles.artist_genre_history(read_artist_profiles(spark, root))

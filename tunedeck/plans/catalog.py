@@ -187,7 +187,7 @@ credits AS (
   FROM release_credits
 )"""
 
-CATALOG_ALBUMS_SQL = "WITH" + LANDED_ITEMS_SQL + """
+CATALOG_ALBUMS_SELECT = """
 SELECT album_id, collection_date, name, release_date, image_url FROM (
   SELECT release_id AS album_id, collection_date, name, release_date,
          images[1].url AS image_url,
@@ -197,7 +197,7 @@ SELECT album_id, collection_date, name, release_date, image_url FROM (
   FROM release_feed WHERE release_id IS NOT NULL AND album_type = 'album')
 WHERE rn = 1"""
 
-CATALOG_TRACKS_SQL = "WITH" + LANDED_ITEMS_SQL + """
+CATALOG_TRACKS_SELECT = """
 SELECT track_id,
        CASE WHEN album_type = 'single' THEN collection_date END AS single_collection_date,
        track_name AS name, preview_url,
@@ -209,24 +209,19 @@ FROM (SELECT *, row_number() OVER (PARTITION BY track_id
       FROM items WHERE track_id IS NOT NULL)
 WHERE rn = 1"""
 
-CATALOG_ARTISTS_SQL = "WITH" + LANDED_ITEMS_SQL + """,
-firsts AS (
-  SELECT artist_id, artist_name AS name, collection_date FROM (
-    SELECT *, row_number() OVER (PARTITION BY artist_id
-              ORDER BY collection_date, feed_pos, kind, item_pos, credit_idx) AS rn
-    FROM credits) WHERE rn = 1
-),
-day_pop AS (
-  SELECT artist_id, collection_date, popularity FROM (
-    SELECT *, row_number() OVER (PARTITION BY artist_id, collection_date
-                                 ORDER BY landed_at, popularity) AS rn
-    FROM artist_profiles) WHERE rn = 1
-)
+CATALOG_ARTISTS_SELECT = """
 SELECT f.artist_id, f.name, d.popularity
-FROM firsts f LEFT JOIN day_pop d
+FROM (SELECT artist_id, artist_name AS name, collection_date FROM (
+        SELECT *, row_number() OVER (PARTITION BY artist_id
+                  ORDER BY collection_date, feed_pos, kind, item_pos, credit_idx) AS rn
+        FROM credits) WHERE rn = 1) f
+LEFT JOIN (SELECT artist_id, collection_date, popularity FROM (
+             SELECT *, row_number() OVER (PARTITION BY artist_id, collection_date
+                                          ORDER BY landed_at, popularity) AS rn
+             FROM artist_profiles) WHERE rn = 1) d
   ON f.artist_id = d.artist_id AND f.collection_date = d.collection_date"""
 
-CATALOG_ARTIST_GENRE_SQL = "WITH" + LANDED_ITEMS_SQL + """
+CATALOG_ARTIST_GENRE_SELECT = """
 SELECT DISTINCT p.artist_id, p.genre
 FROM (SELECT artist_id, collection_date, unnest(genres) AS genre
       FROM artist_profiles) p
@@ -234,10 +229,10 @@ WHERE EXISTS (SELECT 1 FROM credits c
               WHERE c.artist_id = p.artist_id
                 AND c.collection_date = p.collection_date)"""
 
-CATALOG_ALBUM_ARTIST_SQL = "WITH" + LANDED_ITEMS_SQL + """
+CATALOG_ALBUM_ARTIST_SELECT = """
 SELECT DISTINCT release_id AS album_id, artist_id FROM release_credits"""
 
-CATALOG_ALBUM_TRACK_SQL = "WITH" + LANDED_ITEMS_SQL + """
+CATALOG_ALBUM_TRACK_SELECT = """
 SELECT album_id, track_id, track_number FROM (
   SELECT release_id AS album_id, track_id, track_number,
          row_number() OVER (PARTITION BY release_id, track_id
@@ -245,5 +240,24 @@ SELECT album_id, track_id, track_number FROM (
   FROM items WHERE album_type = 'album' AND track_id IS NOT NULL)
 WHERE rn = 1"""
 
-CATALOG_TRACK_ARTIST_SQL = "WITH" + LANDED_ITEMS_SQL + """
+CATALOG_TRACK_ARTIST_SELECT = """
 SELECT DISTINCT track_id, artist_id FROM track_credits"""
+
+CATALOG_ALBUMS_SQL = "WITH" + LANDED_ITEMS_SQL + CATALOG_ALBUMS_SELECT
+CATALOG_TRACKS_SQL = "WITH" + LANDED_ITEMS_SQL + CATALOG_TRACKS_SELECT
+CATALOG_ARTISTS_SQL = "WITH" + LANDED_ITEMS_SQL + CATALOG_ARTISTS_SELECT
+CATALOG_ARTIST_GENRE_SQL = "WITH" + LANDED_ITEMS_SQL + CATALOG_ARTIST_GENRE_SELECT
+CATALOG_ALBUM_ARTIST_SQL = "WITH" + LANDED_ITEMS_SQL + CATALOG_ALBUM_ARTIST_SELECT
+CATALOG_ALBUM_TRACK_SQL = "WITH" + LANDED_ITEMS_SQL + CATALOG_ALBUM_TRACK_SELECT
+CATALOG_TRACK_ARTIST_SQL = "WITH" + LANDED_ITEMS_SQL + CATALOG_TRACK_ARTIST_SELECT
+
+# All seven tables as common table expressions named cat_<table>, for
+# reference SQL of queries built on the catalog.
+CATALOG_TABLES_SQL = "WITH" + LANDED_ITEMS_SQL + "".join(
+    f",\ncat_{name} AS ({body})" for name, body in [
+        ("albums", CATALOG_ALBUMS_SELECT), ("tracks", CATALOG_TRACKS_SELECT),
+        ("artists", CATALOG_ARTISTS_SELECT),
+        ("artist_genre", CATALOG_ARTIST_GENRE_SELECT),
+        ("album_artist", CATALOG_ALBUM_ARTIST_SELECT),
+        ("album_track", CATALOG_ALBUM_TRACK_SELECT),
+        ("track_artist", CATALOG_TRACK_ARTIST_SELECT)])

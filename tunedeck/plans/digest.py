@@ -18,7 +18,7 @@ from ..functions.columns import (has_text, html_escape, joined_names,
                                  normalized_address, popularity_sort_key,
                                  preview_link)
 from ..operators.ranking import number_rows
-from .catalog import Catalog
+from .catalog import CATALOG_TABLES_SQL, Catalog
 
 DEFAULT_MAX_CARDS = 1000
 DEFAULT_SENDER = "digest@news.example"
@@ -378,3 +378,96 @@ def build_digest(cat: Catalog, as_of: bool = False, run_dates=None,
     lines = album_track_lines(acards, atc, ac)
     return Digest(ac, atc, sc, acards, scards, lines,
                   digest_parts(acards, scards, max_cards))
+
+
+# Reference SQL (DuckDB dialect) over the landed tables; the tests compare the
+# plans above with it.
+DIGEST_CREDITS_SQL = CATALOG_TABLES_SQL + """,
+album_credit_rows AS (
+  SELECT a.collection_date AS run_date, a.album_id, a.name AS album_name,
+         a.release_date, a.image_url, r.artist_id, r.name AS artist_name,
+         r.popularity
+  FROM cat_albums a JOIN cat_album_artist l ON a.album_id = l.album_id
+  JOIN cat_artists r ON r.artist_id = l.artist_id
+),
+single_credit_rows AS (
+  SELECT t.single_collection_date AS run_date, t.track_id, t.name AS track_name,
+         t.preview_url, t.single_release_date, t.single_image_url, r.artist_id,
+         r.name AS artist_name, r.popularity
+  FROM cat_tracks t JOIN cat_track_artist l ON t.track_id = l.track_id
+  JOIN cat_artists r ON r.artist_id = l.artist_id
+  WHERE t.single_collection_date IS NOT NULL
+),
+artist_genres AS (
+  SELECT artist_id, list(genre ORDER BY genre) AS genres
+  FROM cat_artist_genre GROUP BY artist_id
+)"""
+
+ALBUM_CREDITS_SQL = DIGEST_CREDITS_SQL + "\nSELECT * FROM album_credit_rows"
+
+SINGLE_CREDITS_SQL = DIGEST_CREDITS_SQL + "\nSELECT * FROM single_credit_rows"
+
+ALBUM_TRACK_CREDITS_SQL = CATALOG_TABLES_SQL + """
+SELECT a.collection_date AS run_date, a.album_id, t.track_id, l.track_number,
+       t.name AS track_name, t.preview_url, r.artist_id, r.name AS artist_name,
+       r.popularity
+FROM cat_albums a JOIN cat_album_track l ON a.album_id = l.album_id
+JOIN cat_tracks t ON t.track_id = l.track_id
+JOIN cat_track_artist ta ON ta.track_id = t.track_id
+JOIN cat_artists r ON r.artist_id = ta.artist_id"""
+
+_CARD_SQL = """
+SELECT run_date,
+       row_number() OVER (PARTITION BY run_date
+                          ORDER BY score DESC NULLS LAST, {key}) AS rank,
+       {key}, {cols}, artists,
+       list_distinct_ordered AS genres, score
+FROM (
+  SELECT c.run_date, c.{key}, {first_cols},
+         list(c.artist_name ORDER BY c.popularity DESC NULLS LAST, c.artist_id) AS artists,
+         flatten(list(coalesce(g.genres, []) ORDER BY c.popularity DESC NULLS LAST,
+                      c.artist_id)) AS all_genres,
+         max(c.popularity) AS score
+  FROM {credits} c LEFT JOIN artist_genres g ON g.artist_id = c.artist_id
+  GROUP BY c.run_date, c.{key}
+) x, LATERAL (
+  SELECT coalesce(list(v ORDER BY i), []) AS list_distinct_ordered FROM (
+    SELECT v, min(i) AS i FROM (
+      SELECT unnest(all_genres) AS v, generate_subscripts(all_genres, 1) AS i)
+    GROUP BY v)
+) y"""
+
+ALBUM_CARDS_SQL = DIGEST_CREDITS_SQL + _CARD_SQL.format(
+    key="album_id", credits="album_credit_rows",
+    cols="album_name AS name, release_date, image_url",
+    first_cols="any_value(c.album_name) AS album_name, "
+               "any_value(c.release_date) AS release_date, "
+               "any_value(c.image_url) AS image_url")
+
+SINGLE_CARDS_SQL = DIGEST_CREDITS_SQL + _CARD_SQL.format(
+    key="track_id", credits="single_credit_rows",
+    cols="track_name AS name, preview_url, single_release_date AS release_date, "
+         "single_image_url AS image_url",
+    first_cols="any_value(c.track_name) AS track_name, "
+               "any_value(c.preview_url) AS preview_url, "
+               "any_value(c.single_release_date) AS single_release_date, "
+               "any_value(c.single_image_url) AS single_image_url")
+
+DIGEST_STATUS_SQL = DIGEST_CREDITS_SQL + """
+SELECT run_date, new_albums, new_singles, new_albums + new_singles > 0 AS send
+FROM (
+  SELECT d.run_date,
+         (SELECT count(DISTINCT album_id) FROM album_credit_rows a
+          WHERE a.run_date = d.run_date) AS new_albums,
+         (SELECT count(DISTINCT track_id) FROM single_credit_rows s
+          WHERE s.run_date = d.run_date) AS new_singles
+  FROM (SELECT DISTINCT collection_date AS run_date FROM release_feed) d)"""
+
+RECIPIENTS_CLEAN_SQL = """
+SELECT addr AS email_address,
+       arg_min(name, (added_at, name)) FILTER (WHERE name IS NOT NULL) AS name,
+       min(added_at) AS first_added, count(*) AS rows
+FROM (SELECT *, nullif(lower(regexp_replace(email_address, '^\\s+|\\s+$', '', 'g')), '') AS addr
+      FROM recipients)
+WHERE addr IS NOT NULL
+GROUP BY addr"""
