@@ -8,8 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import catalog_audits, digest, feed_audits, insights, profiles, staging
+from .plans import catalog_audits, digest, feed_audits, ingest, insights, profiles, staging
 from .plans.catalog import Catalog, stage_catalog
+from .session import checkpointed, scratch_dir
+from .sources.catalog_store import CatalogStore
 from .sources.landed import (read_artist_profiles, read_landed, read_recipients,
                              read_release_feed, read_track_pages)
 
@@ -317,3 +319,34 @@ def popularity_history(spark: SparkSession, root: str) -> DataFrame:
 def artist_genre_history(spark: SparkSession, root: str) -> DataFrame:
     """When each genre first and last appeared in an artist's lookups."""
     return profiles.artist_genre_history(read_artist_profiles(spark, root))
+
+
+# ---------------------------------------------------------------- ingestion
+
+def ingest_daily(spark: SparkSession, root: str, store_root: str | None = None,
+                 days_per_batch: int | None = None) -> DataFrame:
+    """Ingest every landed day into a catalog store and report rows added
+    per (day, table).  The store defaults to a new folder below the session's
+    shared checkpoint folder."""
+    store = CatalogStore(spark, store_root or scratch_dir(spark, "catalog"))
+    return checkpointed(ingest.ingest_days(store, read_landed(spark, root), days_per_batch))
+
+
+def batch_novelty(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and table: staged keys, keys stored earlier, and new keys."""
+    return ingest.batch_novelty(read_landed(spark, root))
+
+
+def catalog_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Size of each catalog table as of every collection day."""
+    landed = read_landed(spark, root)
+    return ingest.catalog_growth(ingest.rows_added_by_day(stage_catalog(landed), landed.feed))
+
+
+def daily_run(spark: SparkSession, root: str, store_root: str | None = None,
+              max_cards: int = digest.DEFAULT_MAX_CARDS) -> DataFrame:
+    """Ingest the landed days, then build and publish each day's digest to
+    the outbox tables.  One row per run date."""
+    store = CatalogStore(spark, store_root or scratch_dir(spark, "catalog"))
+    return checkpointed(ingest.daily_run(store, read_landed(spark, root),
+                                         read_recipients(spark, root), max_cards))

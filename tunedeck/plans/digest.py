@@ -313,7 +313,9 @@ def digest_messages(parts: DataFrame, album_html: DataFrame, single_html: DataFr
         message_id(F.col("run_date"), F.col("part")).alias("message_id"),
         "run_date", "part", F.lit(sender).alias("from_address"),
         F.lit(sender).alias("to_address"), F.lit(subject).alias("subject"),
-        body.alias("html"), F.size("_c").cast("bigint").alias("cards"))
+        body.alias("html"), F.size("_c").cast("bigint").alias("cards"),
+        F.size(F.filter("_c", lambda c: c["section"] == "albums")).cast("bigint").alias("album_cards"),
+        F.size(F.filter("_c", lambda c: c["section"] == "singles")).cast("bigint").alias("single_cards"))
 
 
 def recipient_addresses(recipients: DataFrame, sender: str = DEFAULT_SENDER) -> DataFrame:

@@ -98,7 +98,8 @@ QUARANTINE = _fields(("kind", StringType()), ("collection_date", DateType()),
 MESSAGES = _fields(("message_id", StringType()), ("run_date", DateType()),
                    ("part", LongType()), ("from_address", StringType()),
                    ("to_address", StringType()), ("subject", StringType()),
-                   ("html", StringType()), ("cards", LongType()))
+                   ("html", StringType()), ("cards", LongType()),
+                   ("album_cards", LongType()), ("single_cards", LongType()))
 
 DELIVERIES = _fields(("message_id", StringType()), ("run_date", DateType()),
                      ("part", LongType()), ("email_address", StringType()))
