@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import catalog_audits, digest, feed_audits, ingest, insights, profiles, staging
+from .plans import (approx, catalog_audits, digest, feed_audits, graph, ingest, insights,
+                    profiles, staging)
 from .plans.catalog import Catalog, stage_catalog
 from .session import checkpointed, scratch_dir
 from .sources.catalog_store import CatalogStore
@@ -350,3 +351,50 @@ def daily_run(spark: SparkSession, root: str, store_root: str | None = None,
     store = CatalogStore(spark, store_root or scratch_dir(spark, "catalog"))
     return checkpointed(ingest.daily_run(store, read_landed(spark, root),
                                          read_recipients(spark, root), max_cards))
+
+
+# ---------------------------------------------------------------- estimates
+
+def approx_distinct_artists_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct credited artists per day, with exact credit counts."""
+    return approx.approx_distinct_artists_daily(read_release_feed(spark, root),
+                                                read_track_pages(spark, root))
+
+
+def approx_popularity_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of stored popularity per genre."""
+    return approx.approx_popularity_quantiles(catalog(spark, root))
+
+
+def approx_top_genres_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Genres carried by at least one percent of a month's digest cards."""
+    d = _digest(spark, root)
+    return approx.approx_top_genres_monthly(d.album_cards, d.single_cards)
+
+
+# ---------------------------------------------------------------- co-credit graph
+
+def artist_collaboration_edges(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of artists credited together on stored tracks."""
+    return graph.artist_collaboration_edges(catalog(spark, root).track_artist)
+
+
+def artist_collaboration_components(spark: SparkSession, root: str) -> DataFrame:
+    """Connected communities of the co-credit graph."""
+    cat = catalog(spark, root)
+    edges = checkpointed(graph.artist_collaboration_edges(cat.track_artist))
+    return graph.artist_collaboration_components(cat.artists, edges)
+
+
+def artist_collaboration_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Artists ranked by damped random-walk centrality."""
+    edges = checkpointed(graph.artist_collaboration_edges(catalog(spark, root).track_artist))
+    return graph.artist_collaboration_rank(edges)
+
+
+def artist_genre_inference(spark: SparkSession, root: str) -> DataFrame:
+    """Suggested genres for artists whose lookups list none."""
+    landed = read_landed(spark, root)
+    cat = stage_catalog(landed)
+    edges = checkpointed(graph.artist_collaboration_edges(cat.track_artist))
+    return graph.artist_genre_inference(cat.artists, cat.artist_genre, edges, landed.profiles)
