@@ -13,6 +13,7 @@ from .plans import (approx, catalog_audits, digest, feed_audits, graph, ingest,
 from .plans.catalog import Catalog, stage_catalog
 from .session import checkpointed, scratch_dir
 from .sources.catalog_store import CatalogStore
+from .streaming import jobs as streams
 from .sources.landed import (read_artist_profiles, read_landed, read_recipients,
                              read_release_feed, read_track_pages)
 
@@ -398,3 +399,35 @@ def artist_genre_inference(spark: SparkSession, root: str) -> DataFrame:
     cat = stage_catalog(landed)
     edges = checkpointed(graph.artist_collaboration_edges(cat.track_artist))
     return graph.artist_genre_inference(cat.artists, cat.artist_genre, edges, landed.profiles)
+
+
+# ---------------------------------------------------------------- streaming
+
+def _stream_once(spark: SparkSession, root: str, label: str, start) -> str:
+    work = scratch_dir(spark, label)
+    streams.run_to_end(start(spark, root, work))
+    return work
+
+
+def feed_first_seen_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Each release's first sighting, kept by a streaming job over the feed."""
+    work = _stream_once(spark, root, "first-seen", streams.start_feed_first_seen)
+    return streams.feed_first_seen(spark, work)
+
+
+def landing_hourly_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Rows landed per table and UTC hour, counted by a streaming job."""
+    work = _stream_once(spark, root, "landing-hourly", streams.start_landing_hourly)
+    return streams.landing_hourly(spark, work)
+
+
+def ingest_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog table sizes after a streaming job ingested the landed files."""
+    work = _stream_once(spark, root, "ingest-stream", streams.start_ingest)
+    return streams.catalog_sizes(spark, work)
+
+
+def digest_status_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Per-day digest status kept current by a streaming job."""
+    work = _stream_once(spark, root, "status-stream", streams.start_digest_status)
+    return streams.digest_status(spark, work)
