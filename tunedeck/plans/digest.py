@@ -9,7 +9,7 @@ a job running on day d would have seen.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -354,32 +354,59 @@ def recipients_clean(recipients: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("rows")))
 
 
-@dataclass(frozen=True)
 class Digest:
-    """Every stage of one digest build."""
+    """Every stage of one digest build, each built on first use.
 
-    album_credits: DataFrame
-    album_track_credits: DataFrame
-    single_credits: DataFrame
-    album_cards: DataFrame
-    single_cards: DataFrame
-    album_track_lines: DataFrame
-    parts: DataFrame
+    Ranking materialises its input, so stages a caller never asks for are
+    never computed.
+    """
+
+    def __init__(self, cat: Catalog, as_of: bool = False, run_dates=None,
+                 max_cards: int = DEFAULT_MAX_CARDS):
+        self.catalog = cat
+        self.as_of = as_of
+        self.run_dates = run_dates
+        self.max_cards = max_cards
+
+    @cached_property
+    def album_credits(self) -> DataFrame:
+        return album_credits(self.catalog, self.as_of, self.run_dates)
+
+    @cached_property
+    def album_track_credits(self) -> DataFrame:
+        return album_track_credits(self.catalog, self.as_of, self.run_dates)
+
+    @cached_property
+    def single_credits(self) -> DataFrame:
+        return single_credits(self.catalog, self.as_of, self.run_dates)
+
+    @cached_property
+    def genre_lists(self) -> DataFrame:
+        return artist_genre_lists(self.catalog)
+
+    @cached_property
+    def album_cards(self) -> DataFrame:
+        return album_cards(self.album_credits, self.genre_lists, self.as_of)
+
+    @cached_property
+    def single_cards(self) -> DataFrame:
+        return single_cards(self.single_credits, self.genre_lists, self.as_of)
+
+    @cached_property
+    def album_track_lines(self) -> DataFrame:
+        return album_track_lines(self.album_cards, self.album_track_credits,
+                                 self.album_credits)
+
+    @cached_property
+    def parts(self) -> DataFrame:
+        return digest_parts(self.album_cards, self.single_cards, self.max_cards)
 
 
 def build_digest(cat: Catalog, as_of: bool = False, run_dates=None,
                  max_cards: int = DEFAULT_MAX_CARDS) -> Digest:
     """Credits, cards, track lines and parts of the given run dates (all
-    dates when None)."""
-    ac = album_credits(cat, as_of, run_dates)
-    atc = album_track_credits(cat, as_of, run_dates)
-    sc = single_credits(cat, as_of, run_dates)
-    genres = artist_genre_lists(cat)
-    acards = album_cards(ac, genres, as_of)
-    scards = single_cards(sc, genres, as_of)
-    lines = album_track_lines(acards, atc, ac)
-    return Digest(ac, atc, sc, acards, scards, lines,
-                  digest_parts(acards, scards, max_cards))
+    dates when None), built lazily."""
+    return Digest(cat, as_of, run_dates, max_cards)
 
 
 # Reference SQL (DuckDB dialect) over the landed tables; the tests compare the
