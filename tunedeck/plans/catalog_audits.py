@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..operators.audits import key_violations, orphans
 from ..schemas import CATALOG_KEYS, REPORT_TABLES
-from .catalog import Catalog
+from .catalog import CATALOG_TABLES_SQL, Catalog
 
 
 def catalog_key_audit(cat: Catalog) -> DataFrame:
@@ -65,3 +65,21 @@ def same_name_tracks(album_track: DataFrame, tracks: DataFrame) -> DataFrame:
     return (named.groupBy("album_id", "name")
             .agg(F.countDistinct("track_id").alias("tracks"))
             .where(F.col("tracks") >= 2))
+
+
+# Reference SQL (DuckDB dialect) over the landed tables.
+TRACK_NUMBER_GAPS_SQL = CATALOG_TABLES_SQL + """
+SELECT album_id, count(*) AS tracks, max(track_number) AS max_number,
+       (SELECT count(*) FROM range(1, max(track_number) + 1) r(n)
+        WHERE n NOT IN (SELECT track_number FROM cat_album_track x
+                        WHERE x.album_id = t.album_id)) AS missing,
+       count(*) - count(DISTINCT track_number) AS repeated
+FROM cat_album_track t GROUP BY album_id
+HAVING NOT (count(DISTINCT track_number) = count(*) AND min(track_number) = 1
+            AND max(track_number) = count(*))"""
+
+SAME_NAME_TRACKS_SQL = CATALOG_TABLES_SQL + """
+SELECT l.album_id, t.name, count(DISTINCT t.track_id) AS tracks
+FROM cat_album_track l JOIN cat_tracks t USING (track_id)
+WHERE t.name IS NOT NULL
+GROUP BY l.album_id, t.name HAVING count(DISTINCT t.track_id) >= 2"""

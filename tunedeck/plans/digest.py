@@ -500,3 +500,67 @@ FROM (SELECT *, nullif(lower(regexp_replace(email_address, '^\\s+|\\s+$', '', 'g
       FROM recipients)
 WHERE addr IS NOT NULL
 GROUP BY addr"""
+
+CARDS_SQL = DIGEST_CREDITS_SQL + """,
+album_cards_t AS (""" + _CARD_SQL.format(
+    key="album_id", credits="album_credit_rows",
+    cols="album_name AS name, release_date, image_url",
+    first_cols="any_value(c.album_name) AS album_name, "
+               "any_value(c.release_date) AS release_date, "
+               "any_value(c.image_url) AS image_url") + """),
+single_cards_t AS (""" + _CARD_SQL.format(
+    key="track_id", credits="single_credit_rows",
+    cols="track_name AS name, preview_url, single_release_date AS release_date, "
+         "single_image_url AS image_url",
+    first_cols="any_value(c.track_name) AS track_name, "
+               "any_value(c.preview_url) AS preview_url, "
+               "any_value(c.single_release_date) AS single_release_date, "
+               "any_value(c.single_image_url) AS single_image_url") + """),
+track_credit_rows AS (
+  SELECT a.collection_date AS run_date, a.album_id, t.track_id, l.track_number,
+         t.name AS track_name, t.preview_url, r.artist_id, r.name AS artist_name, r.popularity
+  FROM cat_albums a JOIN cat_album_track l ON a.album_id = l.album_id
+  JOIN cat_tracks t ON t.track_id = l.track_id
+  JOIN cat_track_artist ta ON ta.track_id = t.track_id
+  JOIN cat_artists r ON r.artist_id = ta.artist_id),
+lines_t AS (
+  SELECT run_date, album_id,
+         row_number() OVER (PARTITION BY album_id ORDER BY track_number, track_id) AS line,
+         track_id, track_number, name, preview_url, featured
+  FROM (
+    SELECT c.run_date, c.album_id, c.track_id, c.track_number, any_value(c.track_name) AS name,
+           any_value(c.preview_url) AS preview_url,
+           coalesce(list(c.artist_name ORDER BY c.popularity DESC NULLS LAST, c.artist_id)
+                    FILTER (WHERE NOT EXISTS (
+                      SELECT 1 FROM album_credit_rows h
+                      WHERE h.album_id = c.album_id AND h.artist_id = c.artist_id))
+                    , []) AS featured
+    FROM track_credit_rows c
+    WHERE c.album_id IN (SELECT album_id FROM album_cards_t)
+    GROUP BY c.run_date, c.album_id, c.track_id, c.track_number))"""
+
+ALBUM_TRACK_LINES_SQL = CARDS_SQL + "\nSELECT * FROM lines_t"
+
+DIGEST_PARTS_SQL = CARDS_SQL + """
+SELECT run_date, position, (position - 1) // 1000 + 1 AS part, section, card_id FROM (
+  SELECT run_date, rank AS position, 'albums' AS section, album_id AS card_id FROM album_cards_t
+  UNION ALL
+  SELECT s.run_date, s.rank + coalesce((SELECT count(*) FROM album_cards_t a
+                                        WHERE a.run_date = s.run_date), 0),
+         'singles', s.track_id FROM single_cards_t s)"""
+
+RENDER_TRACK_LINES_SQL = CARDS_SQL + """,
+esc AS (SELECT *, replace(replace(replace(replace(replace(coalesce(name, ''), '&', '&amp;'),
+                  '<', '&lt;'), '>', '&gt;'), '"', '&quot;'), '''', '&#39;') AS n,
+               replace(replace(replace(replace(replace(coalesce(preview_url, ''), '&', '&amp;'),
+                  '<', '&lt;'), '>', '&gt;'), '"', '&quot;'), '''', '&#39;') AS u,
+               list_transform(featured, lambda f: replace(replace(replace(replace(replace(
+                  coalesce(f, ''), '&', '&amp;'), '<', '&lt;'), '>', '&gt;'), '"', '&quot;'),
+                  '''', '&#39;')) AS fe
+        FROM lines_t)
+SELECT run_date, album_id, line,
+       '<h4 style=''margin-left:80px;''>' || track_number || '. ' ||
+       CASE WHEN length(preview_url) > 0 THEN '<a href=''' || u || '''>' || n || '</a>' ELSE n END ||
+       CASE WHEN len(fe) > 0 THEN ' ft. ' || array_to_string(fe, ', ') ELSE '' END ||
+       '</h4>' AS html
+FROM esc"""

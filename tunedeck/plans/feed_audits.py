@@ -10,6 +10,7 @@ from ..functions.columns import distinct_with_null, feed_position, landed_late
 from ..operators.dedup import drop_all_duplicates
 from ..operators.ranking import top_n
 from . import staging
+from .catalog import LANDED_ITEMS_SQL
 
 
 def route_of(feed: DataFrame):
@@ -103,7 +104,7 @@ def artist_name_variants(feed: DataFrame, pages: DataFrame) -> DataFrame:
     by_id = (pairs.groupBy("artist_id").agg(F.countDistinct("name").alias("names"))
              .where(F.col("names") >= 2)
              .select(F.lit("id").alias("kind"), F.col("artist_id").alias("value"), "names"))
-    by_name = (pairs.groupBy("name").agg(F.countDistinct("artist_id").alias("names"))
+    by_name = (pairs.where(F.col("name").isNotNull()).groupBy("name").agg(F.countDistinct("artist_id").alias("names"))
                .where(F.col("names") >= 2)
                .select(F.lit("name").alias("kind"), F.col("name").alias("value"), "names"))
     return by_id.unionByName(by_name)
@@ -178,3 +179,121 @@ def missing_profiles(feed: DataFrame, pages: DataFrame, profiles: DataFrame) ->
             .join(ever, "artist_id", "left")
             .select("artist_id", "collection_date", "credits",
                     F.coalesce("ever_profiled", F.lit(False)).alias("ever_profiled")))
+
+
+# Reference SQL (DuckDB dialect) over the landed tables; the tests compare the
+# plans above with it.
+ROUTE_RELEASES_SQL = """
+SELECT collection_date, album_type,
+       CASE WHEN release_id IS NULL THEN 'rejected'
+            WHEN album_type = 'album' THEN 'album'
+            WHEN album_type = 'single' THEN 'single' ELSE 'dropped' END AS route,
+       count(*) AS rows, count(DISTINCT release_id) AS releases
+FROM release_feed GROUP BY ALL"""
+
+LIMIT_FEED_SQL = """
+SELECT collection_date, position, release_id, album_type, name, feed_offset, feed_index
+FROM (SELECT *, row_number() OVER (PARTITION BY collection_date
+                                   ORDER BY feed_offset + feed_index, landed_at,
+                                            release_id NULLS FIRST, album_type NULLS FIRST,
+                                            name NULLS FIRST) AS position
+      FROM release_feed)
+WHERE position <= 10"""
+
+UNREPEATED_FEED_ROWS_SQL = """
+SELECT release_id, collection_date, feed_offset, feed_index, album_type, name,
+       release_date, landed_at
+FROM release_feed
+GROUP BY ALL HAVING count(*) = 1"""
+
+FEED_KEY_VIOLATIONS_SQL = """
+SELECT collection_date, release_id, count(*) AS rows,
+       count(DISTINCT feed_offset + feed_index) AS positions,
+       count(DISTINCT (release_id, collection_date, feed_offset, feed_index, album_type,
+                       name, release_date, total_tracks, images, artists, landed_at)) = 1
+         AS exact
+FROM release_feed
+GROUP BY collection_date, release_id
+HAVING release_id IS NULL OR count(*) > 1"""
+
+FEED_REAPPEARANCE_STATS_SQL = """
+SELECT release_id, count(DISTINCT collection_date) AS days, count(*) AS rows,
+       min(collection_date) AS first_day, max(collection_date) AS last_day,
+       date_diff('day', min(collection_date), max(collection_date)) AS span_days,
+       count(DISTINCT coalesce(album_type, chr(0) || 'null')) AS types
+FROM release_feed WHERE release_id IS NOT NULL GROUP BY release_id"""
+
+RELEASE_NAME_CHANGES_SQL = """
+SELECT release_id, count(DISTINCT coalesce(name, chr(0) || 'null')) AS names,
+       arg_min_null(name, (collection_date, feed_offset + feed_index)) AS first_name,
+       arg_max_null(name, (collection_date, feed_offset + feed_index)) AS last_name
+FROM release_feed WHERE release_id IS NOT NULL
+GROUP BY release_id HAVING names >= 2"""
+
+ARTIST_NAME_VARIANTS_SQL = """
+WITH credits AS (
+  SELECT DISTINCT c.id AS artist_id, c.name AS name FROM (
+    SELECT unnest(artists) AS c FROM release_feed
+    UNION ALL
+    SELECT unnest(i.artists) AS c FROM (SELECT unnest(items) AS i FROM track_pages))
+  WHERE c.id IS NOT NULL)
+SELECT 'id' AS kind, artist_id AS value, count(DISTINCT name) AS names
+FROM credits GROUP BY artist_id HAVING count(DISTINCT name) >= 2
+UNION ALL
+SELECT 'name', name, count(DISTINCT artist_id)
+FROM credits WHERE name IS NOT NULL GROUP BY name HAVING count(DISTINCT artist_id) >= 2"""
+
+QUARANTINE_REJECTS_SQL = """
+SELECT 'release' AS kind, collection_date, NULL::VARCHAR AS release_id, NULL::VARCHAR AS track_id
+FROM release_feed WHERE release_id IS NULL
+UNION ALL
+SELECT 'release_credit', collection_date, release_id, NULL
+FROM (SELECT collection_date, release_id, unnest(artists) AS c FROM release_feed)
+WHERE c.id IS NULL
+UNION ALL
+SELECT 'track', collection_date, release_id, NULL
+FROM (SELECT collection_date, release_id, unnest(items) AS i FROM track_pages)
+WHERE i.id IS NULL
+UNION ALL
+SELECT 'track_credit', collection_date, release_id, track_id
+FROM (SELECT collection_date, release_id, i.id AS track_id, unnest(i.artists) AS c
+      FROM (SELECT collection_date, release_id, unnest(items) AS i FROM track_pages))
+WHERE c.id IS NULL"""
+
+LATE_DIGEST_DATES_SQL = """
+WITH rows AS (
+  SELECT collection_date, landed_at, 1 AS feed, 0 AS page FROM release_feed
+  UNION ALL
+  SELECT collection_date, landed_at, 0, 1 FROM track_pages)
+SELECT collection_date,
+       count(*) FILTER (WHERE feed = 1 AND landed_at >= (collection_date + 1)::TIMESTAMPTZ) AS late_feed_rows,
+       count(*) FILTER (WHERE page = 1 AND landed_at >= (collection_date + 1)::TIMESTAMPTZ) AS late_pages,
+       max(landed_at) AS last_landed
+FROM rows GROUP BY collection_date
+HAVING count(*) FILTER (WHERE landed_at >= (collection_date + 1)::TIMESTAMPTZ) > 0"""
+
+INCOMPLETE_LISTINGS_SQL = """
+WITH candidates AS (
+  SELECT release_id, collection_date, max(total_tracks) AS announced
+  FROM release_feed
+  WHERE release_id IS NOT NULL AND album_type IN ('album', 'single')
+  GROUP BY ALL),
+landed AS (
+  SELECT p.release_id, p.collection_date, max(page_total) AS page_total,
+         count(DISTINCT page_offset) AS pages,
+         (SELECT count(DISTINCT i.id) FROM track_pages q, unnest(q.items) AS u(i)
+          WHERE q.release_id = p.release_id AND q.collection_date = p.collection_date)
+           AS landed_tracks
+  FROM track_pages p GROUP BY ALL)
+SELECT c.release_id, c.collection_date, coalesce(l.page_total, c.announced) AS expected,
+       coalesce(l.landed_tracks, 0) AS landed_tracks, coalesce(l.pages, 0) AS pages
+FROM candidates c LEFT JOIN landed l USING (release_id, collection_date)
+WHERE coalesce(l.landed_tracks, 0) < coalesce(l.page_total, c.announced)"""
+
+MISSING_PROFILES_SQL = "WITH" + LANDED_ITEMS_SQL + """
+SELECT c.artist_id, c.collection_date, count(*) AS credits,
+       EXISTS (SELECT 1 FROM artist_profiles p WHERE p.artist_id = c.artist_id) AS ever_profiled
+FROM credits c
+WHERE NOT EXISTS (SELECT 1 FROM artist_profiles p
+                  WHERE p.artist_id = c.artist_id AND p.collection_date = c.collection_date)
+GROUP BY c.artist_id, c.collection_date"""

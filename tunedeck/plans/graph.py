@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components, pagerank
 from ..operators.ranking import number_rows, top_n
+from .catalog import CATALOG_TABLES_SQL
 
 
 def artist_collaboration_edges(track_artist: DataFrame) -> DataFrame:
@@ -57,3 +58,11 @@ def artist_genre_inference(artists: DataFrame, artist_genre: DataFrame,
                  .withColumn("score", F.col("_votes") / F.col("_total")))
     return (top_n(per_genre, ["artist_id"], [F.col("score").desc(), F.col("genre")], n)
             .select("artist_id", "rank", "genre", "score", "collaborators"))
+
+
+# Reference SQL (DuckDB dialect) over the landed tables.
+ARTIST_COLLABORATION_EDGES_SQL = CATALOG_TABLES_SQL + """
+SELECT a.artist_id AS artist_a, b.artist_id AS artist_b, count(DISTINCT a.track_id) AS tracks
+FROM cat_track_artist a JOIN cat_track_artist b
+  ON a.track_id = b.track_id AND a.artist_id < b.artist_id
+GROUP BY ALL"""

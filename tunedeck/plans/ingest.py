@@ -22,7 +22,7 @@ from ..session import checkpointed
 from ..sources.catalog_store import CatalogStore
 from ..sources.landed import Landed
 from . import digest, staging
-from .catalog import Catalog, stage_catalog
+from .catalog import CATALOG_TABLES_SQL, Catalog, stage_catalog
 from .feed_audits import quarantine_rejects
 
 
@@ -190,3 +190,44 @@ def daily_run(store: CatalogStore, landed: Landed, recipients: DataFrame,
                     F.col("tracks").cast("bigint").alias("tracks_added"),
                     F.col("album_cards").cast("bigint"), F.col("single_cards").cast("bigint"),
                     F.col("messages").cast("bigint")))
+
+
+# Reference SQL (DuckDB dialect): rows each day adds per table, from the
+# first-sighting dates of the whole-history catalog.
+_FIRST_SEEN_SQL = CATALOG_TABLES_SQL + """,
+first_seen AS (
+  SELECT 'albums' AS table_name, collection_date FROM cat_albums
+  UNION ALL
+  SELECT 'tracks', min(collection_date) FROM items WHERE track_id IS NOT NULL GROUP BY track_id
+  UNION ALL
+  SELECT 'artists', min(collection_date) FROM credits GROUP BY artist_id
+  UNION ALL
+  SELECT 'artist_genre', min(p.collection_date)
+  FROM (SELECT artist_id, collection_date, unnest(genres) AS genre FROM artist_profiles) p
+  WHERE EXISTS (SELECT 1 FROM credits c WHERE c.artist_id = p.artist_id
+                AND c.collection_date = p.collection_date)
+  GROUP BY p.artist_id, p.genre
+  UNION ALL
+  SELECT 'album_artist', min(collection_date) FROM release_credits GROUP BY release_id, artist_id
+  UNION ALL
+  SELECT 'album_track', min(collection_date) FROM items
+  WHERE album_type = 'album' AND track_id IS NOT NULL GROUP BY release_id, track_id
+  UNION ALL
+  SELECT 'track_artist', min(collection_date) FROM track_credits GROUP BY track_id, artist_id),
+grid AS (
+  SELECT d.collection_date, t.table_name
+  FROM (SELECT DISTINCT collection_date FROM release_feed) d,
+       (VALUES ('albums'), ('tracks'), ('artists'), ('artist_genre'), ('album_artist'),
+               ('album_track'), ('track_artist')) t(table_name)),
+added AS (
+  SELECT g.collection_date, g.table_name,
+         (SELECT count(*) FROM first_seen f WHERE f.table_name = g.table_name
+          AND f.collection_date = g.collection_date) AS rows_added
+  FROM grid g)"""
+
+INGEST_DAILY_SQL = _FIRST_SEEN_SQL + "\nSELECT * FROM added"
+
+CATALOG_GROWTH_SQL = _FIRST_SEEN_SQL + """
+SELECT collection_date, table_name,
+       sum(rows_added) OVER (PARTITION BY table_name ORDER BY collection_date)::BIGINT AS rows_total
+FROM added"""

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from ..functions.columns import (has_text, iso_weekday, release_date_precision,
                                  utc_date)
 from ..operators.ranking import top_n
-from .catalog import Catalog
+from .catalog import CATALOG_TABLES_SQL, Catalog
+from .digest import CARDS_SQL
 
 
 def daily_release_volume(feed: DataFrame, cat: Catalog) -> DataFrame:
@@ -50,7 +51,7 @@ def release_lead_time(albums: DataFrame) -> DataFrame:
     dates, the days from release to first collection."""
     precision = release_date_precision(F.col("release_date"))
     lead = F.when(precision == "day",
-                  F.datediff("collection_date", F.to_date("release_date", "yyyy-MM-dd")))
+                  F.datediff("collection_date", F.try_to_date("release_date", "yyyy-MM-dd")))
     return albums.select("album_id", precision.alias("precision"),
                          lead.cast("int").alias("lead_days"))
 
@@ -178,3 +179,122 @@ def recipient_growth(clean: DataFrame) -> DataFrame:
     # One row per month: a tiny table, so a single ordered window is fine.
     running = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
     return monthly.withColumn("total", F.sum("added").over(running).cast("bigint"))
+
+
+# Reference SQL (DuckDB dialect) over the landed tables.
+DAILY_RELEASE_VOLUME_SQL = CATALOG_TABLES_SQL + """,
+firsts AS (SELECT release_id, min(collection_date) AS first_day
+           FROM release_feed WHERE release_id IS NOT NULL GROUP BY release_id)
+SELECT d.collection_date, d.feed_rows,
+       (SELECT count(DISTINCT release_id) FROM release_feed f
+        WHERE f.collection_date = d.collection_date) AS releases,
+       (SELECT count(DISTINCT f.release_id) FROM release_feed f JOIN firsts USING (release_id)
+        WHERE f.collection_date = d.collection_date AND first_day < d.collection_date) AS reappearing,
+       (SELECT count(*) FROM cat_albums a WHERE a.collection_date = d.collection_date) AS new_albums,
+       (SELECT count(*) FROM cat_tracks t
+        WHERE t.single_collection_date = d.collection_date) AS new_single_tracks
+FROM (SELECT collection_date, count(*) AS feed_rows FROM release_feed GROUP BY ALL) d"""
+
+RELEASE_LEAD_TIME_SQL = CATALOG_TABLES_SQL + """
+SELECT album_id,
+       CASE WHEN regexp_full_match(release_date, '\\d{4}-\\d{2}-\\d{2}')
+                 AND try_strptime(release_date, '%Y-%m-%d') IS NOT NULL THEN 'day'
+            WHEN regexp_full_match(release_date, '\\d{4}-\\d{2}') THEN 'month'
+            WHEN regexp_full_match(release_date, '\\d{4}') THEN 'year'
+            ELSE 'other' END AS precision,
+       CASE WHEN precision = 'day'
+            THEN date_diff('day', try_strptime(release_date, '%Y-%m-%d')::DATE,
+                           collection_date) END AS lead_days
+FROM cat_albums"""
+
+PREVIEW_COVERAGE_SQL = CATALOG_TABLES_SQL + """,
+days AS (
+  SELECT t.track_id, coalesce(t.single_collection_date,
+           (SELECT min(a.collection_date) FROM cat_album_track l
+            JOIN cat_albums a USING (album_id) WHERE l.track_id = t.track_id)) AS day,
+         coalesce(length(t.preview_url) > 0, false) AS playable
+  FROM cat_tracks t)
+SELECT day AS collection_date, count(*) AS tracks, count(*) FILTER (WHERE playable) AS playable,
+       count(*) FILTER (WHERE playable) / count(*) AS share
+FROM days WHERE day IS NOT NULL GROUP BY day"""
+
+ARTIST_RELEASE_COUNTS_SQL = CATALOG_TABLES_SQL + """,
+links AS (
+  SELECT l.artist_id, 'album' AS kind, a.collection_date AS day
+  FROM cat_album_artist l JOIN cat_albums a USING (album_id)
+  UNION ALL
+  SELECT l.artist_id, CASE WHEN t.single_collection_date IS NULL THEN 'album_track'
+                           ELSE 'single' END, t.single_collection_date
+  FROM cat_track_artist l JOIN cat_tracks t USING (track_id))
+SELECT r.artist_id, r.name,
+       count(*) FILTER (WHERE kind = 'album') AS albums,
+       count(*) FILTER (WHERE kind = 'single') AS single_tracks,
+       count(*) FILTER (WHERE kind = 'album_track') AS album_tracks,
+       min(day) AS first_day, max(day) AS last_day
+FROM cat_artists r LEFT JOIN links l USING (artist_id)
+GROUP BY r.artist_id, r.name"""
+
+FEATURED_ARTIST_PAIRS_SQL = CATALOG_TABLES_SQL + """
+SELECT h.artist_id AS host_id, g.artist_id AS guest_id,
+       count(DISTINCT (l.album_id, l.track_id)) AS tracks,
+       count(DISTINCT l.album_id) AS albums
+FROM cat_album_track l
+JOIN cat_track_artist g ON g.track_id = l.track_id
+JOIN cat_album_artist h ON h.album_id = l.album_id
+WHERE NOT EXISTS (SELECT 1 FROM cat_album_artist x
+                  WHERE x.album_id = l.album_id AND x.artist_id = g.artist_id)
+GROUP BY ALL"""
+
+SINGLE_TO_ALBUM_TRACKS_SQL = CATALOG_TABLES_SQL + """
+SELECT t.track_id, l.album_id, t.single_collection_date,
+       a.collection_date AS album_collection_date,
+       date_diff('day', t.single_collection_date, a.collection_date) AS days_between
+FROM cat_tracks t JOIN cat_album_track l USING (track_id) JOIN cat_albums a USING (album_id)
+WHERE t.single_collection_date IS NOT NULL"""
+
+STALE_POPULARITY_SQL = CATALOG_TABLES_SQL + """,
+day_pop AS (
+  SELECT artist_id, collection_date, popularity FROM (
+    SELECT *, row_number() OVER (PARTITION BY artist_id, collection_date
+              ORDER BY landed_at, popularity, followers, array_to_string(genres, ',')) AS rn
+    FROM artist_profiles) WHERE rn = 1),
+latest AS (
+  SELECT artist_id, arg_max(popularity, collection_date) AS latest,
+         max(collection_date) AS latest_day FROM day_pop GROUP BY artist_id)
+SELECT r.artist_id, r.popularity AS stored, l.latest, l.latest - r.popularity AS drift,
+       l.latest_day
+FROM cat_artists r JOIN latest l USING (artist_id)
+WHERE r.popularity IS NOT NULL AND abs(l.latest - r.popularity) >= 10"""
+
+RECIPIENT_GROWTH_SQL = """
+WITH clean AS (
+  SELECT nullif(lower(regexp_replace(email_address, '^\\s+|\\s+$', '', 'g')), '') AS addr,
+         min(added_at) AS first_added
+  FROM recipients GROUP BY addr),
+monthly AS (
+  SELECT date_trunc('month', timezone('UTC', first_added))::DATE AS month, count(*) AS added
+  FROM clean WHERE addr IS NOT NULL GROUP BY month)
+SELECT month, added, sum(added) OVER (ORDER BY month)::BIGINT AS total FROM monthly"""
+
+GENRE_DAILY_NEW_RELEASES_SQL = CARDS_SQL + """
+SELECT run_date, genre, count(*) FILTER (WHERE kind = 'a') AS albums,
+       count(*) FILTER (WHERE kind = 's') AS singles
+FROM (SELECT run_date, 'a' AS kind, unnest(genres) AS genre FROM album_cards_t
+      UNION ALL
+      SELECT run_date, 's', unnest(genres) FROM single_cards_t)
+GROUP BY run_date, genre"""
+
+TOP_ARTISTS_MONTHLY_SQL = CARDS_SQL + """,
+per_artist AS (
+  SELECT date_trunc('month', run_date)::DATE AS month, artist_id, count(*) AS cards FROM (
+    SELECT DISTINCT c.run_date, 'a:' || c.album_id AS card, c.artist_id FROM album_credit_rows c
+    WHERE c.album_id IN (SELECT album_id FROM album_cards_t)
+    UNION ALL
+    SELECT DISTINCT c.run_date, 's:' || c.track_id, c.artist_id FROM single_credit_rows c
+    WHERE c.track_id IN (SELECT track_id FROM single_cards_t))
+  GROUP BY ALL)
+SELECT month, rank, artist_id, cards, popularity FROM (
+  SELECT p.*, r.popularity,
+         row_number() OVER (PARTITION BY month ORDER BY cards DESC, artist_id) AS rank
+  FROM per_artist p LEFT JOIN cat_artists r USING (artist_id))
+WHERE rank <= 10"""

@@ -48,3 +48,38 @@ def artist_genre_history(profiles: DataFrame) -> DataFrame:
             .join(latest, "artist_id")
             .select("artist_id", "genre", "first_seen", "last_seen", "lookup_days",
                     (F.col("last_seen") == F.col("_latest")).alias("current")))
+
+
+# Reference SQL (DuckDB dialect) over the landed tables.
+ARTIST_PROFILE_OF_DAY_SQL = """
+SELECT artist_id, collection_date, popularity, followers, genres, lookups FROM (
+  SELECT *, row_number() OVER w AS rn, count(*) OVER (PARTITION BY artist_id, collection_date) AS lookups
+  FROM artist_profiles
+  WINDOW w AS (PARTITION BY artist_id, collection_date
+               ORDER BY landed_at, popularity, followers, array_to_string(genres, ',')))
+WHERE rn = 1"""
+
+POPULARITY_HISTORY_SQL = """
+WITH daily AS (
+  SELECT artist_id, collection_date, popularity FROM (
+    SELECT *, row_number() OVER (PARTITION BY artist_id, collection_date
+              ORDER BY landed_at, popularity, followers, array_to_string(genres, ',')) AS rn
+    FROM artist_profiles) WHERE rn = 1),
+marked AS (
+  SELECT *, CASE WHEN lag(popularity) OVER (PARTITION BY artist_id ORDER BY collection_date)
+                      IS NOT DISTINCT FROM popularity THEN 0 ELSE 1 END AS starts
+  FROM daily),
+runs AS (
+  SELECT *, sum(starts) OVER (PARTITION BY artist_id ORDER BY collection_date) AS run FROM marked)
+SELECT artist_id, min(collection_date) AS valid_from,
+       lead(min(collection_date)) OVER (PARTITION BY artist_id ORDER BY min(collection_date)) AS valid_to,
+       any_value(popularity) AS popularity, count(*) AS days
+FROM runs GROUP BY artist_id, run"""
+
+ARTIST_GENRE_HISTORY_SQL = """
+WITH listed AS (
+  SELECT DISTINCT artist_id, collection_date, unnest(genres) AS genre FROM artist_profiles),
+latest AS (SELECT artist_id, max(collection_date) AS last_day FROM artist_profiles GROUP BY ALL)
+SELECT l.artist_id, l.genre, min(collection_date) AS first_seen, max(collection_date) AS last_seen,
+       count(*) AS lookup_days, max(collection_date) = any_value(t.last_day) AS current
+FROM listed l JOIN latest t USING (artist_id) GROUP BY l.artist_id, l.genre"""
