@@ -393,6 +393,12 @@ def artist_collaboration_rank(spark: SparkSession, root: str) -> DataFrame:
     return graph.artist_collaboration_rank(edges)
 
 
+def similar_artists(spark: SparkSession, root: str) -> DataFrame:
+    """For each artist, the five artists with the most similar collaborators."""
+    edges = checkpointed(graph.artist_collaboration_edges(catalog(spark, root).track_artist))
+    return graph.similar_artists(edges)
+
+
 def artist_genre_inference(spark: SparkSession, root: str) -> DataFrame:
     """Suggested genres for artists whose lookups list none."""
     landed = read_landed(spark, root)

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.graph import connected_components, pagerank
+from ..operators.graph import connected_components, jaccard_top_k, pagerank
 from ..operators.ranking import number_rows, top_n
 from .catalog import CATALOG_TABLES_SQL
 
@@ -37,6 +37,14 @@ def artist_collaboration_rank(edges: DataFrame) -> DataFrame:
     return number_rows(scores, [], [F.col("score").desc(), F.col("artist_id").asc()], "rank")
 
 
+def similar_artists(edges: DataFrame, k: int = 5) -> DataFrame:
+    """For each artist, the ``k`` artists with the most similar sets of
+    collaborators (Jaccard similarity of neighbour sets, ties by id)."""
+    return jaccard_top_k(edges, k).select(
+        F.col("node").alias("artist_id"), "position", F.col("other").alias("other_id"),
+        "similarity")
+
+
 def artist_genre_inference(artists: DataFrame, artist_genre: DataFrame,
                            edges: DataFrame, profiles: DataFrame, n: int = 3) -> DataFrame:
     """For stored artists whose lookups never list a genre, up to ``n``
