@@ -15,6 +15,7 @@ from tunedeck.plans.catalog import stage_catalog
 from tunedeck.schemas import REPORT_TABLES
 from tunedeck.sources.landed import read_landed
 from tunedeck.streaming import jobs as streams
+from tunedeck.streaming import status as status_stream
 
 from .helpers import assert_same_rows
 
@@ -72,12 +73,15 @@ def test_ingest_stream_counts_match_batch(spark, data_dir, landing):
 
 
 def test_digest_status_stream_matches_batch(spark, data_dir, landing):
-    work = run_in_two_phases(spark, landing, streams.start_digest_status)
+    def start(spark, folder, work, max_files_per_trigger=None):
+        streams.run_to_end(status_stream.start_sightings(spark, folder, work, max_files_per_trigger))
+        return status_stream.start_status(spark, work)
+    work = run_in_two_phases(spark, landing, start)
     landed = read_landed(spark, f"{data_dir}/sf0.001")
     cat = stage_catalog(landed)
     expected = digest.digest_status(landed.feed, digest.album_credits(cat),
                                     digest.single_credits(cat)).toPandas()
-    assert_same_rows(streams.digest_status(spark, work).toPandas(), expected)
+    assert_same_rows(status_stream.digest_status(spark, work).toPandas(), expected)
 
 
 def test_first_seen_stream_matches_batch(spark, data_dir, landing):

@@ -14,6 +14,7 @@ from .plans.catalog import Catalog, stage_catalog
 from .session import checkpointed, scratch_dir
 from .sources.catalog_store import CatalogStore
 from .streaming import jobs as streams
+from .streaming import status as status_stream
 from .sources.landed import (read_artist_profiles, read_landed, read_recipients,
                              read_release_feed, read_track_pages)
 
@@ -434,6 +435,7 @@ def ingest_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def digest_status_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Per-day digest status kept current by a streaming job."""
-    work = _stream_once(spark, root, "status-stream", streams.start_digest_status)
-    return streams.digest_status(spark, work)
+    """Per-day digest status kept current by two chained streaming jobs."""
+    work = _stream_once(spark, root, "status-stream", status_stream.start_sightings)
+    streams.run_to_end(status_stream.start_status(spark, work))
+    return status_stream.digest_status(spark, work)

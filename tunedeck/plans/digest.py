@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import (has_text, html_escape, joined_names,
+from ..functions.columns import (html_escape, joined_names,
                                  normalized_address, popularity_sort_key,
                                  preview_link)
 from ..operators.ranking import number_rows
