@@ -19,9 +19,17 @@ from .sources.landed import (read_artist_profiles, read_landed, read_recipients,
                              read_release_feed, read_track_pages)
 
 
-def catalog(spark: SparkSession, root: str) -> Catalog:
-    """The catalog as ingesting every landed collection day would store it."""
-    return stage_catalog(read_landed(spark, root))
+def catalog(spark: SparkSession, root: str, shared_items: bool = False) -> Catalog:
+    """The catalog as ingesting every landed collection day would store it.
+
+    With ``shared_items`` the flattened listing items are checkpointed once,
+    for jobs whose several stages (each ranking materialises its input) would
+    otherwise flatten the listings again each time.
+    """
+    landed = read_landed(spark, root)
+    if not shared_items:
+        return stage_catalog(landed)
+    return stage_catalog(landed, checkpointed(staging.feed_items(landed.feed, landed.pages)))
 
 
 def catalog_albums(spark: SparkSession, root: str) -> DataFrame:
@@ -61,8 +69,8 @@ def catalog_track_artist(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- digest
 
-def _digest(spark: SparkSession, root: str) -> digest.Digest:
-    return digest.build_digest(catalog(spark, root))
+def _digest(spark: SparkSession, root: str, **options) -> digest.Digest:
+    return digest.build_digest(catalog(spark, root, shared_items=True), **options)
 
 
 def album_credits(spark: SparkSession, root: str) -> DataFrame:
@@ -112,8 +120,7 @@ def digest_status(spark: SparkSession, root: str) -> DataFrame:
 def digest_parts(spark: SparkSession, root: str,
                  max_cards: int = digest.DEFAULT_MAX_CARDS) -> DataFrame:
     """Which card goes into which bounded message part, in digest order."""
-    d = digest.build_digest(catalog(spark, root), max_cards=max_cards)
-    return d.parts
+    return _digest(spark, root, max_cards=max_cards).parts
 
 
 def render_track_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -136,7 +143,7 @@ def render_album_cards(spark: SparkSession, root: str) -> DataFrame:
 def digest_messages(spark: SparkSession, root: str,
                     max_cards: int = digest.DEFAULT_MAX_CARDS) -> DataFrame:
     """One rendered HTML message per digest part."""
-    d = digest.build_digest(catalog(spark, root), max_cards=max_cards)
+    d = _digest(spark, root, max_cards=max_cards)
     albums = digest.render_album_cards(d.album_cards,
                                        digest.render_track_lines(d.album_track_lines))
     singles = digest.render_single_cards(d.single_cards)
@@ -147,7 +154,7 @@ def digest_deliveries(spark: SparkSession, root: str,
                       sender: str = digest.DEFAULT_SENDER,
                       max_cards: int = digest.DEFAULT_MAX_CARDS) -> DataFrame:
     """One delivery per digest part and distinct recipient address."""
-    d = digest.build_digest(catalog(spark, root), max_cards=max_cards)
+    d = _digest(spark, root, max_cards=max_cards)
     recipients = read_recipients(spark, root)
     return digest.digest_deliveries(d.parts, recipients, sender).select(
         "run_date", "part", "email_address")
@@ -279,8 +286,8 @@ def artist_release_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def top_artists_monthly(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """Per month, the artists on the most new digest cards."""
-    cat = catalog(spark, root)
-    d = digest.build_digest(cat)
+    d = _digest(spark, root)
+    cat = d.catalog
     return insights.top_artists_monthly(d.album_cards, d.single_cards, d.album_credits,
                                         d.single_credits, cat.artists, n)
 
