@@ -197,6 +197,11 @@ def release_name_changes(spark: SparkSession, root: str) -> DataFrame:
     return feed_audits.release_name_changes(read_release_feed(spark, root))
 
 
+def release_type_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Releases whose raw type changed between appearances."""
+    return feed_audits.release_type_changes(read_release_feed(spark, root))
+
+
 def artist_name_variants(spark: SparkSession, root: str) -> DataFrame:
     """Ids credited under several names and names shared by several ids."""
     return feed_audits.artist_name_variants(read_release_feed(spark, root),

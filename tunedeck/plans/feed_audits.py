@@ -88,6 +88,24 @@ def release_name_changes(feed: DataFrame) -> DataFrame:
             .where(F.col("names") >= 2))
 
 
+def release_type_changes(feed: DataFrame) -> DataFrame:
+    """Releases landed under two or more distinct raw types (null counting as
+    one), with the first and the last type seen (at one position a null type
+    counts as earlier) and how many appearances were routed as stored albums
+    or singles.  A type change changes the route:
+    the catalog keeps whatever the first stored sighting was."""
+    at = F.struct("collection_date", "feed_pos", "album_type")
+    routed = F.col("album_type").isin("album", "single")
+    return (feed.where(F.col("release_id").isNotNull()).select("*", feed_position())
+            .groupBy("release_id")
+            .agg(distinct_with_null(F.col("album_type")).alias("types"),
+                 F.min(at).getField("album_type").alias("first_type"),
+                 F.max(at).getField("album_type").alias("last_type"),
+                 F.count(F.when(routed, 1)).alias("routed_rows"),
+                 F.count(F.lit(1)).alias("rows"))
+            .where(F.col("types") >= 2))
+
+
 def _all_landed_credits(feed: DataFrame, pages: DataFrame) -> DataFrame:
     release = feed.select(F.explode("artists").alias("c"))
     tracks = (pages.select(F.explode("items").alias("i"))
@@ -297,3 +315,14 @@ FROM credits c
 WHERE NOT EXISTS (SELECT 1 FROM artist_profiles p
                   WHERE p.artist_id = c.artist_id AND p.collection_date = c.collection_date)
 GROUP BY c.artist_id, c.collection_date"""
+
+RELEASE_TYPE_CHANGES_SQL = """
+SELECT release_id, count(DISTINCT coalesce(album_type, chr(0) || 'null')) AS types,
+       arg_min_null(album_type, (collection_date, feed_offset + feed_index,
+                                 album_type IS NOT NULL, album_type)) AS first_type,
+       arg_max_null(album_type, (collection_date, feed_offset + feed_index,
+                                 album_type IS NOT NULL, album_type)) AS last_type,
+       count(*) FILTER (WHERE album_type IN ('album', 'single')) AS routed_rows,
+       count(*) AS rows
+FROM release_feed WHERE release_id IS NOT NULL
+GROUP BY release_id HAVING types >= 2"""
