@@ -40,9 +40,15 @@ def per_date_and_table(dates: DataFrame, counts: DataFrame, value: str) -> DataF
 
 
 def new_rows(batch: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``batch`` whose key is not stored yet.  Only the stored keys
-    are read; Spark broadcasts the smaller side when its measured size allows."""
-    return batch.join(stored.select(*keys).distinct(), keys, "left_anti")
+    """Rows of ``batch`` whose key is not stored yet.
+
+    Only the stored key columns are read.  They are first cut down to the
+    keys the batch stages (a semi-join, broadcast when the batch's measured
+    size allows, so the stored keys need not be shuffled), and the batch is
+    anti-joined with what is left.
+    """
+    seen = stored.select(*keys).join(batch.select(*keys), keys, "left_semi")
+    return batch.join(seen, keys, "left_anti")
 
 
 def ingest(store: CatalogStore, landed: Landed, run_id: str | None = None) -> DataFrame:
