@@ -109,3 +109,13 @@ def test_deliveries_once_per_address(spark):
         (2, "digest@news.example"), (2, "fan@example.org")]
     clean = digest.recipients_clean(recipients).where(F.col("email_address") == "fan@example.org").collect()[0]
     assert clean["name"] == "Fan" and clean["rows"] == 2
+
+
+def test_part_numbers_match_ranked_parts(spark, data_dir):
+    from tunedeck import jobs
+    cat = jobs.catalog(spark, f"{data_dir}/sf0.001")
+    d = digest.build_digest(cat, max_cards=7)
+    ranked = sorted(tuple(r) for r in d.parts.select("run_date", "part").distinct().collect())
+    counted = sorted(tuple(r) for r in digest.part_numbers(
+        digest.album_credits(cat), digest.single_credits(cat), 7).collect())
+    assert counted == ranked

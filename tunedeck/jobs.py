@@ -106,7 +106,7 @@ def album_track_lines(spark: SparkSession, root: str) -> DataFrame:
 def album_tracklists(spark: SparkSession, root: str) -> DataFrame:
     """Each album card with its ordered track lines nested in one row."""
     d = _digest(spark, root)
-    return digest.album_tracklists(d.album_cards, d.album_track_lines)
+    return digest.album_tracklists(d.card_albums, d.album_track_lines)
 
 
 def digest_status(spark: SparkSession, root: str) -> DataFrame:
@@ -154,9 +154,10 @@ def digest_deliveries(spark: SparkSession, root: str,
                       sender: str = digest.DEFAULT_SENDER,
                       max_cards: int = digest.DEFAULT_MAX_CARDS) -> DataFrame:
     """One delivery per digest part and distinct recipient address."""
-    d = _digest(spark, root, max_cards=max_cards)
+    cat = catalog(spark, root)
+    parts = digest.part_numbers(digest.album_credits(cat), digest.single_credits(cat), max_cards)
     recipients = read_recipients(spark, root)
-    return digest.digest_deliveries(d.parts, recipients, sender).select(
+    return digest.digest_deliveries(parts, recipients, sender).select(
         "run_date", "part", "email_address")
 
 

@@ -160,10 +160,17 @@ def single_cards(credits: DataFrame, genre_lists: DataFrame, as_of: bool = False
                          "artists", "genres", "score")
 
 
+def card_albums(credits: DataFrame) -> DataFrame:
+    """(run_date, album_id) of every album card: each new album with at least
+    one credit.  Same set as the ranked cards, without ranking them."""
+    return credits.select("run_date", "album_id").distinct()
+
+
 def album_track_lines(cards: DataFrame, track_credits: DataFrame,
                       credits: DataFrame) -> DataFrame:
     """The ordered track lines under each album card with featured artists:
-    track artists whose id is not among the album's artists (namesakes stay)."""
+    track artists whose id is not among the album's artists (namesakes stay).
+    ``cards`` needs only an album_id column."""
     hosts = credits.select("album_id", "artist_id", F.lit(True).alias("_host"))
     guest = F.when(F.col("_host").isNull(), F.struct(
         popularity_sort_key(F.col("popularity"), F.col("artist_id")).alias("k"),
@@ -183,8 +190,9 @@ def album_track_lines(cards: DataFrame, track_credits: DataFrame,
 
 
 def album_tracklists(cards: DataFrame, lines: DataFrame) -> DataFrame:
-    """One row per album card with its track lines nested in line order; an
-    album without lines gets an empty array."""
+    """One row per album card (``cards`` needs run_date and album_id) with its
+    track lines nested in line order; an album without lines gets an empty
+    array."""
     nested = (lines.groupBy("album_id")
               .agg(F.array_sort(F.collect_list(F.struct(
                   "line", "track_number", "track_id", "name", "preview_url",
@@ -228,6 +236,19 @@ def digest_parts(albums: DataFrame, singles: DataFrame,
             .select("run_date", F.col("position").cast("bigint"), "part", "section", "card_id"))
 
 
+def part_numbers(album_credits_df: DataFrame, single_credits_df: DataFrame,
+                 max_cards: int = DEFAULT_MAX_CARDS) -> DataFrame:
+    """(run_date, part) of every message part, from the day's card counts
+    alone: a day with n cards has parts 1..ceil(n / max_cards).  Needs no
+    ranking, so addressing a digest does not wait for it."""
+    cards = (album_credits_df.select("run_date", F.col("album_id").alias("card")).distinct()
+             .unionByName(single_credits_df.select("run_date", F.concat(F.lit("\u0000"), "track_id")
+                                                   .alias("card")).distinct()))
+    per_day = cards.groupBy("run_date").agg(F.count(F.lit(1)).alias("_cards"))
+    parts = F.sequence(F.lit(1).cast("bigint"), F.ceil(F.col("_cards") / max_cards).cast("bigint"))
+    return per_day.select("run_date", F.explode(parts).alias("part"))
+
+
 H3 = "<h3 style='margin-left:40px;'>"
 
 
@@ -392,9 +413,13 @@ class Digest:
     def single_cards(self) -> DataFrame:
         return single_cards(self.single_credits, self.genre_lists, self.as_of)
 
+    @cached_property
+    def card_albums(self) -> DataFrame:
+        return card_albums(self.album_credits)
+
     @cached_property
     def album_track_lines(self) -> DataFrame:
-        return album_track_lines(self.album_cards, self.album_track_credits,
+        return album_track_lines(self.card_albums, self.album_track_credits,
                                  self.album_credits)
 
     @cached_property
