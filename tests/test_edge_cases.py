@@ -119,3 +119,12 @@ def test_part_numbers_match_ranked_parts(spark, data_dir):
     counted = sorted(tuple(r) for r in digest.part_numbers(
         digest.album_credits(cat), digest.single_credits(cat), 7).collect())
     assert counted == ranked
+
+
+def test_missing_recipient_table_fails(spark, tmp_path):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from tunedeck import jobs
+    with pytest.raises(AnalysisException):
+        jobs.recipients_clean(spark, str(tmp_path)).collect()

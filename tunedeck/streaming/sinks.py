@@ -1,15 +1,19 @@
 """Idempotent micro-batch sinks.
 
-A change table keeps, per micro-batch, the rows that batch changed, in a
-``batch_id`` partition that a re-run of the same batch overwrites.  The
-current table is the latest change per key.
+``upsert`` updates a keyed table in place, rewriting only the hash buckets a
+micro-batch touches.  ``write_changes`` keeps, per micro-batch, the rows that
+batch produced (a log, such as sightings or rebuild requests) in a
+``batch_id`` partition that a re-run of the same batch overwrites.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+
+from ..session import checkpointed
+from ..sources.catalog_store import path_exists
 
 
 def write_changes(changes: DataFrame, path: str, batch_id: int) -> None:
@@ -18,12 +22,36 @@ def write_changes(changes: DataFrame, path: str, batch_id: int) -> None:
      .partitionBy("batch_id").parquet(path))
 
 
-def current_rows(spark: SparkSession, path: str, schema: StructType,
-                 keys: list[str]) -> DataFrame:
-    """Latest change per key (by batch id)."""
-    full = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
-    changes = spark.read.schema(full).parquet(path)
-    values = [c for c in schema.fieldNames() if c not in keys]
-    latest = F.max(F.struct(F.col("batch_id"), *[F.col(c) for c in values])).alias("_l")
-    return (changes.groupBy(*keys).agg(latest)
-            .select(*keys, *[F.col(f"_l.{c}").alias(c) for c in values]))
+UPSERT_BUCKETS = 64
+
+
+def upsert(rows: DataFrame, path: str, keys: list[str], buckets: int = UPSERT_BUCKETS) -> None:
+    """Update a table in place by key: rows replace the stored rows with the
+    same key, other rows stay.
+
+    The table is partitioned by a hash bucket of the key; only the buckets the
+    rows touch are read, merged, materialised in the checkpoint folder and
+    overwritten, so the cost follows the change, not the table.  Running the
+    same rows twice leaves the same table.
+    """
+    spark = rows.sparkSession
+    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+    rows = rows.withColumn("bucket", bucket)
+    touched = [r[0] for r in rows.select("bucket").distinct().collect()]
+    if not touched:
+        return
+    merged = rows
+    if path_exists(spark, path):
+        current = (spark.read.schema(rows.schema).parquet(path)
+                   .where(F.col("bucket").isin(touched)))
+        merged = current.join(rows.select(*keys), keys, "left_anti").unionByName(rows)
+    (checkpointed(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(path))
+
+
+def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """An upserted table without its bucket column (empty when never written)."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    full = StructType(list(schema.fields) + [StructField("bucket", IntegerType())])
+    return spark.read.schema(full).parquet(path).drop("bucket")

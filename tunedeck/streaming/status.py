@@ -12,8 +12,8 @@ that credit at least one artist.  Two chained streaming queries keep it:
    the earliest sighting seen so far and whether any sighting credits an
    artist.  When a key's first day or credit flag changes it emits -1 for
    the day it was counted on and +1 for the new day; the sink adds those
-   changes to the per-day counts (a table of one row per day) and records
-   the revised days as digest rebuild requests.
+   changes to the per-day counts (one row per day, updated in place) and
+   records the revised days as digest rebuild requests.
 
 Work per micro-batch grows with what the batch touches, not with history.
 """
@@ -33,7 +33,7 @@ from ..session import checkpointed
 from ..plans import staging
 from ..sources.catalog_store import path_exists
 from ..sources.landed import LANDED_SCHEMAS
-from .sinks import current_rows, write_changes
+from .sinks import read_table, upsert, write_changes
 from .sources import STREAMED, envelope_stream, unpack
 
 SIGHTING = ("kind string, key string, collection_date date, feed_pos int, "
@@ -165,16 +165,13 @@ def start_status(spark: SparkSession, work: str, once: bool = True) -> Streaming
         per_day = (batch.groupBy(F.col("collection_date").alias("run_date"))
                    .agg(F.sum(F.when(F.col("kind") == "album", F.col("delta")).otherwise(0)).alias("d_albums"),
                         F.sum(F.when(F.col("kind") == "track", F.col("delta")).otherwise(0)).alias("d_singles")))
-        if path_exists(spark, counts_path):
-            before = current_rows(spark, counts_path, STATUS_COUNTS, ["run_date"])
-        else:
-            before = spark.createDataFrame([], STATUS_COUNTS)
+        before = read_table(spark, counts_path, STATUS_COUNTS)
         revised = (per_day.join(before, "run_date", "left")
                    .select("run_date",
                            (F.coalesce("new_albums", F.lit(0)) + F.col("d_albums")).cast("long").alias("new_albums"),
                            (F.coalesce("new_singles", F.lit(0)) + F.col("d_singles")).cast("long").alias("new_singles")))
         revised = checkpointed(revised)
-        write_changes(revised, counts_path, batch_id)
+        upsert(revised, counts_path, ["run_date"])
         write_changes(revised.select("run_date"), f"{work}/rebuild_requests", batch_id)
 
     writer = (changes.writeStream.outputMode("append").foreachBatch(sink)
@@ -184,6 +181,6 @@ def start_status(spark: SparkSession, work: str, once: bool = True) -> Streaming
 
 
 def digest_status(spark: SparkSession, work: str) -> DataFrame:
-    counts = current_rows(spark, f"{work}/status_counts", STATUS_COUNTS, ["run_date"])
+    counts = read_table(spark, f"{work}/status_counts", STATUS_COUNTS)
     return counts.select("run_date", "new_albums", "new_singles",
                          ((F.col("new_albums") > 0) | (F.col("new_singles") > 0)).alias("send"))
