@@ -44,7 +44,7 @@ RECIPIENTS = _fields(
     ("added_at", TimestampType()))
 
 # Catalog tables.  Every stored row also carries ``first_seen`` (the collection
-# date of its first sighting, the partition column) and ``ingest_run`` (the id
+# date of its first sighting; files are sorted by it) and ``ingest_run`` (the id
 # of the run that appended it).
 CATALOG_COLUMNS = {
     "albums": _fields(("album_id", StringType()), ("collection_date", DateType()),
