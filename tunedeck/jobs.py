@@ -29,7 +29,8 @@ def catalog(spark: SparkSession, root: str, shared_items: bool = False) -> Catal
     landed = read_landed(spark, root)
     if not shared_items:
         return stage_catalog(landed)
-    return stage_catalog(landed, checkpointed(staging.feed_items(landed.feed, landed.pages)))
+    return stage_catalog(landed, checkpointed(staging.feed_items(landed.feed, landed.pages,
+                                                                    distinct_pages=False)))
 
 
 def catalog_albums(spark: SparkSession, root: str) -> DataFrame:

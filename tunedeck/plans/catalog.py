@@ -124,7 +124,7 @@ def stage_catalog(landed: Landed, items: DataFrame | None = None) -> Catalog:
     """All seven tables of a batch at first sighting.  ``items`` may pass in
     an already materialised ``staging.feed_items`` of the batch."""
     if items is None:
-        items = staging.feed_items(landed.feed, landed.pages)
+        items = staging.feed_items(landed.feed, landed.pages, distinct_pages=False)
     credits = staging.all_credits(items, landed.feed)
     day_profiles = staging.profile_of_day(landed.profiles)
     return Catalog(

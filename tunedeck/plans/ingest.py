@@ -56,7 +56,7 @@ def ingest(store: CatalogStore, landed: Landed, run_id: str | None = None) -> Da
     rejects to the quarantine.  Returns rows added per (first_seen date, table)."""
     run_id = run_id or uuid.uuid4().hex
     store.ensure()
-    items = checkpointed(staging.feed_items(landed.feed, landed.pages))
+    items = checkpointed(staging.feed_items(landed.feed, landed.pages, distinct_pages=False))
     staged = stage_catalog(landed, items)
     stored = store.catalog()
     store.write_quarantine(quarantine_rejects(landed.feed, landed.pages)
@@ -118,7 +118,7 @@ def catalog_growth(rows_added: DataFrame) -> DataFrame:
 def key_sightings(landed: Landed) -> DataFrame:
     """(table_name, key, collection_date) for every key a day's batch
     contributes to each table, distinct."""
-    items = staging.feed_items(landed.feed, landed.pages)
+    items = staging.feed_items(landed.feed, landed.pages, distinct_pages=False)
     named = items.where(F.col("track_id").isNotNull())
     credits = staging.all_credits(items, landed.feed)
     tc = staging.track_credits(items)

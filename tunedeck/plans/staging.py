@@ -44,34 +44,43 @@ def listings(pages: DataFrame) -> DataFrame:
                 F.struct("page_offset", "items"))).alias("pages")))
 
 
-def explode_listing(df: DataFrame, *keep: str) -> DataFrame:
-    """Explode ``pages`` into one row per item with its listing position."""
-    per_page = df.select(*keep, F.explode("pages").alias("page"))
-    per_item = per_page.select(
-        *keep, F.col("page.page_offset").alias("page_offset"),
-        F.posexplode("page.items").alias("item_idx", "item"))
-    return per_item.select(
-        *keep, "page_offset",
-        (F.col("page_offset") + F.col("item_idx")).alias("item_pos"),
-        F.col("item.id").alias("track_id"),
-        F.col("item.name").alias("track_name"),
-        F.col("item.track_number").alias("track_number"),
-        F.col("item.preview_url").alias("preview_url"),
-        F.col("item.artists").alias("credits"))
+def page_rows(pages: DataFrame, distinct: bool = True) -> DataFrame:
+    """(release_id, collection_date, page_offset, items) per landed page,
+    repeated copies of a page kept once when ``distinct``.
+
+    First-sighting minimums and distinct link sets are unchanged by copies,
+    so the catalog skips the grouping; counts of credits need it.
+    """
+    if not distinct:
+        return pages.select("release_id", "collection_date", "page_offset", "items")
+    return (listings(pages)
+            .select("release_id", "collection_date", F.explode("pages").alias("page"))
+            .select("release_id", "collection_date", "page.page_offset", "page.items"))
 
 
-def feed_items(feed: DataFrame, pages: DataFrame) -> DataFrame:
+def feed_items(feed: DataFrame, pages: DataFrame, distinct_pages: bool = True) -> DataFrame:
     """Each routed feed row joined with the items of its day's listing.
 
     One row per (feed row, item), items with null ids included; a repeated
-    feed row lists its items again.
+    feed row lists its items again.  With ``distinct_pages=False`` a repeated
+    page lists its items again too.
     """
     rows = routed_rows(feed).select(
         "release_id", "collection_date", "feed_pos", "album_type",
         "release_date", "image_url")
-    joined = rows.join(listings(pages), ["release_id", "collection_date"])
-    return explode_listing(joined, "release_id", "collection_date", "feed_pos",
-                           "album_type", "release_date", "image_url")
+    keep = ["release_id", "collection_date", "feed_pos", "album_type", "release_date",
+            "image_url"]
+    joined = rows.join(page_rows(pages, distinct_pages), ["release_id", "collection_date"])
+    per_item = joined.select(*keep, "page_offset",
+                             F.posexplode("items").alias("item_idx", "item"))
+    return per_item.select(
+        *keep, "page_offset",
+        (F.col("page_offset") + F.col("item_idx")).alias("item_pos"),
+        F.col("item.id").alias("track_id"),
+        F.col("item.name").alias("track_name"),
+        F.col("item.track_number").alias("track_number"),
+        F.col("item.preview_url").alias("preview_url"),
+        F.col("item.artists").alias("credits"))
 
 
 def track_credits(items: DataFrame) -> DataFrame:

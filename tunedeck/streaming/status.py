@@ -72,7 +72,7 @@ def sightings_of(feed: DataFrame, pages: DataFrame) -> DataFrame:
                       "collection_date", "feed_pos", F.lit(0).alias("item_pos"),
                       F.lit(False).alias("is_single"),
                       F.exists("artists", lambda c: c["id"].isNotNull()).alias("credited")))
-    items = staging.feed_items(feed, pages).where(F.col("track_id").isNotNull())
+    items = staging.feed_items(feed, pages, distinct_pages=False).where(F.col("track_id").isNotNull())
     tracks = items.select(
         F.lit("track").alias("kind"), F.col("track_id").alias("key"), "collection_date",
         "feed_pos", "item_pos", (F.col("album_type") == "single").alias("is_single"),
