@@ -313,7 +313,7 @@ def stale_popularity(spark: SparkSession, root: str, threshold: int = 10) -> Dat
     """Stored artists whose frozen popularity drifted from the latest lookup."""
     landed = read_landed(spark, root)
     return insights.stale_popularity(stage_catalog(landed).artists,
-                                     staging.profile_of_day(landed.profiles), threshold)
+                                     staging.popularity_of_day(landed.profiles), threshold)
 
 
 def recipient_growth(spark: SparkSession, root: str) -> DataFrame:

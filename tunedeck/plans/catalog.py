@@ -92,11 +92,10 @@ def stage_artist_genre(credits: DataFrame, profiles: DataFrame) -> DataFrame:
     """Genres listed by any lookup of an artist on a day the artist is
     credited.  Both sides are reduced to distinct keys before the join."""
     credit_days = credits.select("artist_id", "collection_date").distinct()
-    genres = (profiles.select("artist_id", "collection_date",
-                              F.explode("genres").alias("genre"))
-              .distinct())
-    return (genres.join(credit_days, ["artist_id", "collection_date"], "left_semi")
-            .groupBy("artist_id", "genre")
+    keys = ["artist_id", "collection_date"]
+    genres = (profiles.select(*keys, "genres").join(credit_days, keys, "left_semi")
+              .select(*keys, F.explode("genres").alias("genre")))
+    return (genres.groupBy("artist_id", "genre")
             .agg(F.min("collection_date").alias("first_seen")))
 
 
@@ -126,7 +125,7 @@ def stage_catalog(landed: Landed, items: DataFrame | None = None) -> Catalog:
     if items is None:
         items = staging.feed_items(landed.feed, landed.pages, distinct_pages=False)
     credits = staging.all_credits(items, landed.feed)
-    day_profiles = staging.profile_of_day(landed.profiles)
+    day_profiles = staging.popularity_of_day(landed.profiles)
     return Catalog(
         albums=stage_albums(landed.feed),
         tracks=stage_tracks(items),

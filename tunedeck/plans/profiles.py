@@ -19,7 +19,7 @@ def popularity_history(profiles: DataFrame) -> DataFrame:
     """Each artist's popularity as periods of consecutive looked-up days with
     the same value.  Works on one row per artist and day, so an artist's
     group holds at most one row per day."""
-    daily = staging.profile_of_day(profiles).select("artist_id", "collection_date", "popularity")
+    daily = staging.popularity_of_day(profiles)
     by_day = Window.partitionBy("artist_id").orderBy("collection_date")
     changed = F.coalesce(~F.lag("popularity").over(by_day).eqNullSafe(F.col("popularity")),
                          F.lit(True))

@@ -122,6 +122,16 @@ def all_credits(items: DataFrame, feed: DataFrame) -> DataFrame:
     return tracks.unionByName(releases)
 
 
+def popularity_of_day(profiles: DataFrame) -> DataFrame:
+    """(artist_id, collection_date, popularity) of the earliest landed lookup
+    (ties: the lower popularity), the same popularity ``profile_of_day``
+    picks, from a narrow aggregate."""
+    pick = F.min(F.struct(F.col("landed_at").alias("landed_at"),
+                          F.col("popularity").alias("popularity")))
+    return (profiles.groupBy("artist_id", "collection_date").agg(pick.alias("p"))
+            .select("artist_id", "collection_date", "p.popularity"))
+
+
 def profile_of_day(profiles: DataFrame) -> DataFrame:
     """One profile per (artist_id, collection_date): the earliest landed lookup.
 
