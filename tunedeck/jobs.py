@@ -145,9 +145,7 @@ def digest_messages(spark: SparkSession, root: str,
                     max_cards: int = digest.DEFAULT_MAX_CARDS) -> DataFrame:
     """One rendered HTML message per digest part."""
     d = _digest(spark, root, max_cards=max_cards)
-    albums = digest.render_album_cards(d.album_cards,
-                                       digest.render_track_lines(d.album_track_lines))
-    singles = digest.render_single_cards(d.single_cards)
+    albums, singles = d.rendered_cards()
     return digest.digest_messages(d.parts, albums, singles)
 
 
@@ -283,7 +281,7 @@ def preview_coverage(spark: SparkSession, root: str) -> DataFrame:
 def genre_daily_new_releases(spark: SparkSession, root: str) -> DataFrame:
     """Per day and genre, new album and single cards carrying it."""
     d = _digest(spark, root)
-    return insights.genre_daily_new_releases(d.album_cards, d.single_cards)
+    return insights.genre_daily_new_releases(d.album_card_rows, d.single_card_rows)
 
 
 def artist_release_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -295,7 +293,7 @@ def top_artists_monthly(spark: SparkSession, root: str, n: int = 10) -> DataFram
     """Per month, the artists on the most new digest cards."""
     d = _digest(spark, root)
     cat = d.catalog
-    return insights.top_artists_monthly(d.album_cards, d.single_cards, d.album_credits,
+    return insights.top_artists_monthly(d.album_card_rows, d.single_card_rows, d.album_credits,
                                         d.single_credits, cat.artists, n)
 
 
@@ -385,7 +383,7 @@ def approx_popularity_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def approx_top_genres_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Genres carried by at least one percent of a month's digest cards."""
     d = _digest(spark, root)
-    return approx.approx_top_genres_monthly(d.album_cards, d.single_cards)
+    return approx.approx_top_genres_monthly(d.album_card_rows, d.single_card_rows)
 
 
 # ---------------------------------------------------------------- co-credit graph

@@ -132,32 +132,41 @@ def _cards(credits: DataFrame, genre_lists: DataFrame, key: str,
             .drop("_members"))
 
 
-def album_cards(credits: DataFrame, genre_lists: DataFrame, as_of: bool = False) -> DataFrame:
-    """Each day's new albums as cards ranked by their most popular artist
-    (nulls last), then album id."""
+def album_card_rows(credits: DataFrame, genre_lists: DataFrame, as_of: bool = False) -> DataFrame:
+    """Each day's new albums as cards, not yet ranked."""
     cards = _cards(credits, genre_lists, "album_id",
                    ["album_name", "release_date", "image_url"], as_of)
-    ranked = number_rows(cards, ["run_date"],
-                         [F.col("score").desc_nulls_last(), F.col("album_id").asc()],
-                         "rank")
-    return ranked.select("run_date", "rank", "album_id",
-                         F.col("album_name").alias("name"), "release_date",
-                         "image_url", "artists", "genres", "score")
+    return cards.select("run_date", "album_id", F.col("album_name").alias("name"),
+                        "release_date", "image_url", "artists", "genres", "score")
 
 
-def single_cards(credits: DataFrame, genre_lists: DataFrame, as_of: bool = False) -> DataFrame:
-    """Each day's new single tracks as ranked cards (one per track)."""
+def single_card_rows(credits: DataFrame, genre_lists: DataFrame, as_of: bool = False) -> DataFrame:
+    """Each day's new single tracks as cards (one per track), not yet ranked."""
     cards = _cards(credits, genre_lists, "track_id",
                    ["track_name", "preview_url", "single_release_date",
                     "single_image_url"], as_of)
-    ranked = number_rows(cards, ["run_date"],
-                         [F.col("score").desc_nulls_last(), F.col("track_id").asc()],
-                         "rank")
-    return ranked.select("run_date", "rank", "track_id",
-                         F.col("track_name").alias("name"), "preview_url",
-                         F.col("single_release_date").alias("release_date"),
-                         F.col("single_image_url").alias("image_url"),
-                         "artists", "genres", "score")
+    return cards.select("run_date", "track_id", F.col("track_name").alias("name"),
+                        "preview_url", F.col("single_release_date").alias("release_date"),
+                        F.col("single_image_url").alias("image_url"),
+                        "artists", "genres", "score")
+
+
+def _ranked(rows: DataFrame, key: str) -> DataFrame:
+    """Rank cards within their day by score (nulls last), then id."""
+    ranked = number_rows(rows, ["run_date"],
+                         [F.col("score").desc_nulls_last(), F.col(key).asc()], "rank")
+    return ranked.select("run_date", "rank", *[c for c in rows.columns if c != "run_date"])
+
+
+def album_cards(credits: DataFrame, genre_lists: DataFrame, as_of: bool = False) -> DataFrame:
+    """Each day's new albums as cards ranked by their most popular artist
+    (nulls last), then album id."""
+    return _ranked(album_card_rows(credits, genre_lists, as_of), "album_id")
+
+
+def single_cards(credits: DataFrame, genre_lists: DataFrame, as_of: bool = False) -> DataFrame:
+    """Each day's new single tracks as ranked cards (one per track)."""
+    return _ranked(single_card_rows(credits, genre_lists, as_of), "track_id")
 
 
 def card_albums(credits: DataFrame) -> DataFrame:
@@ -221,19 +230,29 @@ def digest_status(feed_dates: DataFrame, credits: DataFrame,
                       ((F.col("new_albums") > 0) | (F.col("new_singles") > 0)).alias("send"))
 
 
-def digest_parts(albums: DataFrame, singles: DataFrame,
+def digest_parts(album_rows: DataFrame, single_rows: DataFrame,
                  max_cards: int = DEFAULT_MAX_CARDS) -> DataFrame:
     """Cards in digest order (albums by rank, then singles by rank) with the
-    message part each falls into; every part but the last holds max_cards."""
-    n_albums = albums.groupBy("run_date").agg(F.count(F.lit(1)).alias("_albums"))
-    a = albums.select("run_date", F.col("rank").alias("position"),
-                      F.lit("albums").alias("section"), F.col("album_id").alias("card_id"))
-    s = (singles.join(n_albums, "run_date", "left")
-         .select("run_date", (F.coalesce("_albums", F.lit(0)) + F.col("rank")).alias("position"),
-                 F.lit("singles").alias("section"), F.col("track_id").alias("card_id")))
-    return (a.unionByName(s)
-            .withColumn("part", (F.floor((F.col("position") - 1) / max_cards) + 1).cast("bigint"))
-            .select("run_date", F.col("position").cast("bigint"), "part", "section", "card_id"))
+    message part each falls into; every part but the last holds max_cards.
+
+    One ranking over both sections: a card's position is its place among the
+    day's cards ordered by section, score (nulls last) and id, which equals
+    the album rank, or the album count plus the single rank.  Ranked or
+    unranked card rows may be passed.
+    """
+    cards = (album_rows.select("run_date", F.lit(0).alias("_section"),
+                               F.lit("albums").alias("section"),
+                               F.col("album_id").alias("card_id"), "score")
+             .unionByName(single_rows.select("run_date", F.lit(1).alias("_section"),
+                                             F.lit("singles").alias("section"),
+                                             F.col("track_id").alias("card_id"), "score")))
+    placed = number_rows(cards, ["run_date"],
+                         [F.col("_section").asc(), F.col("score").desc_nulls_last(),
+                          F.col("card_id").asc()], "position")
+    return placed.select(
+        "run_date", "position",
+        (F.floor((F.col("position") - 1) / max_cards) + 1).cast("bigint").alias("part"),
+        "section", "card_id")
 
 
 def part_numbers(album_credits_df: DataFrame, single_credits_df: DataFrame,
@@ -280,11 +299,15 @@ def _card_html(image_px: int, title: Column, middle: Column) -> Column:
         F.lit("</h3></td></tr></table>"))
 
 
+def _card_keys(cards: DataFrame, key: str) -> list[str]:
+    return [c for c in ("run_date", "rank", key) if c in cards.columns]
+
+
 def render_single_cards(cards: DataFrame) -> DataFrame:
     """Each single card as an HTML block: image, linked title, artists,
-    genres (only when any) and release date."""
+    genres (only when any) and release date.  Ranked or unranked cards."""
     title = preview_link(html_escape(F.col("name")), F.col("preview_url"))
-    return cards.select("run_date", "rank", "track_id",
+    return cards.select(*_card_keys(cards, "track_id"),
                         _card_html(200, title, F.lit("")).alias("html"))
 
 
@@ -295,7 +318,7 @@ def render_album_cards(cards: DataFrame, rendered_lines: DataFrame) -> DataFrame
                  .agg(F.array_sort(F.collect_list(F.struct("line", "html"))).alias("_l")))
     lines_html = F.array_join(F.transform(F.coalesce("_l", F.array()), lambda x: x["html"]), "")
     return (cards.join(per_album, "album_id", "left")
-            .select("run_date", "rank", "album_id",
+            .select(*_card_keys(cards, "album_id"),
                     _card_html(300, html_escape(F.col("name")), lines_html).alias("html")))
 
 
@@ -405,13 +428,21 @@ class Digest:
     def genre_lists(self) -> DataFrame:
         return artist_genre_lists(self.catalog)
 
+    @cached_property
+    def album_card_rows(self) -> DataFrame:
+        return album_card_rows(self.album_credits, self.genre_lists, self.as_of)
+
+    @cached_property
+    def single_card_rows(self) -> DataFrame:
+        return single_card_rows(self.single_credits, self.genre_lists, self.as_of)
+
     @cached_property
     def album_cards(self) -> DataFrame:
-        return album_cards(self.album_credits, self.genre_lists, self.as_of)
+        return _ranked(self.album_card_rows, "album_id")
 
     @cached_property
     def single_cards(self) -> DataFrame:
-        return single_cards(self.single_credits, self.genre_lists, self.as_of)
+        return _ranked(self.single_card_rows, "track_id")
 
     @cached_property
     def card_albums(self) -> DataFrame:
@@ -424,7 +455,14 @@ class Digest:
 
     @cached_property
     def parts(self) -> DataFrame:
-        return digest_parts(self.album_cards, self.single_cards, self.max_cards)
+        return digest_parts(self.album_card_rows, self.single_card_rows, self.max_cards)
+
+    def rendered_cards(self) -> tuple[DataFrame, DataFrame]:
+        """HTML of the album and single cards (unranked; messages take their
+        order from ``parts``)."""
+        albums = render_album_cards(self.album_card_rows,
+                                    render_track_lines(self.album_track_lines))
+        return albums, render_single_cards(self.single_card_rows)
 
 
 def build_digest(cat: Catalog, as_of: bool = False, run_dates=None,

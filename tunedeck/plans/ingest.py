@@ -174,9 +174,7 @@ def daily_run(store: CatalogStore, landed: Landed, recipients: DataFrame,
     run_dates = [r[0] for r in landed.feed.select("collection_date").distinct().collect()]
     d = digest.build_digest(store.catalog(), as_of=True, run_dates=run_dates,
                             max_cards=max_cards)
-    albums_html = digest.render_album_cards(d.album_cards,
-                                            digest.render_track_lines(d.album_track_lines))
-    singles_html = digest.render_single_cards(d.single_cards)
+    albums_html, singles_html = d.rendered_cards()
     messages = checkpointed(digest.digest_messages(d.parts, albums_html, singles_html,
                                                    sender=sender))
     deliveries = digest.digest_deliveries(messages.select("run_date", "part"), recipients, sender)
