@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from . import staging
 from .catalog import Catalog
+from .digest import CARDS_SQL
 
 # HLL with 2^14 buckets: about 0.8% standard error; small counts are kept as
 # exact coupon lists inside the sketch.
@@ -62,3 +63,16 @@ def approx_top_genres_monthly(album_cards: DataFrame, single_cards: DataFrame,
     return (per_genre.join(totals, "month")
             .where(F.col("cards") >= F.col("_cards") * share)
             .select("month", "genre", "cards"))
+
+
+# Reference SQL (DuckDB dialect) stating the frequent genres exactly (the
+# tallies above are exact, so the estimate equals it).
+APPROX_TOP_GENRES_MONTHLY_SQL = CARDS_SQL + """,
+cards AS (SELECT run_date, genres FROM album_cards_t
+          UNION ALL SELECT run_date, genres FROM single_cards_t),
+totals AS (SELECT date_trunc('month', run_date)::DATE AS month, count(*) AS c
+           FROM cards GROUP BY ALL)
+SELECT month, genre, count(*) AS cards
+FROM (SELECT date_trunc('month', run_date)::DATE AS month, unnest(genres) AS genre FROM cards)
+JOIN totals USING (month)
+GROUP BY month, genre, c HAVING count(*) >= c * 0.01"""

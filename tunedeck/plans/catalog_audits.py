@@ -83,3 +83,32 @@ SELECT l.album_id, t.name, count(DISTINCT t.track_id) AS tracks
 FROM cat_album_track l JOIN cat_tracks t USING (track_id)
 WHERE t.name IS NOT NULL
 GROUP BY l.album_id, t.name HAVING count(DISTINCT t.track_id) >= 2"""
+
+CATALOG_KEY_AUDIT_SQL = CATALOG_TABLES_SQL + """
+SELECT * FROM (VALUES
+  ('albums', (SELECT count(*) FROM cat_albums), 0, 0),
+  ('tracks', (SELECT count(*) FROM cat_tracks), 0, 0),
+  ('artists', (SELECT count(*) FROM cat_artists), 0, 0),
+  ('artist_genre', (SELECT count(*) FROM cat_artist_genre), 0, 0),
+  ('album_artist', (SELECT count(*) FROM cat_album_artist), 0, 0),
+  ('album_track', (SELECT count(*) FROM cat_album_track), 0, 0),
+  ('track_artist', (SELECT count(*) FROM cat_track_artist), 0, 0))
+  t(table_name, rows, null_keys, repeated_keys)"""
+
+CATALOG_ORPHANS_SQL = CATALOG_TABLES_SQL + """
+SELECT * FROM (VALUES
+  ('album_artist.album_id', (SELECT count(*) FROM cat_album_artist x
+     WHERE x.album_id NOT IN (SELECT album_id FROM cat_albums))),
+  ('album_artist.artist_id', (SELECT count(*) FROM cat_album_artist x
+     WHERE x.artist_id NOT IN (SELECT artist_id FROM cat_artists))),
+  ('album_track.album_id', (SELECT count(*) FROM cat_album_track x
+     WHERE x.album_id NOT IN (SELECT album_id FROM cat_albums))),
+  ('album_track.track_id', (SELECT count(*) FROM cat_album_track x
+     WHERE x.track_id NOT IN (SELECT track_id FROM cat_tracks))),
+  ('track_artist.track_id', (SELECT count(*) FROM cat_track_artist x
+     WHERE x.track_id NOT IN (SELECT track_id FROM cat_tracks))),
+  ('track_artist.artist_id', (SELECT count(*) FROM cat_track_artist x
+     WHERE x.artist_id NOT IN (SELECT artist_id FROM cat_artists))),
+  ('artist_genre.artist_id', (SELECT count(*) FROM cat_artist_genre x
+     WHERE x.artist_id NOT IN (SELECT artist_id FROM cat_artists))))
+  t(check_name, orphans)"""

@@ -627,3 +627,44 @@ SELECT run_date, album_id, line,
        CASE WHEN len(fe) > 0 THEN ' ft. ' || array_to_string(fe, ', ') ELSE '' END ||
        '</h4>' AS html
 FROM esc"""
+
+ALBUM_TRACKLISTS_SQL = CARDS_SQL + """
+SELECT c.run_date, c.album_id, coalesce(len(l.tracks), 0) AS track_count,
+       coalesce(l.tracks, []) AS tracks
+FROM album_cards_t c LEFT JOIN (
+  SELECT album_id, list({'track_number': track_number, 'track_id': track_id, 'name': name,
+                         'preview_url': preview_url, 'featured': featured} ORDER BY line) AS tracks
+  FROM lines_t GROUP BY album_id) l USING (album_id)"""
+
+# SQL escaping of one text value: & first, then < > " ' (null as empty).
+_ESCAPED = ("replace(replace(replace(replace(replace(coalesce({}, ''), '&', '&amp;'), "
+            "'<', '&lt;'), '>', '&gt;'), '\"', '&quot;'), '''', '&#39;')")
+
+RENDER_SINGLE_CARDS_SQL = CARDS_SQL + """
+SELECT run_date, rank, track_id,
+  '<table style=''margin-bottom:25px''><tr><td valign=''top''><img src=''' || """ + _ESCAPED.format("image_url") + """ ||
+  ''' style=''width:200px;height:200px;''></td><td valign=''top''><h2 style=''line-height:15px;margin-left:40px;''>' ||
+  CASE WHEN length(preview_url) > 0
+       THEN '<a href=''' || """ + _ESCAPED.format("preview_url") + """ || '''>' || """ + _ESCAPED.format("name") + """ || '</a>'
+       ELSE """ + _ESCAPED.format("name") + """ END ||
+  '</h2><h3 style=''margin-left:40px;''>by ' ||
+  array_to_string(list_transform(artists, lambda a: """ + _ESCAPED.format("a") + """), ', ') || '</h3>' ||
+  CASE WHEN len(genres) > 0
+       THEN '<h3 style=''margin-left:40px;''>Genres: ' ||
+            array_to_string(list_transform(genres, lambda g: """ + _ESCAPED.format("g") + """), ', ') || '</h3>'
+       ELSE '' END ||
+  '<h3 style=''margin-left:40px;''>Released: ' || """ + _ESCAPED.format("release_date") + """ ||
+  '</h3></td></tr></table>' AS html
+FROM single_cards_t"""
+
+DIGEST_DELIVERIES_SQL = CARDS_SQL + """,
+cards AS (SELECT run_date FROM album_cards_t UNION ALL SELECT run_date FROM single_cards_t),
+parts AS (SELECT run_date, unnest(range(1, (count(*) - 1) // 1000 + 2)) AS part
+          FROM cards GROUP BY run_date),
+addresses AS (
+  SELECT DISTINCT a FROM (
+    SELECT nullif(lower(regexp_replace(email_address, '^\\s+|\\s+$', '', 'g')), '') AS a
+    FROM recipients
+    UNION ALL SELECT 'digest@news.example')
+  WHERE a IS NOT NULL)
+SELECT p.run_date, p.part, a.a AS email_address FROM parts p, addresses a"""

@@ -235,3 +235,37 @@ CATALOG_GROWTH_SQL = _FIRST_SEEN_SQL + """
 SELECT collection_date, table_name,
        sum(rows_added) OVER (PARTITION BY table_name ORDER BY collection_date)::BIGINT AS rows_total
 FROM added"""
+
+BATCH_NOVELTY_SQL = CATALOG_TABLES_SQL + """,
+sightings AS (
+  SELECT DISTINCT 'albums' AS table_name, [release_id] AS key, collection_date
+  FROM release_feed WHERE release_id IS NOT NULL AND album_type = 'album'
+  UNION ALL
+  SELECT DISTINCT 'tracks', [track_id], collection_date FROM items WHERE track_id IS NOT NULL
+  UNION ALL
+  SELECT DISTINCT 'artists', [artist_id], collection_date FROM credits
+  UNION ALL
+  SELECT DISTINCT 'artist_genre', [p.artist_id, p.genre], p.collection_date
+  FROM (SELECT artist_id, collection_date, unnest(genres) AS genre FROM artist_profiles) p
+  WHERE EXISTS (SELECT 1 FROM credits c WHERE c.artist_id = p.artist_id
+                AND c.collection_date = p.collection_date)
+  UNION ALL
+  SELECT DISTINCT 'album_artist', [release_id, artist_id], collection_date FROM release_credits
+  UNION ALL
+  SELECT DISTINCT 'album_track', [release_id, track_id], collection_date FROM items
+  WHERE album_type = 'album' AND track_id IS NOT NULL
+  UNION ALL
+  SELECT DISTINCT 'track_artist', [track_id, artist_id], collection_date FROM track_credits),
+flagged AS (
+  SELECT *, min(collection_date) OVER (PARTITION BY table_name, key) < collection_date AS seen
+  FROM sightings),
+grid AS (
+  SELECT d.collection_date, t.table_name
+  FROM (SELECT DISTINCT collection_date FROM release_feed) d,
+       (VALUES ('albums'), ('tracks'), ('artists'), ('artist_genre'), ('album_artist'),
+               ('album_track'), ('track_artist')) t(table_name))
+SELECT g.collection_date, g.table_name, count(f.key) AS staged,
+       count(f.key) FILTER (WHERE f.seen) AS stored_before,
+       count(f.key) FILTER (WHERE NOT f.seen) AS new_keys
+FROM grid g LEFT JOIN flagged f USING (collection_date, table_name)
+GROUP BY ALL"""

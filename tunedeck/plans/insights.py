@@ -298,3 +298,14 @@ SELECT month, rank, artist_id, cards, popularity FROM (
          row_number() OVER (PARTITION BY month ORDER BY cards DESC, artist_id) AS rank
   FROM per_artist p LEFT JOIN cat_artists r USING (artist_id))
 WHERE rank <= 10"""
+
+WEEKDAY_RELEASE_PATTERN_SQL = CATALOG_TABLES_SQL + """,
+days AS (
+  SELECT d.collection_date,
+         (SELECT count(*) FROM cat_albums a WHERE a.collection_date = d.collection_date) AS albums,
+         (SELECT count(*) FROM cat_tracks t
+          WHERE t.single_collection_date = d.collection_date) AS singles
+  FROM (SELECT DISTINCT collection_date FROM release_feed) d)
+SELECT isodow(collection_date)::INT AS weekday, count(*) AS days, sum(albums)::BIGINT AS new_albums,
+       sum(singles)::BIGINT AS new_single_tracks, sum(albums) / count(*) AS avg_albums
+FROM days GROUP BY ALL"""

@@ -31,6 +31,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from .. import schemas
 from ..session import checkpointed
 from ..plans import staging
+from ..plans.digest import DIGEST_STATUS_SQL
 from ..sources.catalog_store import path_exists
 from ..sources.landed import LANDED_SCHEMAS
 from .sinks import read_table, upsert, write_changes
@@ -184,3 +185,8 @@ def digest_status(spark: SparkSession, work: str) -> DataFrame:
     counts = read_table(spark, f"{work}/status_counts", STATUS_COUNTS)
     return counts.select("run_date", "new_albums", "new_singles",
                          ((F.col("new_albums") > 0) | (F.col("new_singles") > 0)).alias("send"))
+
+
+# Reference SQL: once every landed file is processed the stream holds the
+# batch digest status.
+DIGEST_STATUS_STREAM_SQL = DIGEST_STATUS_SQL
