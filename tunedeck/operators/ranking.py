@@ -21,10 +21,6 @@ from ..session import checkpointed
 _BLOCK_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
-def _key_names(cols) -> list[str]:
-    return [c if isinstance(c, str) else None for c in cols]
-
-
 def number_rows(df: DataFrame, partition_cols: list[str], order_cols: list[Column],
                 name: str = "row_number") -> DataFrame:
     """Add ``name`` = 1, 2, ... within each group of ``partition_cols`` in the

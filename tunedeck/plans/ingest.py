@@ -26,11 +26,6 @@ from .catalog import CATALOG_TABLES_SQL, Catalog, stage_catalog
 from .feed_audits import quarantine_rejects
 
 
-def table_names(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([(t, i) for i, t in enumerate(REPORT_TABLES)],
-                                 "table_name string, _order int")
-
-
 def per_date_and_table(dates: DataFrame, counts: DataFrame, value: str) -> DataFrame:
     """Every (date, table) pair, with ``value`` from ``counts`` or 0."""
     names = F.array(*[F.lit(t) for t in REPORT_TABLES])
