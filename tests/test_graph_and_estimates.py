@@ -130,3 +130,9 @@ def test_genre_suggestions_recover_held_out_community_genres(spark):
         hits += top[0]["genre"] == genre_of[hidden]
         baseline += genre_of[hidden] == "metal"
     assert hits == len(genre_of) > baseline
+
+
+def test_collaboration_rank_orders_by_score_then_id(edges):
+    rows = graph.artist_collaboration_rank(edges).collect()
+    ordered = sorted(rows, key=lambda r: (-r["score"], r["artist_id"]))
+    assert [r["rank"] for r in ordered] == list(range(1, len(rows) + 1))
