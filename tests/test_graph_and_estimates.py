@@ -136,3 +136,13 @@ def test_collaboration_rank_orders_by_score_then_id(edges):
     rows = graph.artist_collaboration_rank(edges).collect()
     ordered = sorted(rows, key=lambda r: (-r["score"], r["artist_id"]))
     assert [r["rank"] for r in ordered] == list(range(1, len(rows) + 1))
+
+
+def test_graph_operators_on_a_graph_without_edges(spark):
+    no_edges = spark.createDataFrame([], "artist_a string, artist_b string, tracks long")
+    nodes = spark.createDataFrame([("a",), ("b",)], "node string")
+    assert pagerank(no_edges).count() == 0
+    assert jaccard_top_k(no_edges).count() == 0
+    comps = {r["node"]: r["component"] for r in connected_components(nodes, no_edges).collect()}
+    assert comps == {"a": "a", "b": "b"}
+    assert graph.artist_collaboration_rank(no_edges).count() == 0

@@ -58,6 +58,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     deg = arcs.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     arcs = checkpointed(arcs.join(deg, "src"))
     n = deg.count()
+    if n == 0:
+        return deg.select(F.col("src").alias("node"), F.lit(0.0).alias("score"))
     scores = checkpointed(deg.select(F.col("src").alias("node"), F.lit(1.0 / n).alias("score")))
     base = (1.0 - damping) / n
     done = 0
