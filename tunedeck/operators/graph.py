@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpointed
+from .joins import heavy_keys, lookup_join
 
 
 def both_directions(edges: DataFrame, a: str = "artist_a", b: str = "artist_b") -> DataFrame:
@@ -20,30 +21,37 @@ def both_directions(edges: DataFrame, a: str = "artist_a", b: str = "artist_b")
     return fwd.unionByName(fwd.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, a: str = "artist_a",
+                         b: str = "artist_b") -> DataFrame:
     """(node, component): the smallest node id reachable from each node.
 
     Minimum-label propagation with pointer jumping: each round a node takes
     the smallest label among itself and its neighbours, then the label of
-    that label.  Stops when no label changes.
+    that label, until no label changes.  Hub nodes and labels of large
+    components are looked up without a shuffle (see ``lookup_join``), so one
+    giant component is not joined in one task.
     """
-    arcs = checkpointed(both_directions(edges))
-    labels = checkpointed(nodes.select(F.col("node"), F.col("node").alias("label")))
-    for _ in range(max_iter):
-        offered = (arcs.join(labels.withColumnRenamed("node", "src"), "src")
-                   .select(F.col("dst").alias("node"), "label"))
-        best = (labels.unionByName(offered).groupBy("node")
-                .agg(F.min("label").alias("label")))
-        jumped = (best.join(best.select(F.col("node").alias("label"),
-                                        F.col("label").alias("_via")), "label", "left")
-                  .select("node", F.least("label", F.coalesce("_via", "label")).alias("label")))
-        nxt = checkpointed(jumped)
-        changed = (nxt.join(labels.withColumnRenamed("label", "_old"), "node")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = nxt
-        if changed == 0:
+    arcs = checkpointed(both_directions(edges, a, b).distinct())
+    hubs = heavy_keys(arcs, "src")
+    labels = checkpointed(arcs.select(F.col("src").alias("node")).distinct()
+                          .withColumn("label", F.col("node")))
+    while True:
+        offered = (lookup_join(arcs, labels.withColumnRenamed("node", "src"), "src", hubs)
+                   .select(F.col("dst").alias("node"), "label",
+                           F.lit(None).cast(labels.schema["label"].dataType).alias("_old")))
+        best = checkpointed(labels.withColumn("_old", F.col("label")).unionByName(offered)
+                            .groupBy("node")
+                            .agg(F.min("label").alias("label"), F.max("_old").alias("_old")))
+        moved = (best.where(F.col("label") < F.col("node"))
+                 .select(F.col("node").alias("label"), F.col("label").alias("_via")))
+        jumped = lookup_join(best, moved, "label", heavy_keys(best, "label"), "left")
+        labels = checkpointed(jumped.select(
+            "node", F.coalesce("_via", "label").alias("label"), "_old"))
+        if labels.where(F.col("label") != F.col("_old")).isEmpty():
             break
-    return labels.withColumnRenamed("label", "component")
+        labels = labels.drop("_old")
+    return (nodes.select("node").join(labels.select("node", "label"), "node", "left")
+            .select("node", F.coalesce("label", "node").alias("component")))
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
