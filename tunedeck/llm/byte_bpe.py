@@ -5,7 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -88,7 +88,8 @@ def _assembled(docs: pa.Table, words: pa.Table) -> pa.Table:
 
 
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id",
-                 text_col: str = "text") -> DataFrame:
+                 text_col: str = "text", then: Callable[[pa.Table], pa.Table] | None = None,
+                 schema: str = "doc_id long, ids array<int>") -> DataFrame:
     """(doc_id, ids): each whole text as token ids, without special tokens.
 
     Texts are dealt into chunks of about 32 MB and split into words.  The
@@ -97,6 +98,9 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id
     is put together in order.  The texts are shuffled once; what travels
     besides them grows with the vocabulary of a chunk, not with its length.
 
+    ``then`` is applied to the ids where they are put together, if something
+    smaller of the given ``schema`` is to leave the tasks.
+
     Null counts as the empty text, which has no ids.  Rows that repeat an id
     are encoded one by one.  An empty table gives an empty result; other
     columns are ignored.
@@ -111,39 +115,29 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id
     coded = (words.mapInArrow(_distinct_words, "chunk int, word string")
              .repartition("word")
              .mapInArrow(_encoded_words(ranks), "chunk int, word string, ids array<int>"))
-    return words.groupBy("chunk").cogroup(coded.groupBy("chunk")).applyInArrow(
-        _assembled, "doc_id long, ids array<int>")
-
 
-def _decoded(ranks: dict[bytes, int]):
-    table = {rank: token for token, rank in ranks.items()}
+    def assembled(docs: pa.Table, words: pa.Table) -> pa.Table:
+        encoded = _assembled(docs, words)
+        return then(encoded) if then else encoded
+    return words.groupBy("chunk").cogroup(coded.groupBy("chunk")).applyInArrow(assembled, schema)
 
-    def decoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [b"".join(map(table.__getitem__, ids.values.to_numpy().tolist()))
-                     for ids in batch["ids"]]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["ids"], pa.array(texts, pa.binary())],
-                ["doc_id", "ids", "decoded"])
-    return decoded
 
-
-def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """(doc_id, ids, decoded): the bytes that each document's ids stand for,
-    looked up in the vocabulary's token-byte table.  An unknown id fails."""
-    return encoded.select("doc_id", "ids").mapInArrow(
-        _decoded(ranks), "doc_id long, ids array<int>, decoded binary")
+def decode_ids(ids: pa.ListArray, ranks: dict[bytes, int]) -> list[bytes]:
+    """The bytes that each list of ids stands for, looked up in the table of
+    token bytes.  An unknown id fails."""
+    table = {rank: token for token, rank in ranks.items()}
+    return [b"".join(map(table.__getitem__, own.values.to_numpy().tolist())) for own in ids]
 
 
-def _digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        packed = [hashlib.sha256(ids.values.to_numpy().astype("<u4").tobytes()).hexdigest()
-                  for ids in batch["ids"]]
-        decoded = [hashlib.sha256(text.as_buffer()).hexdigest() for text in batch["decoded"]]
-        yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(batch["ids"].value_lengths(), pa.int64()),
-             pa.array(packed), pa.array(decoded)],
-            ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+def _digests(ranks: dict[bytes, int]):
+    def digests(encoded: pa.Table) -> pa.Table:
+        ids = encoded["ids"].combine_chunks()
+        return pa.table({
+            "doc_id": encoded["doc_id"], "n_tokens": ids.value_lengths().cast(pa.int64()),
+            "ids_sha256": [hashlib.sha256(own.values.to_numpy().astype("<u4").tobytes()).hexdigest()
+                           for own in ids],
+            "decoded_sha256": [hashlib.sha256(text).hexdigest() for text in decode_ids(ids, ranks)]})
+    return digests
 
 
 def document_tokens(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -152,6 +146,5 @@ def document_tokens(spark: SparkSession, root: str, tokenizer_dir: str | None =
     the environment variable TOKENIZER_DIR."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     ranks = load_ranks(os.path.join(folder, "byte_bpe_multi_50k.tiktoken"))
-    encoded = encode_texts(spark.read.parquet(f"{root}/documents.parquet"), ranks)
-    return decode_ids(encoded, ranks).mapInArrow(
-        _digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return encode_texts(spark.read.parquet(f"{root}/documents.parquet"), ranks, then=_digests(ranks),
+                        schema="doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
