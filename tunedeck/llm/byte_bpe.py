@@ -57,9 +57,9 @@ def _encoded_words(ranks: dict[bytes, int]):
     tokens = tuple(ranks.items())
 
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, known = _encoding(tokens)._encode_single_piece, {}
+        known: dict[str, list[int]] = {}
         for batch in batches:
-            ids = []
+            encode, ids = _encoding(tokens)._encode_single_piece, []
             for word in batch["word"].to_pylist():
                 if word not in known:
                     known[word] = encode(word)

@@ -101,7 +101,7 @@ def _scored(counts: np.ndarray):
 
 def _threshold(judged: DataFrame) -> float:
     """The score that best separates held-out allowed and blocked URLs, each
-    side counting as a whole; 0 if either side is missing."""
+    side counting as a whole, halfway between their nearest scores; 0 if either side is missing."""
     bins = (judged.groupBy(F.round(F.col("score") / STEP).cast("int").alias("bin"))
             .agg(F.sum(1 - F.col("blocked")).alias("a"), F.sum("blocked").alias("b"))
             .orderBy("bin").collect())
@@ -111,8 +111,8 @@ def _threshold(judged: DataFrame) -> float:
     # Right decisions if everything from this bin on is allowed.
     right = (allowed[::-1].cumsum()[::-1] / allowed.sum()
              + np.append(0, blocked.cumsum()[:-1]) / blocked.sum())
-    best = np.flatnonzero(right == right.max())
-    return float((bins[best[len(best) // 2]]["bin"] - 0.5) * STEP)
+    best = int(right.argmax())
+    return (bins[max(best - 1, 0)]["bin"] + bins[best]["bin"]) / 2 * STEP
 
 
 def filter_urls(pages: DataFrame, rules: list[Rule], id_col: str = "page_id",
