@@ -8,6 +8,9 @@ from tunedeck.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers import the package from here, wherever pytest runs.
+    here = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    os.environ["PYTHONPATH"] = f"{here}{os.pathsep}{os.environ.get('PYTHONPATH', '')}"
     checkpoints = tempfile.mkdtemp(prefix="tunedeck-test-")
     session = build_session("local[*]", conf={
         "spark.sql.shuffle.partitions": "8",
