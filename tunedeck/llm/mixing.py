@@ -13,7 +13,7 @@ from .columns import WORD, whole_text
 #: Words per block: the unit in which sources are apportioned.
 BLOCK_WORDS = 64
 #: Words per shard: a shard is ordered and cut into blocks in one task.
-SHARD_WORDS = 20_000_000
+SHARD_WORDS = 2_000_000
 
 
 def capped_targets(sizes: np.ndarray, weights: np.ndarray, max_repeats: float) -> np.ndarray:
@@ -84,7 +84,7 @@ def mix_sources(docs: DataFrame, weights: list[float], max_repeats: int = 3, see
     from a seeded start, so a document is taken at most ``max_repeats`` times.
     The same rows and seed give the same mix.
 
-    One row per source reaches the driver; shards hold about 20 million words
+    One row per source reaches the driver; shards hold about 2 million words
     each, so a source of any size is cut by many tasks.  Null or empty texts
     have size 0 and nothing to take; null sources form one source.  Rows that
     repeat an id and text share one place in line.  An empty table gives an
