@@ -102,3 +102,41 @@ def test_landing_hourly_stream_counts_every_row(spark, data_dir, landing):
     root = f"{data_dir}/sf0.001"
     expected = {t: spark.read.parquet(f"{root}/{t}.parquet").count() for t in TABLES}
     assert {r["table_name"]: r["rows"] for r in got} == expected
+
+
+def test_streams_read_folders_old_files_and_uneven_backlogs(spark, data_dir):
+    """Each table is a folder; the feed lands as one old file, profiles as many."""
+    folder = tempfile.mkdtemp(prefix="landing-")
+    root = f"{data_dir}/sf0.001"
+    for table, files in (("release_feed", 2), ("track_pages", 3), ("artist_profiles", 12)):
+        data = pq.read_table(f"{root}/{table}.parquet").sort_by("landed_at")
+        os.makedirs(f"{folder}/{table}.parquet")
+        size = -(-data.num_rows // files)
+        for i in range(files):
+            path = f"{folder}/{table}.parquet/part-{i:05d}.parquet"
+            pq.write_table(data.slice(i * size, size), path)
+            os.utime(path, (1_600_000_000 + i, 1_600_000_000 + i))
+    # A file of today must not hide the old ones.
+    os.utime(f"{folder}/release_feed.parquet/part-00001.parquet")
+    work = tempfile.mkdtemp(prefix="work-", dir=spark.conf.get("spark.checkpoint.dir"))
+    streams.run_to_end(streams.start_landing_hourly(spark, folder, work, max_files_per_trigger=1))
+    got = streams.landing_hourly(spark, work).groupBy("table_name").agg(F.sum("rows").alias("n"))
+    assert {r["table_name"]: r["n"] for r in got.collect()} == {
+        t: spark.read.parquet(f"{root}/{t}.parquet").count() for t in TABLES}
+
+
+def test_repeated_micro_batch_leaves_the_status_unchanged(spark, data_dir):
+    work = tempfile.mkdtemp(prefix="work-", dir=spark.conf.get("spark.checkpoint.dir"))
+    streams.run_to_end(status_stream.start_sightings(spark, f"{data_dir}/sf0.001", work))
+    streams.run_to_end(status_stream.start_status(spark, work))
+    before = sorted(status_stream.digest_status(spark, work).collect())
+    # Without its commit marker, the last micro-batch counts as interrupted
+    # after its writes and runs again.
+    commits = f"{work}/checkpoints/status/commits"
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        if os.path.exists(f"{commits}/{name}"):
+            os.remove(f"{commits}/{name}")
+    streams.run_to_end(status_stream.start_status(spark, work))
+    assert sorted(status_stream.digest_status(spark, work).collect()) == before
+    assert status_stream.rebuild_requests(spark, work) == [r["run_date"] for r in before]

@@ -17,7 +17,7 @@ import datetime as dt
 import inspect
 
 from . import jobs
-from .plans import ingest
+from .plans import digest, ingest
 from .session import build_session
 from .sources.catalog_store import CatalogStore
 from .sources.landed import read_landed, read_recipients
@@ -43,7 +43,18 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--store", required=True, help="catalog store folder")
     run.add_argument("--date", action="append", type=dt.date.fromisoformat,
                      help="collection day to run (repeatable); default every landed day")
-    run.add_argument("--max-cards", type=int, default=1000)
+    again = sub.add_parser("publish", help="publish digests again from the stored catalog")
+    again.add_argument("--landed", required=True, help="folder holding the recipients table")
+    again.add_argument("--store", required=True, help="catalog store folder")
+    again.add_argument("--date", action="append", required=True, type=dt.date.fromisoformat,
+                       help="run date to publish (repeatable)")
+    for publishing in (run, again):
+        publishing.add_argument("--max-cards", type=int, default=digest.DEFAULT_MAX_CARDS)
+        publishing.add_argument("--sender", default=digest.DEFAULT_SENDER)
+        publishing.add_argument("--title", default=digest.DEFAULT_TITLE)
+        publishing.add_argument("--subject", default=digest.DEFAULT_SUBJECT)
+    run.add_argument("--format", choices=["parquet", "json"], default="parquet",
+                     help="how the landed tables are stored")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -55,12 +66,18 @@ def main(argv: list[str] | None = None) -> None:
             parser.error(f"unknown job {args.name!r}; see 'list'")
         getattr(jobs, args.name)(spark, args.landed).write.mode("overwrite").parquet(args.out)
         return
-    landed = read_landed(spark, args.landed)
+    store = CatalogStore(spark, args.store)
+    options = {"max_cards": args.max_cards, "sender": args.sender, "title": args.title,
+               "subject": args.subject}
+    if args.command == "publish":
+        (ingest.publish(store, read_recipients(spark, args.landed), args.date, **options)
+         .orderBy("run_date").show(truncate=False))
+        return
+    landed = read_landed(spark, args.landed, args.format)
     if args.date:
         landed = type(landed)(*(df.where(df.collection_date.isin(args.date))
                                 for df in (landed.feed, landed.pages, landed.profiles)))
-    result = ingest.daily_run(CatalogStore(spark, args.store), landed,
-                              read_recipients(spark, args.landed), args.max_cards)
+    result = ingest.daily_run(store, landed, read_recipients(spark, args.landed, args.format), **options)
     result.orderBy("run_date").show(truncate=False)
 
 

@@ -141,22 +141,34 @@ def render_album_cards(spark: SparkSession, root: str) -> DataFrame:
                                      digest.render_track_lines(d.album_track_lines))
 
 
-def digest_messages(spark: SparkSession, root: str,
-                    max_cards: int = digest.DEFAULT_MAX_CARDS) -> DataFrame:
-    """One rendered HTML message per digest part."""
+def _published(spark: SparkSession, store_root: str | None, name: str, rows: DataFrame) -> DataFrame:
+    """``rows`` written to the outbox of a store, and read back from it."""
+    store = CatalogStore(spark, store_root or scratch_dir(spark, "outbox"))
+    store.write_outbox(name, rows)
+    return store.read_outbox(name)
+
+
+def digest_messages(spark: SparkSession, root: str, store_root: str | None = None,
+                    max_cards: int = digest.DEFAULT_MAX_CARDS, sender: str = digest.DEFAULT_SENDER,
+                    title: str = digest.DEFAULT_TITLE,
+                    subject: str = digest.DEFAULT_SUBJECT) -> DataFrame:
+    """The outbox's messages: one rendered HTML message per digest part."""
     d = _digest(spark, root, max_cards=max_cards)
     albums, singles = d.rendered_cards()
-    return digest.digest_messages(d.parts, albums, singles)
+    return _published(spark, store_root, "messages", digest.digest_messages(
+        d.parts, albums, singles, title=title, sender=sender, subject=subject))
 
 
-def digest_deliveries(spark: SparkSession, root: str,
+def digest_deliveries(spark: SparkSession, root: str, store_root: str | None = None,
                       sender: str = digest.DEFAULT_SENDER,
                       max_cards: int = digest.DEFAULT_MAX_CARDS) -> DataFrame:
-    """One delivery per digest part and distinct recipient address."""
+    """The outbox's deliveries: one per digest part and distinct address."""
     cat = catalog(spark, root)
     parts = digest.part_numbers(digest.album_credits(cat), digest.single_credits(cat), max_cards)
     recipients = read_recipients(spark, root)
-    return digest.digest_deliveries(parts, recipients, sender).select(
+    deliveries = digest.digest_deliveries(parts, recipients, sender).select(
+        "message_id", "run_date", "part", "email_address")
+    return _published(spark, store_root, "deliveries", deliveries).select(
         "run_date", "part", "email_address")
 
 
@@ -367,6 +379,20 @@ def daily_run(spark: SparkSession, root: str, store_root: str | None = None,
                                          read_recipients(spark, root), max_cards))
 
 
+def republish_digests(spark: SparkSession, root: str, run_dates: list | None = None,
+                      max_cards: int = digest.DEFAULT_MAX_CARDS) -> DataFrame:
+    """Publish digests again from the stored catalog, without ingesting; by
+    default those of days whose data kept landing after the day closed.
+
+    The stored catalog is that of all landed days, filled here in a new store.
+    """
+    store = CatalogStore(spark, scratch_dir(spark, "catalog"))
+    ingest.ingest_days(store, read_landed(spark, root)).count()
+    if run_dates is None:
+        run_dates = [r["collection_date"] for r in late_digest_dates(spark, root).collect()]
+    return ingest.publish(store, read_recipients(spark, root), run_dates, max_cards=max_cards)
+
+
 # ---------------------------------------------------------------- estimates
 
 def approx_distinct_artists_daily(spark: SparkSession, root: str) -> DataFrame:

@@ -83,8 +83,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
         delta = (scores.join(prev.withColumnRenamed("score", "_prev"), "node")
                  .agg(F.sum(F.abs(F.col("score") - F.col("_prev")))).first()[0])
         if delta is not None and delta < tol:
-            break
-    return scores
+            return scores
+    raise RuntimeError(f"scores still change after {max_iter} rounds")
 
 
 def jaccard_top_k(edges: DataFrame, k: int = 5, heavy_degree: int | None = None) -> DataFrame:

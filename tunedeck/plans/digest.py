@@ -376,12 +376,11 @@ def digest_deliveries(parts: DataFrame, recipients: DataFrame,
     """One delivery per (message part, distinct address).
 
     Every address receives every part, so the result is the product of the
-    two.  The parts side is bounded (days times parts per day, a few bytes a
-    row) and is broadcast; the address side stays partitioned as it is.
+    two.  Spark broadcasts whichever side it finds small enough.
     """
     messages = parts.select("run_date", "part").distinct()
     return (recipient_addresses(recipients, sender)
-            .crossJoin(F.broadcast(messages))
+            .crossJoin(messages)
             .select("run_date", "part", "email_address",
                     message_id(F.col("run_date"), F.col("part")).alias("message_id")))
 

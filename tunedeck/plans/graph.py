@@ -18,7 +18,7 @@ def artist_collaboration_edges(track_artist: DataFrame) -> DataFrame:
     a = track_artist.select("track_id", F.col("artist_id").alias("artist_a"))
     b = track_artist.select("track_id", F.col("artist_id").alias("artist_b"))
     return (a.join(b, "track_id").where(F.col("artist_a") < F.col("artist_b"))
-            .groupBy("artist_a", "artist_b").agg(F.countDistinct("track_id").alias("tracks")))
+            .groupBy("artist_a", "artist_b").agg(F.count("track_id").alias("tracks")))
 
 
 def artist_collaboration_components(artists: DataFrame, edges: DataFrame) -> DataFrame:

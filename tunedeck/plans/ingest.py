@@ -159,27 +159,45 @@ def batch_novelty(landed: Landed) -> DataFrame:
                     (F.col("staged") - F.col("stored_before")).alias("new_keys")))
 
 
+def publish(store: CatalogStore, recipients: DataFrame, run_dates: list, as_of: bool = False,
+            max_cards: int = digest.DEFAULT_MAX_CARDS, sender: str = digest.DEFAULT_SENDER,
+            title: str = digest.DEFAULT_TITLE, subject: str = digest.DEFAULT_SUBJECT) -> DataFrame:
+    """Build the digests of ``run_dates`` from the stored catalog, without
+    ingesting, and replace those dates' messages and deliveries in the outbox.
+
+    ``as_of`` builds each date from what was stored by then instead of all
+    that is stored now.  One row per distinct run date, with zeros for a date
+    without cards, which publishes nothing.
+    """
+    run_dates = sorted(set(run_dates))
+    d = digest.build_digest(store.catalog(), as_of=as_of, run_dates=run_dates, max_cards=max_cards)
+    albums_html, singles_html = d.rendered_cards()
+    messages = checkpointed(digest.digest_messages(d.parts, albums_html, singles_html, title=title,
+                                                   sender=sender, subject=subject))
+    deliveries = digest.digest_deliveries(messages.select("run_date", "part"), recipients, sender)
+    store.write_outbox("messages", messages)
+    store.write_outbox("deliveries", deliveries.select("message_id", "run_date", "part",
+                                                       "email_address"))
+    dates = store.spark.createDataFrame([(day,) for day in run_dates], "run_date date")
+    sent = (messages.groupBy("run_date")
+            .agg(F.sum("album_cards").alias("album_cards"), F.sum("single_cards").alias("single_cards"),
+                 F.count(F.lit(1)).alias("messages")))
+    addressed = (store.read_outbox("deliveries").join(sent, "run_date", "left_semi")
+                 .groupBy("run_date").agg(F.count(F.lit(1)).alias("deliveries")))
+    return (dates.join(sent, "run_date", "left").join(addressed, "run_date", "left").fillna(0)
+            .select("run_date", *[F.col(c).cast("bigint") for c in (
+                "album_cards", "single_cards", "messages", "deliveries")]))
+
+
 def daily_run(store: CatalogStore, landed: Landed, recipients: DataFrame,
-              max_cards: int = digest.DEFAULT_MAX_CARDS,
-              sender: str = digest.DEFAULT_SENDER) -> DataFrame:
+              max_cards: int = digest.DEFAULT_MAX_CARDS, sender: str = digest.DEFAULT_SENDER,
+              title: str = digest.DEFAULT_TITLE, subject: str = digest.DEFAULT_SUBJECT) -> DataFrame:
     """Ingest the batch, then build and publish the digest of each of its
     days from the catalog as stored on that day.  Days without cards publish
     nothing; rebuilding a day replaces its outbox rows.  One row per run date."""
     counts = ingest_days(store, landed)
     run_dates = [r[0] for r in landed.feed.select("collection_date").distinct().collect()]
-    d = digest.build_digest(store.catalog(), as_of=True, run_dates=run_dates,
-                            max_cards=max_cards)
-    albums_html, singles_html = d.rendered_cards()
-    messages = checkpointed(digest.digest_messages(d.parts, albums_html, singles_html,
-                                                   sender=sender))
-    deliveries = digest.digest_deliveries(messages.select("run_date", "part"), recipients, sender)
-    store.write_outbox(messages, deliveries.select("message_id", "run_date", "part",
-                                                   "email_address"))
-    published = (store.read_outbox("messages").where(F.col("run_date").isin(run_dates))
-                 .groupBy("run_date")
-                 .agg(F.count(F.lit(1)).alias("messages"),
-                      F.sum("album_cards").alias("album_cards"),
-                      F.sum("single_cards").alias("single_cards")))
+    published = publish(store, recipients, run_dates, True, max_cards, sender, title, subject)
     added = (counts.where(F.col("table_name").isin("albums", "tracks"))
              .groupBy(F.col("collection_date").alias("run_date"))
              .pivot("table_name", ["albums", "tracks"]).agg(F.sum("rows_added")))

@@ -28,10 +28,11 @@ def table_path(root: str, name: str, fmt: str = "parquet") -> str:
 
 def read_landed_table(spark: SparkSession, root: str, name: str,
                       fmt: str = "parquet") -> DataFrame:
-    """Read one landed table with its fixed schema; a missing table fails."""
+    """Read one landed table with its fixed schema; a missing table or a
+    broken JSON line fails."""
     reader = spark.read.schema(LANDED_SCHEMAS[name])
     path = table_path(root, name, fmt)
-    return reader.parquet(path) if fmt == "parquet" else reader.json(path)
+    return reader.parquet(path) if fmt == "parquet" else reader.json(path, mode="FAILFAST")
 
 
 def read_release_feed(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:

@@ -11,9 +11,10 @@ that credit at least one artist.  Two chained streaming queries keep it:
 2. ``start_status`` keeps per album and per track, in Spark's state store,
    the earliest sighting seen so far and whether any sighting credits an
    artist.  When a key's first day or credit flag changes it emits -1 for
-   the day it was counted on and +1 for the new day; the sink adds those
-   changes to the per-day counts (one row per day, updated in place) and
-   records the revised days as digest rebuild requests.
+   the day it was counted on and +1 for the new day; the sink keeps each
+   micro-batch's changes by day in a partition of its own, which a repeated
+   micro-batch replaces.  A day's counts are the sum of its changes, and the
+   days of a micro-batch are its digest rebuild requests.
 
 Work per micro-batch grows with what the batch touches, not with history.
 """
@@ -23,18 +24,17 @@ from __future__ import annotations
 from typing import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from .. import schemas
-from ..session import checkpointed
 from ..plans import staging
 from ..plans.digest import DIGEST_STATUS_SQL
 from ..sources.catalog_store import path_exists
 from ..sources.landed import LANDED_SCHEMAS
-from .sinks import read_table, upsert, write_changes
+from .sinks import write_changes
 from .sources import STREAMED, envelope_stream, unpack
 
 SIGHTING = ("kind string, key string, collection_date date, feed_pos int, "
@@ -42,9 +42,10 @@ SIGHTING = ("kind string, key string, collection_date date, feed_pos int, "
 CHANGE = "collection_date date, kind string, delta long"
 STATE = ("first_date date, feed_pos int, item_pos int, is_single boolean, "
          "credited boolean")
-STATUS_COUNTS = schemas._fields(("run_date", schemas.DateType()),
-                                ("new_albums", schemas.LongType()),
-                                ("new_singles", schemas.LongType()))
+STATUS_CHANGES = schemas._fields(("run_date", schemas.DateType()),
+                                 ("albums", schemas.LongType()),
+                                 ("singles", schemas.LongType()),
+                                 ("batch_id", schemas.LongType()))
 
 
 def _bronze(work: str, table: str) -> str:
@@ -91,8 +92,6 @@ def start_sightings(spark: SparkSession, landing: str, work: str,
                    .unionByName(unpack(batch, "track_pages").select("release_id", "collection_date"))
                    .where(F.col("release_id").isNotNull()).distinct())
         dates = [r[0] for r in touched.select("collection_date").distinct().collect()]
-        if not dates:
-            return
         feed = _landed(spark, work, "release_feed").where(F.col("collection_date").isin(dates))
         pages = _landed(spark, work, "track_pages").where(F.col("collection_date").isin(dates))
         keys = ["release_id", "collection_date"]
@@ -160,20 +159,13 @@ def start_status(spark: SparkSession, work: str, once: bool = True) -> Streaming
                  .parquet(f"{work}/sightings"))
     changes = (sightings.groupBy("kind", "key").applyInPandasWithState(
         track_first_sightings, CHANGE, STATE, "append", GroupStateTimeout.NoTimeout))
-    counts_path = f"{work}/status_counts"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        per_day = (batch.groupBy(F.col("collection_date").alias("run_date"))
-                   .agg(F.sum(F.when(F.col("kind") == "album", F.col("delta")).otherwise(0)).alias("d_albums"),
-                        F.sum(F.when(F.col("kind") == "track", F.col("delta")).otherwise(0)).alias("d_singles")))
-        before = read_table(spark, counts_path, STATUS_COUNTS)
-        revised = (per_day.join(before, "run_date", "left")
-                   .select("run_date",
-                           (F.coalesce("new_albums", F.lit(0)) + F.col("d_albums")).cast("long").alias("new_albums"),
-                           (F.coalesce("new_singles", F.lit(0)) + F.col("d_singles")).cast("long").alias("new_singles")))
-        revised = checkpointed(revised)
-        upsert(revised, counts_path, ["run_date"])
-        write_changes(revised.select("run_date"), f"{work}/rebuild_requests", batch_id)
+        def total(kind: str) -> Column:
+            return F.sum(F.when(F.col("kind") == kind, F.col("delta")).otherwise(0))
+        write_changes(batch.groupBy(F.col("collection_date").alias("run_date"))
+                      .agg(total("album").alias("albums"), total("track").alias("singles")),
+                      f"{work}/status_changes", batch_id)
 
     writer = (changes.writeStream.outputMode("append").foreachBatch(sink)
               .option("checkpointLocation", f"{work}/checkpoints/status"))
@@ -181,10 +173,25 @@ def start_status(spark: SparkSession, work: str, once: bool = True) -> Streaming
     return writer.start()
 
 
+def _changes(spark: SparkSession, work: str) -> DataFrame:
+    path = f"{work}/status_changes"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], STATUS_CHANGES)
+    return spark.read.schema(STATUS_CHANGES).parquet(path)
+
+
 def digest_status(spark: SparkSession, work: str) -> DataFrame:
-    counts = read_table(spark, f"{work}/status_counts", STATUS_COUNTS)
-    return counts.select("run_date", "new_albums", "new_singles",
-                         ((F.col("new_albums") > 0) | (F.col("new_singles") > 0)).alias("send"))
+    """Per day: new albums, new singles and whether its digest goes out."""
+    return (_changes(spark, work).groupBy("run_date")
+            .agg(F.sum("albums").alias("new_albums"), F.sum("singles").alias("new_singles"))
+            .withColumn("send", (F.col("new_albums") > 0) | (F.col("new_singles") > 0)))
+
+
+def rebuild_requests(spark: SparkSession, work: str, since_batch: int = 0) -> list:
+    """Days whose counts changed in or after a micro-batch: their digests are
+    due, to be published from the stored catalog."""
+    days = _changes(spark, work).where(F.col("batch_id") >= since_batch).select("run_date").distinct()
+    return sorted(r[0] for r in days.collect())
 
 
 # Reference SQL: once every landed file is processed the stream holds the
