@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,7 +43,8 @@ def _dealt(hashes, docs, versions, at, parts: int, keep_all: bool) -> Iterator[p
         if not rows.any():
             continue
         part = ((spread[rows] >> np.uint64(7)) % np.uint64(parts)).astype(np.int32)
-        by_part = np.argsort(part, kind="stable")
+        # In reading order, ids and positions compress to almost nothing.
+        by_part = np.lexsort((at[rows], versions[rows], docs[rows], part))
         found, firsts = np.unique(part[by_part], return_index=True)
         bounds = np.append(firsts, len(part))
         columns = [(hashes.view(np.int64), pa.int64()), (docs, pa.int64()),
@@ -93,6 +95,7 @@ def _windows(window: int):
     width = window - PERIOD + 1
 
     def windows(run: pa.RecordBatch):
+        run = run.filter(pc.is_valid(run["at"]))
         words = Words(run["text"])
         counts = np.diff(words.firsts)
         anchors = run["at"]
@@ -223,7 +226,8 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     keys = ["doc_id", "version"]
     anchors = repeated(texts, _anchors(window), keep_all=True)
-    later = repeated(texts.join(anchors, keys), _windows(window), keep_all=False)
+    # Left joins both times, so that they share one shuffle of the texts.
+    later = repeated(texts.join(anchors, keys, "left"), _windows(window), keep_all=False)
     return texts.join(later, keys, "left").mapInArrow(
         _without(window), "doc_id long, n_words long, n_removed long, kept_text string")
 
