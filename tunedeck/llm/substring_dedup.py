@@ -22,6 +22,7 @@ BUFFERED = 1 << 21
 
 _DEALT = ("part int, hash array<long>, doc_id array<long>, version array<long>, at array<int>, "
           "settled boolean")
+_PACKED = "part int, doc_id array<long>, version array<long>, at array<int>"
 _FOUND = "doc_id long, version long, at array<int>"
 
 
@@ -115,7 +116,20 @@ def _windows(window: int):
     return windows
 
 
-def _repeats(keep_all: bool):
+def _packed(docs: np.ndarray, versions: np.ndarray, at: np.ndarray, parts: int) -> pa.RecordBatch:
+    """Positions on their way to their texts: one row per part of the texts."""
+    part = ((docs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33))
+            % np.uint64(parts)).astype(np.int32)
+    order = np.lexsort((at, versions, docs, part))
+    found, firsts = np.unique(part[order], return_index=True)
+    bounds = np.append(firsts, len(part))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(found), list_array(docs[order], bounds, pa.int64()),
+         list_array(versions[order], bounds, pa.int64()), list_array(at[order], bounds, pa.int32())],
+        ["part", "doc_id", "version", "at"])
+
+
+def _repeats(keep_all: bool, parts: int):
     """A task that returns where hashes of its part occur again, with
     ``keep_all`` also where they occur first."""
     def repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,7 +140,7 @@ def _repeats(keep_all: bool):
                 rows = batch.filter(pa.array(settled == done))
                 columns = tuple(rows[c].flatten().to_numpy() for c in ("hash", "doc_id", "version", "at"))
                 if done:
-                    yield _by_text(*columns[1:])
+                    yield _packed(*columns[1:], parts)
                 else:
                     held.append(columns)
         if held:
@@ -145,17 +159,22 @@ def _repeats(keep_all: bool):
             first = np.maximum.accumulate(np.where(later, 0, np.arange(len(order))))
             itself = np.all([c == c[first] for c in columns], axis=0)
             rows = np.ones(len(order), bool) if keep_all else ~itself
-            yield _by_text(*(c[rows] for c in columns[1:]))
+            yield _packed(*(c[rows] for c in columns[1:]), parts)
     return repeats
 
 
-def _by_text(docs: np.ndarray, versions: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
-    order = np.lexsort((versions, docs))
+def _by_text(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All positions of each text of the part in one row."""
+    held = [tuple(b[c].flatten().to_numpy() for c in ("doc_id", "version", "at")) for b in batches]
+    if not held:
+        return
+    docs, versions, at = map(np.concatenate, zip(*held, strict=True))
+    order = np.lexsort((at, versions, docs))
     docs, versions, at = docs[order], versions[order], at[order]
     new = np.ones(len(docs), bool)
     new[1:] = (docs[1:] != docs[:-1]) | (versions[1:] != versions[:-1])
     firsts = np.flatnonzero(new)
-    return pa.RecordBatch.from_arrays(
+    yield pa.RecordBatch.from_arrays(
         [pa.array(docs[firsts]), pa.array(versions[firsts]),
          list_array(at, np.append(firsts, len(docs)), pa.int32())], ["doc_id", "version", "at"])
 
@@ -220,9 +239,8 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     def repeated(source: DataFrame, hashes_of: Callable, keep_all: bool) -> DataFrame:
         dealt = source.mapInArrow(_hashed(hashes_of, parts, keep_all), _DEALT)
-        return (dealt.repartition(parts, "part").mapInArrow(_repeats(keep_all), _FOUND)
-                .groupBy("doc_id", "version")
-                .agg(F.array_distinct(F.flatten(F.collect_list("at"))).alias("at")))
+        return (dealt.repartition(parts, "part").mapInArrow(_repeats(keep_all, parts), _PACKED)
+                .repartition(parts, "part").mapInArrow(_by_text, _FOUND))
 
     keys = ["doc_id", "version"]
     anchors = repeated(texts, _anchors(window), keep_all=True)
