@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .columns import whole_text
-from .words import list_array
+from .words import list_array, run_hashes, text_bytes
 
 #: Splits a text into the pieces that are encoded separately.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
@@ -38,53 +38,95 @@ def _encoding(tokens: tuple[tuple[bytes, int], ...]):
                              special_tokens={})
 
 
-def _distinct_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each chunk's distinct words, once per task and chunk."""
-    seen: dict[int, pa.Array] = {}
-    for batch in batches:
-        for chunk in pc.unique(batch["chunk"]).to_pylist():
-            rows = batch.filter(pc.equal(batch["chunk"], chunk))
-            words = pc.unique(rows["words"].flatten())
-            old = seen.get(chunk)
-            seen[chunk] = words if old is None else pc.unique(pa.concat_arrays([old, words]))
-    for chunk, words in seen.items():
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(words), chunk, np.int32)), words], ["chunk", "word"])
+def _dealt(words: pa.Array, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order in which distinct words travel, and the part that encodes
+    each, in that order.  It depends on the words alone, so their ids can
+    return without them."""
+    data, offsets = text_bytes(words)
+    part = run_hashes(data.astype(np.uint64) + np.uint64(1), offsets[:-1], offsets[1:]) % np.uint64(parts)
+    keys = {"part": part.astype(np.int32), "size": np.diff(offsets), "word": words}
+    order = pc.sort_indices(pa.table(keys), sort_keys=[(k, "ascending") for k in keys]).to_numpy()
+    return order, keys["part"][order]
+
+
+def _packed(chunk: int, words: pa.Array, parts: int) -> pa.RecordBatch:
+    """A chunk's distinct words: one row per part, its words joined."""
+    order, part = _dealt(words, parts)
+    data, offsets = text_bytes(words.take(pa.array(order)))
+    found, firsts = np.unique(part, return_index=True)
+    bounds = np.append(firsts, len(part))
+    joined = pa.Array.from_buffers(pa.binary(), len(found), [
+        None, pa.py_buffer(offsets[bounds].astype(np.int32)), pa.py_buffer(data)])
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.full(len(found), chunk, np.int32)), pa.array(found), joined,
+         list_array(np.diff(offsets), bounds, pa.int32())], ["chunk", "part", "words", "sizes"])
+
+
+def _distinct_words(parts: int):
+    """Sends each chunk's distinct words to the parts that encode them."""
+    def distinct(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, seen = None, None
+        for batch in batches:
+            for chunk in pc.unique(batch["chunk"]).to_pylist():
+                words = pc.unique(batch.filter(pc.equal(batch["chunk"], chunk))["words"].flatten())
+                if chunk == current:
+                    seen = pc.unique(pa.concat_arrays([seen, words]))
+                    continue
+                if seen is not None:
+                    yield _packed(current, seen, parts)
+                current, seen = chunk, words
+        if seen is not None:
+            yield _packed(current, seen, parts)
+    return distinct
 
 
 def _encoded_words(ranks: dict[bytes, int]):
-    """Encodes each distinct word of the task's part once."""
+    """Encodes each distinct word of the task's parts once."""
     tokens = tuple(ranks.items())
 
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, list[int]] = {}
+        known: dict[bytes, bytes] = {}
         for batch in batches:
-            encode, ids = _encoding(tokens)._encode_single_piece, []
-            for word in batch["word"].to_pylist():
-                if word not in known:
-                    known[word] = encode(word)
-                ids.append(known[word])
+            encode, ids, counts = _encoding(tokens)._encode_single_piece, [], []
+            for joined, sizes in zip(batch["words"], batch["sizes"], strict=True):
+                edges = np.append(0, np.cumsum(sizes.values.to_numpy())).astype(np.int32)
+                words = pa.Array.from_buffers(pa.binary(), len(edges) - 1, [
+                    None, pa.py_buffer(edges), joined.as_buffer()]).to_pylist()
+                for word in words:
+                    if word not in known:
+                        known[word] = np.array(encode(word), "<i4").tobytes()
+                own = [known[word] for word in words]
+                # All lowest bytes first, then the next: zeros lie together and compress.
+                ids.append(np.frombuffer(b"".join(own), np.uint8).reshape(-1, 4).T.tobytes())
+                counts.append([len(i) // 4 for i in own])
             yield pa.RecordBatch.from_arrays(
-                [batch["chunk"], batch["word"], pa.array(ids, pa.list_(pa.int32()))],
-                ["chunk", "word", "ids"])
+                [batch["chunk"], batch["part"], pa.array(ids, pa.binary()),
+                 pa.array(counts, pa.list_(pa.int32()))], ["chunk", "part", "ids", "counts"])
     return encoded
 
 
-def _assembled(docs: pa.Table, words: pa.Table) -> pa.Table:
+def _assembled(docs: pa.Table, coded: pa.Table, parts: int) -> pa.Table:
     """Each document's ids, word by word in order."""
-    words, docs = words.combine_chunks(), docs.combine_chunks()
-    table = words["ids"].combine_chunks()
-    values, lengths = table.flatten().to_numpy(), table.value_lengths().to_numpy().astype(np.int64)
-    starts = np.cumsum(lengths) - lengths
-    ids, edges = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
-    for batch in docs.to_batches(max_chunksize=1_000):
-        at = pc.index_in(batch["words"].flatten(), words["word"].combine_chunks()).to_numpy()
-        ends = np.append(0, np.cumsum(lengths[at]))
-        ids.append(values[np.arange(ends[-1]) + np.repeat(starts[at] - ends[:-1], lengths[at])])
-        word_edges = np.cumsum(batch["words"].value_lengths().to_numpy())
-        edges.append(edges[-1][-1] + ends[word_edges])
-    return pa.table({"doc_id": docs["doc_id"], "ids": list_array(
-        np.concatenate(ids), np.concatenate(edges), pa.int32())})
+    lists = docs["words"].combine_chunks()
+    words = lists.flatten().dictionary_encode()
+    order, _ = _dealt(words.dictionary, parts)
+    coded = coded.sort_by("part")
+    values = np.concatenate([np.zeros(0, "<i4")] + [
+        np.frombuffer(own.as_py(), np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
+        for own in coded["ids"]])
+    sent = pc.list_flatten(coded["counts"]).to_numpy().astype(np.int64)
+    lengths, starts = np.zeros(len(order), np.int64), np.zeros(len(order), np.int64)
+    lengths[order], starts[order] = sent, np.cumsum(sent) - sent
+    at = words.indices.to_numpy()
+    edges = np.append(0, np.cumsum(lengths[at]))
+    ids = np.empty(edges[-1], np.int32)
+    for first in range(0, len(at), 1 << 20):
+        own = at[first:first + (1 << 20)]
+        begin, ends = edges[first], edges[first + 1:first + 1 + len(own)]
+        ids[begin:ends[-1]] = values[np.arange(begin, ends[-1])
+                                     + np.repeat(starts[own] + lengths[own] - ends, lengths[own])]
+    firsts = np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
+    return pa.table({"doc_id": docs["doc_id"], "ids": list_array(ids, edges[firsts], pa.int32())})
 
 
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id",
@@ -97,6 +139,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id
     for the corpus, and their ids return to the chunks, where every document
     is put together in order.  The texts are shuffled once; what travels
     besides them grows with the vocabulary of a chunk, not with its length.
+    ``spark.sql.shuffle.partitions`` sets in how many parts words are encoded.
 
     ``then`` is applied to the ids where they are put together, if something
     smaller of the given ``schema`` is to leave the tasks.
@@ -107,17 +150,18 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), whole_text(F.col(text_col)).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    chunk = F.pmod(F.xxhash64("doc_id"), F.lit(size // CHUNK_BYTES + 1)).cast("int")
+    chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // CHUNK_BYTES + 1)).cast("int")
     split = F.regexp_extract_all("text", F.lit("(?U)" + SPLIT_PATTERN), F.lit(0))
     words = (texts.withColumn("chunk", chunk).repartition("chunk").sortWithinPartitions("chunk")
              .select("chunk", "doc_id", split.alias("words")))
     # Takes all columns of ``words``, so that both uses share one shuffle.
-    coded = (words.mapInArrow(_distinct_words, "chunk int, word string")
-             .repartition("word")
-             .mapInArrow(_encoded_words(ranks), "chunk int, word string, ids array<int>"))
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    coded = (words.mapInArrow(_distinct_words(parts), "chunk int, part int, words binary, sizes array<int>")
+             .repartition("part")
+             .mapInArrow(_encoded_words(ranks), "chunk int, part int, ids binary, counts array<int>"))
 
-    def assembled(docs: pa.Table, words: pa.Table) -> pa.Table:
-        encoded = _assembled(docs, words)
+    def assembled(docs: pa.Table, coded: pa.Table) -> pa.Table:
+        encoded = _assembled(docs, coded, parts)
         return then(encoded) if then else encoded
     return words.groupBy("chunk").cogroup(coded.groupBy("chunk")).applyInArrow(assembled, schema)
 
