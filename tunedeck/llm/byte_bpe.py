@@ -23,6 +23,8 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 
 #: Bytes of text that travel together; their distinct words are looked up once.
 CHUNK_BYTES = 32 << 20
+#: Words whose ids are put in place at a time.
+RUN_WORDS = 1 << 17
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -107,25 +109,28 @@ def _encoded_words(ranks: dict[bytes, int]):
 
 def _assembled(docs: pa.Table, coded: pa.Table, parts: int) -> pa.Table:
     """Each document's ids, word by word in order."""
-    lists = docs["words"].combine_chunks()
-    words = lists.flatten().dictionary_encode()
-    order, _ = _dealt(words.dictionary, parts)
+    words = pc.list_flatten(docs["words"]).dictionary_encode().unify_dictionaries()
+    at = np.concatenate([np.zeros(0, np.int32)] + [c.indices.to_numpy() for c in words.chunks])
+    distinct = words.chunk(0).dictionary if words.num_chunks else pa.array([], pa.string())
+    del words
+    order, _ = _dealt(distinct, parts)
     coded = coded.sort_by("part")
     values = np.concatenate([np.zeros(0, "<i4")] + [
         np.frombuffer(own.as_py(), np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
         for own in coded["ids"]])
-    sent = pc.list_flatten(coded["counts"]).to_numpy().astype(np.int64)
-    lengths, starts = np.zeros(len(order), np.int64), np.zeros(len(order), np.int64)
+    sent = pc.list_flatten(coded["counts"]).to_numpy()
+    lengths, starts = np.zeros(len(order), np.int32), np.zeros(len(order), np.int32)
     lengths[order], starts[order] = sent, np.cumsum(sent) - sent
-    at = words.indices.to_numpy()
-    edges = np.append(0, np.cumsum(lengths[at]))
+    edges = np.zeros(len(at) + 1, np.int32)
+    np.cumsum(lengths[at], out=edges[1:])
     ids = np.empty(edges[-1], np.int32)
-    for first in range(0, len(at), 1 << 20):
-        own = at[first:first + (1 << 20)]
+    # In runs of words, as the places of all ids at once take far more room than the ids.
+    for first in range(0, len(at), RUN_WORDS):
+        own = at[first:first + RUN_WORDS]
         begin, ends = edges[first], edges[first + 1:first + 1 + len(own)]
         ids[begin:ends[-1]] = values[np.arange(begin, ends[-1])
                                      + np.repeat(starts[own] + lengths[own] - ends, lengths[own])]
-    firsts = np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
+    firsts = np.append(0, np.cumsum(pc.list_value_length(docs["words"]).to_numpy()))
     return pa.table({"doc_id": docs["doc_id"], "ids": list_array(ids, edges[firsts], pa.int32())})
 
 
@@ -166,11 +171,11 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id
     return words.groupBy("chunk").cogroup(coded.groupBy("chunk")).applyInArrow(assembled, schema)
 
 
-def decode_ids(ids: pa.ListArray, ranks: dict[bytes, int]) -> list[bytes]:
+def decode_ids(ids: pa.ListArray, ranks: dict[bytes, int]) -> Iterator[bytes]:
     """The bytes that each list of ids stands for, looked up in the table of
     token bytes.  An unknown id fails."""
     table = {rank: token for token, rank in ranks.items()}
-    return [b"".join(map(table.__getitem__, own.values.to_numpy().tolist())) for own in ids]
+    return (b"".join(map(table.__getitem__, own.values.to_numpy().tolist())) for own in ids)
 
 
 def _digests(ranks: dict[bytes, int]):
@@ -178,9 +183,10 @@ def _digests(ranks: dict[bytes, int]):
         ids = encoded["ids"].combine_chunks()
         return pa.table({
             "doc_id": encoded["doc_id"], "n_tokens": ids.value_lengths().cast(pa.int64()),
-            "ids_sha256": [hashlib.sha256(own.values.to_numpy().astype("<u4").tobytes()).hexdigest()
-                           for own in ids],
-            "decoded_sha256": [hashlib.sha256(text).hexdigest() for text in decode_ids(ids, ranks)]})
+            "ids_sha256": pa.array([hashlib.sha256(own.values.to_numpy().astype("<u4").tobytes()).hexdigest()
+                                    for own in ids], pa.string()),
+            "decoded_sha256": pa.array([hashlib.sha256(text).hexdigest()
+                                        for text in decode_ids(ids, ranks)], pa.string())})
     return digests
 
 
