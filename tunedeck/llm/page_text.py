@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
 
@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.joins import heavy_keys, lookup_join
+from ..operators.joins import heavy_keys
 from ..session import checkpointed
 from .columns import lower_ascii
 
@@ -220,21 +220,29 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
         F.col(html_col).alias("html")).mapInArrow(_parsed, _PARSED))
     heavy = heavy_keys(parsed, "host")
     samples = checkpointed(parsed.groupBy("host").agg(F.min_by("nodes", "page_id").alias("sample")))
-    slots = (lookup_join(parsed.select("host", "nodes", "blocks"), samples, "host", heavy)
-             .select("host", "nodes", "blocks", "sample")
-             .mapInArrow(_slots, "host string, slot int, text string"))
-    same = (slots.groupBy("host", "slot", F.xxhash64("text").alias("_text"))
-            .agg(F.count(F.lit(1)).alias("_n")).groupBy("host", "slot")
-            .agg((F.max("_n") / F.sum("_n")).alias("same"), F.sum("_n").alias("pages")))
-    is_template = ((F.col("slot") > 0) & (F.col("same") >= SAME_TEXT) & (F.col("pages") >= MIN_PAGES))
-    templates = (same.groupBy("host")
-                 .agg(F.collect_list(F.when(is_template, F.col("slot"))).alias("template"),
-                      F.max(F.when(F.col("slot") == 0, F.col("same"))).alias("_same"))
-                 .where(F.col("_same") <= SAME_PAGE).drop("_same"))
-    wrappers = checkpointed(samples.join(templates, "host", "left"))
-    return (lookup_join(parsed, wrappers, "host", heavy)
-            .select("page_id", "url", "nodes", "blocks", "sample", "template")
-            .mapInArrow(_content, "page_id long, url string, text string"))
+
+    def extracted(rows: DataFrame, looked_up: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        # Both uses take all columns, so that they share one shuffle of the pages.
+        found = (rows.join(looked_up(samples), "host")
+                 .select("page_id", "url", "host", "nodes", "blocks", "sample"))
+        slots = found.mapInArrow(_slots, "host string, slot int, text string")
+        same = (slots.groupBy("host", "slot", F.xxhash64("text").alias("_text"))
+                .agg(F.count(F.lit(1)).alias("_n")).groupBy("host", "slot")
+                .agg((F.max("_n") / F.sum("_n")).alias("same"), F.sum("_n").alias("pages")))
+        is_template = ((F.col("slot") > 0) & (F.col("same") >= SAME_TEXT) & (F.col("pages") >= MIN_PAGES))
+        templates = (same.groupBy("host")
+                     .agg(F.collect_list(F.when(is_template, F.col("slot"))).alias("template"),
+                          F.max(F.when(F.col("slot") == 0, F.col("same"))).alias("_same"))
+                     .where(F.col("_same") <= SAME_PAGE).drop("_same"))
+        return (found.join(looked_up(templates), "host", "left")
+                .select("page_id", "url", "nodes", "blocks", "sample", "template")
+                .mapInArrow(_content, "page_id long, url string, text string"))
+
+    if not heavy:
+        return extracted(parsed, lambda table: table)
+    is_heavy = F.col("host").isin(heavy)
+    return extracted(parsed.where(~is_heavy), lambda table: table).unionByName(
+        extracted(parsed.where(is_heavy), lambda table: F.broadcast(table.where(is_heavy))))
 
 
 def page_articles(spark: SparkSession, root: str) -> DataFrame:
