@@ -6,7 +6,6 @@ import base64
 import hashlib
 import os
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,13 +32,6 @@ def load_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-@lru_cache(maxsize=1)
-def _encoding(tokens: tuple[tuple[bytes, int], ...]):
-    import tiktoken
-    return tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=dict(tokens),
-                             special_tokens={})
-
-
 def _dealt(words: pa.Array, parts: int) -> tuple[np.ndarray, np.ndarray]:
     """The order in which distinct words travel, and the part that encodes
     each, in that order.  It depends on the words alone, so their ids can
@@ -84,12 +76,13 @@ def _distinct_words(parts: int):
 
 def _encoded_words(ranks: dict[bytes, int]):
     """Encodes each distinct word of the task's parts once."""
-    tokens = tuple(ranks.items())
-
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import tiktoken
+        encode = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
+                                   special_tokens={})._encode_single_piece
         known: dict[bytes, bytes] = {}
         for batch in batches:
-            encode, ids, counts = _encoding(tokens)._encode_single_piece, [], []
+            ids, counts = [], []
             for joined, sizes in zip(batch["words"], batch["sizes"], strict=True):
                 edges = np.append(0, np.cumsum(sizes.values.to_numpy())).astype(np.int32)
                 words = pa.Array.from_buffers(pa.binary(), len(edges) - 1, [
@@ -167,6 +160,8 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id
 
     def assembled(docs: pa.Table, coded: pa.Table) -> pa.Table:
         encoded = _assembled(docs, coded, parts)
+        # Workers live on between chunks and stages; what they don't use goes back.
+        pa.default_memory_pool().release_unused()
         return then(encoded) if then else encoded
     return words.groupBy("chunk").cogroup(coded.groupBy("chunk")).applyInArrow(assembled, schema)
 
