@@ -204,8 +204,9 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     and go by their elements, classes and ids.  If a page marks its article
     (``article`` or ``main``), only what stands inside is text.
 
-    Pages are parsed once.  A host with a large share of all pages is counted
-    inside each task, and meets its template without a shuffle.
+    Parsed pages are shuffled once, by host.  Pages of a host with a large share
+    of all pages stay where they are read: they are parsed once to count what
+    their slots hold, and again to leave out the template.
 
     Character references are decoded, white space inside a block becomes one
     space, and blocks keep their order.  Null, empty and broken html gives
@@ -215,11 +216,14 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     """
     host = lower_ascii(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")),
                                         r"(?s)^.*?://([^/?#]*)", 1))
-    parsed = checkpointed(pages.select(
-        F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), host.alias("host"),
-        F.col(html_col).alias("html")).mapInArrow(_parsed, _PARSED))
-    heavy = heavy_keys(parsed, "host")
-    samples = checkpointed(parsed.groupBy("host").agg(F.min_by("nodes", "page_id").alias("sample")))
+    given = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), host.alias("host"),
+                         F.col(html_col).alias("html"))
+    heavy = heavy_keys(given, "host")
+    parsed = given.mapInArrow(_parsed, _PARSED)
+    first = F.min_by(F.struct("page_id", "url", "html"), F.coalesce("page_id", F.lit(2**63 - 1)))
+    samples = checkpointed(given.groupBy("host").agg(first.alias("page"))
+                           .select("page.page_id", "page.url", "host", "page.html")
+                           .mapInArrow(_parsed, _PARSED).select("host", F.col("nodes").alias("sample")))
 
     def extracted(rows: DataFrame, looked_up: Callable[[DataFrame], DataFrame]) -> DataFrame:
         # Both uses take all columns, so that they share one shuffle of the pages.
