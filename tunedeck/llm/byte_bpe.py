@@ -78,10 +78,11 @@ def _encoded_words(ranks: dict[bytes, int]):
     """Encodes each distinct word of the task's parts once."""
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import tiktoken
-        encode = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                                   special_tokens={})._encode_single_piece
+        encode = None
         known: dict[bytes, bytes] = {}
         for batch in batches:
+            encode = encode or tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
+                                                 special_tokens={})._encode_single_piece
             ids, counts = [], []
             for joined, sizes in zip(batch["words"], batch["sizes"], strict=True):
                 edges = np.append(0, np.cumsum(sizes.values.to_numpy())).astype(np.int32)
