@@ -15,6 +15,7 @@ from tunedeck.plans.catalog import stage_catalog
 from tunedeck.schemas import REPORT_TABLES
 from tunedeck.sources.landed import read_landed
 from tunedeck.streaming import jobs as streams
+from tunedeck.streaming import sinks
 from tunedeck.streaming import status as status_stream
 
 from .helpers import assert_same_rows
@@ -125,6 +126,33 @@ def test_streams_read_folders_old_files_and_uneven_backlogs(spark, data_dir):
         t: spark.read.parquet(f"{root}/{t}.parquet").count() for t in TABLES}
 
 
+def test_interrupted_upsert_loses_no_stored_row(spark, monkeypatch):
+    monkeypatch.setattr(sinks, "FOLD_EVERY", 3)
+    path = tempfile.mkdtemp(prefix="upserts-", dir=spark.conf.get("spark.checkpoint.dir"))
+
+    def write(batch_id, rows):
+        sinks.upsert(spark.createDataFrame(rows, "k string, v long"), path, ["k"], batch_id)
+
+    def stored():
+        table = sinks.read_table(spark, path, spark.createDataFrame([], "k string, v long").schema, ["k"])
+        return {r["k"]: r["v"] for r in table.collect()}
+
+    assert stored() == {}
+    write(0, [("a", 1), ("b", 1)])
+    broken = spark.createDataFrame([("a", 2), ("c", 2)], "k string, v long").withColumn(
+        "v", F.when(F.col("k") == "c", F.raise_error(F.lit("stopped")).cast("long")).otherwise(F.col("v")))
+    with pytest.raises(Exception, match="stopped"):
+        sinks.upsert(broken, path, ["k"], 1)
+    assert stored() == {"a": 1, "b": 1}
+    write(1, [("a", 2), ("c", 2)])
+    for _ in range(2):
+        write(2, [("b", 3), ("d", None)])
+        assert stored() == {"a": 2, "b": 3, "c": 2, "d": None}
+    assert os.path.exists(f"{path}/folded/2/_SUCCESS")
+    write(3, [("a", 4)])
+    assert stored() == {"a": 4, "b": 3, "c": 2, "d": None}
+
+
 def test_repeated_micro_batch_leaves_the_status_unchanged(spark, data_dir):
     work = tempfile.mkdtemp(prefix="work-", dir=spark.conf.get("spark.checkpoint.dir"))
     streams.run_to_end(status_stream.start_sightings(spark, f"{data_dir}/sf0.001", work))
