@@ -132,6 +132,23 @@ def test_genre_suggestions_recover_held_out_community_genres(spark):
     assert hits == len(genre_of) > baseline
 
 
+def test_suggested_genres_beat_the_most_common_genre(spark, data_dir):
+    root = f"{data_dir}/sf0.1"
+    rows = jobs.genre_suggestion_check(spark, root).collect()
+    own, counts = defaultdict(set), defaultdict(set)
+    for r in spark.read.parquet(f"{root}/genre_lookups.parquet").collect():
+        names = {g.strip().lower() for g in r["genres"] if g and g.strip()}
+        if names and r["artist_id"][-1].isdigit():
+            own[r["artist_id"]] |= names
+        else:
+            for g in names:
+                counts[g].add(r["artist_id"])
+    assert {r["artist_id"] for r in rows} == set(own) and len(rows) == len(own)
+    assert all(r["hit"] == (r["suggested"] in own[r["artist_id"]]) for r in rows)
+    most_common = max(counts, key=lambda g: len(counts[g]))
+    assert sum(r["hit"] for r in rows) >= 3 * sum(most_common in names for names in own.values())
+
+
 def test_collaboration_rank_orders_by_score_then_id(edges):
     rows = graph.artist_collaboration_rank(edges).collect()
     ordered = sorted(rows, key=lambda r: (-r["score"], r["artist_id"]))

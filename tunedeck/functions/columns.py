@@ -52,9 +52,9 @@ def joined_names(arr: Column) -> Column:
     return F.array_join(F.transform(arr, html_escape), ", ")
 
 
-def normalized_address(col: Column) -> Column:
-    """An e-mail address trimmed of surrounding white space and lower-cased;
-    null when nothing is left."""
+def trimmed_lower(col: Column) -> Column:
+    """Text trimmed of surrounding white space and lower-cased, as addresses,
+    genres and titles are compared; null when nothing is left."""
     trimmed = F.lower(F.regexp_replace(col, r"^\s+|\s+$", ""))
     return F.when(F.length(trimmed) > 0, trimmed)
 

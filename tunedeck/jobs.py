@@ -13,8 +13,8 @@ from .plans import (approx, catalog_audits, digest, feed_audits, graph, ingest,
 from .plans.catalog import Catalog, stage_catalog
 from .session import checkpointed, scratch_dir
 from .sources.catalog_store import CatalogStore
-from .sources.landed import (read_artist_profiles, read_landed, read_recipients,
-                             read_release_feed, read_track_pages)
+from .sources.landed import (read_artist_profiles, read_genre_lookups, read_landed,
+                             read_recipients, read_release_feed, read_track_pages)
 from .streaming import jobs as streams
 from .streaming import status as status_stream
 
@@ -303,10 +303,15 @@ def artist_release_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def top_artists_monthly(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """Per month, the artists on the most new digest cards."""
-    d = _digest(spark, root)
-    cat = d.catalog
-    return insights.top_artists_monthly(d.album_card_rows, d.single_card_rows, d.album_credits,
-                                        d.single_credits, cat.artists, n)
+    cat = catalog(spark, root)
+    return insights.top_artists_monthly(digest.album_credits(cat), digest.single_credits(cat),
+                                        cat.artists, n)
+
+
+def repeat_announcements(spark: SparkSession, root: str) -> DataFrame:
+    """Digest cards that repeat earlier news under a new id."""
+    cat = catalog(spark, root)
+    return insights.repeat_announcements(digest.album_credits(cat), digest.single_credits(cat))
 
 
 def featured_artist_pairs(spark: SparkSession, root: str) -> DataFrame:
@@ -438,12 +443,18 @@ def similar_artists(spark: SparkSession, root: str) -> DataFrame:
     return graph.similar_artists(edges)
 
 
-def artist_genre_inference(spark: SparkSession, root: str) -> DataFrame:
+def artist_genre_inference(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
     """Suggested genres for artists whose lookups list none."""
     landed = read_landed(spark, root)
     cat = stage_catalog(landed)
     edges = checkpointed(graph.artist_collaboration_edges(cat.track_artist))
-    return graph.artist_genre_inference(cat.artists, cat.artist_genre, edges, landed.profiles)
+    return graph.artist_genre_inference(cat.artists, cat.artist_genre, edges, landed.profiles, n)
+
+
+def genre_suggestion_check(spark: SparkSession, root: str) -> DataFrame:
+    """Genres suggested for held-out artists, and whether they are right."""
+    edges = checkpointed(graph.artist_collaboration_edges(catalog(spark, root).track_artist))
+    return graph.genre_suggestion_check(edges, read_genre_lookups(spark, root))
 
 
 # ---------------------------------------------------------------- streaming

@@ -93,9 +93,8 @@ def stage_artist_genre(credits: DataFrame, profiles: DataFrame) -> DataFrame:
     credited.  Both sides are reduced to distinct keys before the join."""
     credit_days = credits.select("artist_id", "collection_date").distinct()
     keys = ["artist_id", "collection_date"]
-    genres = (profiles.select(*keys, "genres").join(credit_days, keys, "left_semi")
-              .select(*keys, F.explode("genres").alias("genre")))
-    return (genres.groupBy("artist_id", "genre")
+    genres = profiles.select(*keys, F.explode("genres").alias("genre")).distinct()
+    return (genres.join(credit_days, keys, "left_semi").groupBy("artist_id", "genre")
             .agg(F.min("collection_date").alias("first_seen")))
 
 

@@ -15,9 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import (html_escape, joined_names,
-                                 normalized_address, popularity_sort_key,
-                                 preview_link)
+                                 popularity_sort_key, preview_link,
+                                 trimmed_lower)
+from ..operators.joins import heavy_keys, lookup_join
 from ..operators.ranking import number_rows
+from ..session import checkpointed
 from .catalog import CATALOG_TABLES_SQL, Catalog
 
 DEFAULT_MAX_CARDS = 1000
@@ -110,12 +112,15 @@ def _cards(credits: DataFrame, genre_lists: DataFrame, key: str,
            card_cols: list[str], as_of: bool) -> DataFrame:
     """Group credits into one card per ``key``: artists by popularity
     descending (nulls last, then id), score = top popularity, genres merged in
-    artist order keeping first occurrences."""
+    artist order keeping first occurrences.  ``credits`` must be materialised:
+    artists credited very often are counted first, to be looked up without a
+    shuffle."""
     member = F.struct(
         popularity_sort_key(F.col("popularity"), F.col("artist_id")).alias("k"),
         F.col("artist_name").alias("name"),
         F.col("genre_links").alias("genres"))
-    grouped = (credits.join(genre_lists, "artist_id", "left")
+    hot = heavy_keys(credits, "artist_id")
+    grouped = (lookup_join(credits, genre_lists, "artist_id", hot, "left")
                .groupBy("run_date", key, *card_cols)
                .agg(F.array_sort(F.collect_list(member)).alias("_members"),
                     F.max("popularity").alias("score")))
@@ -152,21 +157,12 @@ def single_card_rows(credits: DataFrame, genre_lists: DataFrame, as_of: bool = F
 
 
 def _ranked(rows: DataFrame, key: str) -> DataFrame:
-    """Rank cards within their day by score (nulls last), then id."""
-    ranked = number_rows(rows, ["run_date"],
-                         [F.col("score").desc_nulls_last(), F.col(key).asc()], "rank")
-    return ranked.select("run_date", "rank", *[c for c in rows.columns if c != "run_date"])
-
-
-def album_cards(credits: DataFrame, genre_lists: DataFrame, as_of: bool = False) -> DataFrame:
-    """Each day's new albums as cards ranked by their most popular artist
-    (nulls last), then album id."""
-    return _ranked(album_card_rows(credits, genre_lists, as_of), "album_id")
-
-
-def single_cards(credits: DataFrame, genre_lists: DataFrame, as_of: bool = False) -> DataFrame:
-    """Each day's new single tracks as ranked cards (one per track)."""
-    return _ranked(single_card_rows(credits, genre_lists, as_of), "track_id")
+    """Rank cards within their day by score (nulls last), then id.  Only ids
+    and scores are sorted; the cards' content joins them afterwards."""
+    ranks = number_rows(rows.select("run_date", key, "score"), ["run_date"],
+                        [F.col("score").desc_nulls_last(), F.col(key).asc()], "rank")
+    return (rows.join(ranks.drop("score"), ["run_date", key])
+            .select("run_date", "rank", *[c for c in rows.columns if c != "run_date"]))
 
 
 def card_albums(credits: DataFrame) -> DataFrame:
@@ -367,7 +363,7 @@ def recipient_addresses(recipients: DataFrame, sender: str = DEFAULT_SENDER) ->
     spark = recipients.sparkSession
     sender_row = spark.range(1).select(F.lit(sender).alias("email_address"))
     return (recipients.select("email_address").unionByName(sender_row)
-            .select(normalized_address(F.col("email_address")).alias("email_address"))
+            .select(trimmed_lower(F.col("email_address")).alias("email_address"))
             .where(F.col("email_address").isNotNull()).distinct())
 
 
@@ -388,7 +384,7 @@ def digest_deliveries(parts: DataFrame, recipients: DataFrame,
 def recipients_clean(recipients: DataFrame) -> DataFrame:
     """One row per normalised address: when it was first added, the name of
     its earliest named row (ties: smallest name), and how many rows it had."""
-    address = normalized_address(F.col("email_address"))
+    address = trimmed_lower(F.col("email_address"))
     named = F.when(F.col("name").isNotNull(), F.struct("added_at", "name"))
     return (recipients.where(address.isNotNull())
             .groupBy(address.alias("email_address"))
@@ -423,34 +419,42 @@ class Digest:
     def single_credits(self) -> DataFrame:
         return single_credits(self.catalog, self.as_of, self.run_dates)
 
+    @cached_property
+    def _stored_album_credits(self) -> DataFrame:
+        """Album credits written once for ranking, rendering and track lines."""
+        return checkpointed(self.album_credits)
+
     @cached_property
     def genre_lists(self) -> DataFrame:
         return artist_genre_lists(self.catalog)
 
     @cached_property
     def album_card_rows(self) -> DataFrame:
-        return album_card_rows(self.album_credits, self.genre_lists, self.as_of)
+        return album_card_rows(self._stored_album_credits, self.genre_lists, self.as_of)
 
     @cached_property
     def single_card_rows(self) -> DataFrame:
-        return single_card_rows(self.single_credits, self.genre_lists, self.as_of)
+        return single_card_rows(checkpointed(self.single_credits), self.genre_lists, self.as_of)
 
     @cached_property
     def album_cards(self) -> DataFrame:
+        """Each day's new albums as cards ranked by their most popular artist
+        (nulls last), then album id."""
         return _ranked(self.album_card_rows, "album_id")
 
     @cached_property
     def single_cards(self) -> DataFrame:
+        """Each day's new single tracks as ranked cards (one per track)."""
         return _ranked(self.single_card_rows, "track_id")
 
     @cached_property
     def card_albums(self) -> DataFrame:
-        return card_albums(self.album_credits)
+        return card_albums(self._stored_album_credits)
 
     @cached_property
     def album_track_lines(self) -> DataFrame:
         return album_track_lines(self.card_albums, self.album_track_credits,
-                                 self.album_credits)
+                                 self._stored_album_credits)
 
     @cached_property
     def parts(self) -> DataFrame:

@@ -119,7 +119,7 @@ def key_sightings(landed: Landed) -> DataFrame:
     tc = staging.track_credits(items)
     rc = staging.release_credits(landed.feed)
     genre_days = (landed.profiles.select("artist_id", "collection_date",
-                                         F.explode("genres").alias("genre"))
+                                         F.explode("genres").alias("genre")).distinct()
                   .join(credits.select("artist_id", "collection_date").distinct(),
                         ["artist_id", "collection_date"], "left_semi"))
     albums = staging.routed_rows(landed.feed).where(F.col("album_type") == "album")

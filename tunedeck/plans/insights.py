@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import (has_text, iso_weekday, release_date_precision,
-                                 utc_date)
+                                 trimmed_lower, utc_date)
 from ..operators.ranking import top_n
 from .catalog import CATALOG_TABLES_SQL, Catalog
-from .digest import CARDS_SQL
+from .digest import CARDS_SQL, DIGEST_CREDITS_SQL
 
 
 def daily_release_volume(feed: DataFrame, cat: Catalog) -> DataFrame:
@@ -107,21 +107,36 @@ def artist_release_counts(cat: Catalog) -> DataFrame:
                     "first_day", "last_day"))
 
 
-def card_artists(album_cards: DataFrame, single_cards: DataFrame,
-                 album_credits: DataFrame, single_credits: DataFrame) -> DataFrame:
-    """(run_date, card, artist_id) for every artist credited on a card."""
-    a = (album_credits.join(album_cards.select("album_id"), "album_id", "left_semi")
-         .select("run_date", F.concat(F.lit("a:"), "album_id").alias("card"), "artist_id"))
-    s = (single_credits.join(single_cards.select("track_id"), "track_id", "left_semi")
-         .select("run_date", F.concat(F.lit("s:"), "track_id").alias("card"), "artist_id"))
-    return a.unionByName(s)
+def repeat_announcements(album_credits: DataFrame, single_credits: DataFrame) -> DataFrame:
+    """Digest cards that repeat an earlier day's card of their section under a
+    new id, with the earliest card each matches (ties: the smaller id).
 
+    Cards match by a common artist and equal names, whatever their case and
+    white space; cards without a name match nothing.  Each (name, artist) is
+    reduced to its earliest card before the join, so no pairs are listed.
+    """
+    def titled(credits: DataFrame, section: str, key: str, name: str) -> DataFrame:
+        title = trimmed_lower(F.regexp_replace(name, r"\s+", " "))
+        return credits.select(F.lit(section).alias("section"), F.col(key).alias("card_id"),
+                              "run_date", "artist_id", title.alias("title"))
 
-def top_artists_monthly(album_cards: DataFrame, single_cards: DataFrame,
-                        album_credits: DataFrame, single_credits: DataFrame,
+    cards = (titled(album_credits, "albums", "album_id", "album_name")
+             .unionByName(titled(single_credits, "singles", "track_id", "track_name"))
+             .where(F.col("title").isNotNull()))
+    match = ["section", "title", "artist_id"]
+    earliest = cards.groupBy(*match).agg(F.min(F.struct("run_date", "card_id")).alias("_first"))
+    return (cards.join(earliest, match).where(F.col("_first.run_date") < F.col("run_date"))
+            .groupBy("section", "card_id", "run_date").agg(F.min("_first").alias("_first"))
+            .select("section", "card_id", "run_date", F.col("_first.card_id").alias("first_card_id"),
+                    F.col("_first.run_date").alias("first_date")))
+
+
+def top_artists_monthly(album_credits: DataFrame, single_credits: DataFrame,
                         artists: DataFrame, n: int = 10) -> DataFrame:
-    """Per month, the ``n`` artists credited on the most new cards."""
-    per_artist = (card_artists(album_cards, single_cards, album_credits, single_credits)
+    """Per month, the ``n`` artists credited on the most new cards.  Every
+    credited release is a card, with one credit per artist."""
+    per_artist = (album_credits.select("run_date", "artist_id")
+                  .unionByName(single_credits.select("run_date", "artist_id"))
                   .groupBy(F.trunc("run_date", "month").alias("month"), "artist_id")
                   .agg(F.count(F.lit(1)).alias("cards")))
     ranked = top_n(per_artist, ["month"], [F.col("cards").desc(), F.col("artist_id")], n)
@@ -276,6 +291,19 @@ monthly AS (
   FROM clean WHERE addr IS NOT NULL GROUP BY month)
 SELECT month, added, sum(added) OVER (ORDER BY month)::BIGINT AS total FROM monthly"""
 
+REPEAT_ANNOUNCEMENTS_SQL = DIGEST_CREDITS_SQL + """,
+titled AS (
+  SELECT 'albums' AS section, album_id AS card_id, run_date, artist_id,
+         lower(trim(regexp_replace(album_name, '\\s+', ' ', 'g'))) AS title FROM album_credit_rows
+  UNION ALL
+  SELECT 'singles', track_id, run_date, artist_id,
+         lower(trim(regexp_replace(track_name, '\\s+', ' ', 'g'))) FROM single_credit_rows)
+SELECT c.section, c.card_id, c.run_date, arg_min(e.card_id, (e.run_date, e.card_id)) AS first_card_id,
+       min(e.run_date) AS first_date
+FROM titled c JOIN titled e ON c.section = e.section AND c.title = e.title
+  AND c.artist_id = e.artist_id AND e.run_date < c.run_date
+WHERE c.title <> '' GROUP BY ALL"""
+
 GENRE_DAILY_NEW_RELEASES_SQL = CARDS_SQL + """
 SELECT run_date, genre, count(*) FILTER (WHERE kind = 'a') AS albums,
        count(*) FILTER (WHERE kind = 's') AS singles

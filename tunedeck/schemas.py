@@ -39,6 +39,10 @@ ARTIST_PROFILES = _fields(
     ("followers", LongType()), ("genres", ArrayType(StringType())),
     ("landed_at", TimestampType()))
 
+GENRE_LOOKUPS = _fields(
+    ("artist_id", StringType()), ("genres", ArrayType(StringType())),
+    ("landed_at", TimestampType()))
+
 RECIPIENTS = _fields(
     ("email_address", StringType()), ("name", StringType()),
     ("added_at", TimestampType()))

@@ -17,6 +17,7 @@ LANDED_SCHEMAS = {
     "release_feed": schemas.RELEASE_FEED,
     "track_pages": schemas.TRACK_PAGES,
     "artist_profiles": schemas.ARTIST_PROFILES,
+    "genre_lookups": schemas.GENRE_LOOKUPS,
     "recipients": schemas.RECIPIENTS,
 }
 
@@ -47,6 +48,11 @@ def read_artist_profiles(spark: SparkSession, root: str, fmt: str = "parquet") -
     return read_landed_table(spark, root, "artist_profiles", fmt)
 
 
+def read_genre_lookups(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Genres looked up on their own, apart from artist profiles."""
+    return read_landed_table(spark, root, "genre_lookups", fmt)
+
+
 def read_recipients(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
     """The digest's mailing list.  Fails when the table is missing."""
     return read_landed_table(spark, root, "recipients", fmt)
