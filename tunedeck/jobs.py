@@ -248,12 +248,12 @@ def missing_profiles(spark: SparkSession, root: str) -> DataFrame:
 
 def catalog_key_audit(spark: SparkSession, root: str) -> DataFrame:
     """Null and repeated primary keys in the seven catalog tables."""
-    return catalog_audits.catalog_key_audit(catalog(spark, root))
+    return catalog_audits.catalog_key_audit(catalog(spark, root, shared_items=True))
 
 
 def catalog_orphans(spark: SparkSession, root: str) -> DataFrame:
     """Catalog links pointing at rows that do not exist."""
-    return catalog_audits.catalog_orphans(catalog(spark, root))
+    return catalog_audits.catalog_orphans(catalog(spark, root, shared_items=True))
 
 
 def track_number_gaps(spark: SparkSession, root: str) -> DataFrame:
