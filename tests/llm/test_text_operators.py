@@ -94,6 +94,19 @@ def test_repeated_passages_go(docs, texts):
     assert sum(e[1] for e in expected.values()) > 500
 
 
+def test_a_row_repeated_in_one_task_is_no_copy_of_itself(spark):
+    text = " ".join(f"word{i}" for i in range(40))
+    table = spark.createDataFrame([(1, text), (1, text), (2, text)], "doc_id long, text string").coalesce(1)
+    broadcast = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(broadcast)
+    spark.conf.set(broadcast, "-1")
+    try:
+        got = substring_dedup.drop_repeated_passages(table).collect()
+    finally:
+        spark.conf.set(broadcast, before)
+    assert sorted(tuple(r) for r in got) == [(1, 40, 0, text), (1, 40, 0, text), (2, 40, 40, "")]
+
+
 @pytest.mark.parametrize("width", [2, 5])
 def test_near_duplicates_match_all_pairs(docs, texts, width):
     sets = {}

@@ -31,10 +31,14 @@ def _dealt(hashes, docs, versions, at, parts: int, keep_all: bool) -> Iterator[p
 
     A hash that occurs often in this task's texts is sent to its part once,
     as its earliest occurrence.  The others already have an earlier copy, so
-    they are settled here and spread evenly.
+    they are settled here and spread evenly.  A repeated row brings the same
+    occurrence twice, which counts once.
     """
     order = np.lexsort((at, versions, docs, hashes))
-    hashes, docs, versions, at = hashes[order], docs[order], versions[order], at[order]
+    columns = hashes[order], docs[order], versions[order], at[order]
+    new = np.ones(len(order), bool)
+    new[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+    hashes, docs, versions, at = (c[new] for c in columns)
     again = np.zeros(len(hashes), bool)
     again[1:] = hashes[1:] == hashes[:-1]
     settled = again.copy()
