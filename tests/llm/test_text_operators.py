@@ -239,8 +239,7 @@ def test_article_without_what_stands_around_it(spark):
                "page_id")
     assert got[50]["text"] == "A\nb" and got[51]["text"] == "" and got[52]["text"] == "plain <"
     assert got[53]["text"] == "y"
-    assert got[7]["text"].startswith("Title 7\nText of page 7 & more\nEnd7 here")
-    assert "Menu" not in got[7]["text"] and "Reader" not in got[7]["text"]
+    assert got[7]["text"] == "Title 7\nText of page 7 & more\nEnd7 here"
 
 
 @pytest.mark.parametrize("result", [

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from hashlib import blake2b
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -30,8 +31,8 @@ AROUND = frozenset("""ad ads advert adverts advertisement advertising banner bre
     notice notices popup promo promoted recommended related replies reply share sharing sidebar signup social
     sponsor sponsored subscribe widget""".split())
 
-#: A slot is template if this share of a host's pages has the same text in it,
-#: of at least so many pages, while their texts as a whole differ.
+#: A text is template if this share of a host's pages with its slot has it there,
+#: of at least so many pages, while the pages' texts as a whole differ.
 SAME_TEXT, MIN_PAGES, SAME_PAGE = 0.9, 10, 0.5
 
 
@@ -160,46 +161,73 @@ def _tree(nodes: list[dict]) -> tuple[tuple[int, str], ...]:
     return tuple((n["parent"], n["label"]) for n in nodes)
 
 
+def _digest(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), "little", signed=True)
+
+
+def _with_host(batch: pa.RecordBatch, *shared: str) -> Iterator[tuple[dict, dict]]:
+    """Each page, and the columns that it shares with all pages of its host."""
+    known: dict[str, dict] = {}
+    for i, page in enumerate(batch.select(["host", "nodes", "blocks"]).to_pylist()):
+        if page["host"] not in known:
+            known[page["host"]] = {c: batch[c][i].as_py() for c in shared}
+            known[page["host"]]["tree"] = _tree(known[page["host"]]["sample"])
+        yield page, known[page["host"]]
+
+
 def _slots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text that each page has in each node of its host's sample page;
-    node 0 stands for the whole page."""
+    """The texts that each page has in each node of its host's tree, and one
+    row without text per node that it fills; node 0 stands for the whole page."""
     for batch in batches:
-        hosts, slots, texts = [], [], []
-        for row in batch.to_pylist():
-            matched = align(_tree(row["nodes"]), _tree(row["sample"]))
-            held: dict[int, list[str]] = {0: [b["text"] for b in row["blocks"]]}
-            for b in row["blocks"]:
-                if matched.get(b["node"]):
-                    held.setdefault(matched[b["node"]], []).append(b["text"])
-            for slot, own in held.items():
-                hosts.append(row["host"])
-                slots.append(slot)
-                texts.append("\n".join(own))
-        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(slots, pa.int32()),
-                                          pa.array(texts, pa.string())], ["host", "slot", "text"])
+        found = []
+        for page, host in _with_host(batch, "sample"):
+            if not page["blocks"]:
+                continue
+            matched = align(_tree(page["nodes"]), host["tree"])
+            whole = "\n".join(b["text"] for b in page["blocks"])
+            held = {(0, None): 0, (0, _digest(whole)): len(whole)}
+            for b in page["blocks"]:
+                slot = matched.get(b["node"])
+                if slot:
+                    held[slot, None] = 0
+                    held[slot, _digest(b["text"])] = len(b["text"])
+            found += [(page["host"], slot, text, chars) for (slot, text), chars in held.items()]
+        columns = list(zip(*found, strict=True)) or [()] * 4
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c, kind) for c, kind in zip(
+                columns, (pa.string(), pa.int32(), pa.int64(), pa.int64()), strict=True)],
+            ["host", "slot", "text", "chars"])
 
 
 def _content(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each page's blocks that are not template, in order."""
     for batch in batches:
         texts = []
-        for row in batch.to_pylist():
-            template, matched = set(row["template"] or ()), {}
-            if template:
-                matched = align(_tree(row["nodes"]), _tree(row["sample"]))
-            texts.append("\n".join(b["text"] for b in row["blocks"]
-                                   if matched.get(b["node"]) not in template))
+        for page, host in _with_host(batch, "sample", "slots"):
+            if "template" not in host:
+                host["template"] = _template(host["slots"] or [])
+            matched = align(_tree(page["nodes"]), host["tree"])
+            texts.append("\n".join(b["text"] for b in page["blocks"] if (
+                matched.get(b["node"]), _digest(b["text"])) not in host["template"]))
         yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())],
                                          ["page_id", "url", "text"])
 
 
+def _template(slots: list[dict]) -> set[tuple[int, int]]:
+    """(slot, text) of what nearly all pages with the slot have in it."""
+    if any(s["slot"] == 0 and s["most"] > SAME_PAGE * s["pages"] for s in slots):
+        return set()
+    return {(s["slot"], t["text"]) for s in slots if s["slot"] and s["pages"] >= MIN_PAGES
+            for t in s["texts"] if t["n"] >= SAME_TEXT * s["pages"]}
+
+
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
                  html_col: str = "html") -> DataFrame:
     """(page_id, url, text): the article of each page, one line per block.
 
     Every page is aligned with a sample page of its host by simple tree
-    matching.  Slots in which nearly all pages of the host have the same text
-    are template; slots whose text varies are content.  Menus, headers,
+    matching.  A text that nearly all pages of the host have in the same slot is
+    template, also between paragraphs that vary; what varies is content.  Menus, headers,
     footers, sidebars, notices, adverts, forms, scripts and comments vary too,
     and go by their elements, classes and ids.  If a page marks its article
     (``article`` or ``main``), only what stands inside is text.
@@ -229,17 +257,18 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
         # Both uses take all columns, so that they share one shuffle of the pages.
         found = (rows.join(looked_up(samples), "host")
                  .select("page_id", "url", "host", "nodes", "blocks", "sample"))
-        slots = found.mapInArrow(_slots, "host string, slot int, text string")
-        same = (slots.groupBy("host", "slot", F.xxhash64("text").alias("_text"))
-                .agg(F.count(F.lit(1)).alias("_n")).groupBy("host", "slot")
-                .agg((F.max("_n") / F.sum("_n")).alias("same"), F.sum("_n").alias("pages")))
-        is_template = ((F.col("slot") > 0) & (F.col("same") >= SAME_TEXT) & (F.col("pages") >= MIN_PAGES))
-        templates = (same.groupBy("host")
-                     .agg(F.collect_list(F.when(is_template, F.col("slot"))).alias("template"),
-                          F.max(F.when(F.col("slot") == 0, F.col("same"))).alias("_same"))
-                     .where(F.col("_same") <= SAME_PAGE).drop("_same"))
-        return (found.join(looked_up(templates), "host", "left")
-                .select("page_id", "url", "nodes", "blocks", "sample", "template")
+        has_text, n = F.col("text").isNotNull(), F.col("n")
+        slots = (found.mapInArrow(_slots, "host string, slot int, text long, chars long")
+                 .groupBy("host", "slot", "text").agg(F.count(F.lit(1)).alias("n"), F.max("chars").alias("chars"))
+                 .groupBy("host", "slot").agg(
+                     F.max(F.when(~has_text, n)).alias("pages"), F.max(F.when(has_text, n)).alias("most"),
+                     F.sum(n * F.col("chars")).alias("chars"),
+                     F.collect_list(F.when(has_text & (n >= MIN_PAGES), F.struct("text", "n", "chars")))
+                     .alias("texts"))
+                 .groupBy("host").agg(F.collect_list(F.struct("slot", "pages", "most", "chars", "texts"))
+                                      .alias("slots")))
+        return (found.join(looked_up(slots), "host", "left")
+                .select("page_id", "url", "host", "nodes", "blocks", "sample", "slots")
                 .mapInArrow(_content, "page_id long, url string, text string"))
 
     if not heavy:
