@@ -242,6 +242,20 @@ def test_article_without_what_stands_around_it(spark):
     assert got[7]["text"] == "Title 7\nText of page 7 & more\nEnd7 here"
 
 
+def test_varying_text_outweighs_what_elements_and_classes_hint(spark):
+    def story(i):
+        return "\n".join(f"Line {k} of story {i} is long enough to tell it from a teaser" for k in range(12))
+    def page(i):
+        lines = "".join(f"<p>{line}</p>" for line in story(i).split("\n"))
+        teasers = "".join(f"<article><p>Teaser {i + k}</p></article>" for k in range(3))
+        body = (f"<div>{lines}</div>{teasers}", f"<div class='social-story'>{lines}</div><p>Day {i}</p>")[i % 2]
+        return i, f"http://h{i % 2}.example/{i}", f"<body><nav>Menu {i}</nav>{body}<div class=ad>Buy {i}</div></body>"
+    table = spark.createDataFrame([page(i) for i in range(24)], "page_id long, url string, html string")
+    got = rows(page_text.extract_text(table), "page_id")
+    assert {i: r["text"] for i, r in got.items() if i % 2 == 0} == {i: story(i) for i in range(0, 24, 2)}
+    assert all(r["text"].startswith(story(i)) for i, r in got.items() if i % 2)
+
+
 @pytest.mark.parametrize("result", [
     exact_dedup.exact_duplicates, line_dedup.drop_shared_lines, substring_dedup.drop_repeated_passages,
     near_dedup.near_duplicates, lambda d: mixing.mix_sources(d, [1]), lambda d: byte_bpe.encode_texts(d, {}),

@@ -23,9 +23,9 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never hold an article's text.
-ASIDE = frozenset("""aside button canvas footer form head iframe menu nav noscript object script select
+ASIDE = frozenset("""aside button canvas footer head iframe menu nav noscript object script select
     style svg template textarea title""".split())
-#: Words in class, id and role that mark parts around an article.
+#: Words in class, id and role that hint at parts around an article.
 AROUND = frozenset("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment
     comments consent cookie cookies disqus footer login masthead menu modal nav navbar navigation newsletter
     notice notices popup promo promoted recommended related replies reply share sharing sidebar signup social
@@ -35,23 +35,29 @@ AROUND = frozenset("""ad ads advert adverts advertisement advertising banner bre
 #: of at least so many pages, while the pages' texts as a whole differ.
 SAME_TEXT, MIN_PAGES, SAME_PAGE = 0.9, 10, 0.5
 
+#: What a block's elements and their names hint at.
+PLAIN, ARTICLE, OUTSIDE = 0, 1, 2
+#: Characters of varying text that a hint outweighs, and by how much text
+#: hinted to be around the article must exceed the rest to be the article.
+HINT_CHARS, OUTSIDE_TIMES = 200, 20
+
 
 class Page(HTMLParser):
     """A page's blocks of text and the tree of elements that hold them.
 
     Neighbours with the same tag, id and class share one node, so lists and
     paragraphs of any length take one slot.  ``nodes`` has (parent, label) per
-    node, ``blocks`` (node, in an article or main element, text).
+    node, ``blocks`` (node, hint, text).
     """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.nodes: list[tuple[int, str]] = [(-1, "")]
-        self.blocks: list[tuple[int, bool, str]] = []
+        self.blocks: list[tuple[int, int, str]] = []
         self._last_child: dict[int, int] = {}
         self._text: list[str] = []
-        # Open elements: tag, node, whether outside the article, whether in it.
-        self._open = [("", 0, False, False)]
+        # Open elements: tag, node, whether never text, the hint, and that of the block.
+        self._open = [("", 0, False, PLAIN, PLAIN)]
         self.feed(html)
         self.close()
         self._end_block()
@@ -59,9 +65,9 @@ class Page(HTMLParser):
     def _end_block(self) -> None:
         text = " ".join("".join(self._text).split())
         self._text = []
-        _, node, around, main = self._open[-1]
-        if text and not around:
-            self.blocks.append((node, main, text))
+        _, node, _, _, hint = self._open[-1]
+        if text:
+            self.blocks.append((node, hint, text))
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in BLOCKS:
@@ -74,18 +80,21 @@ class Page(HTMLParser):
             return
         if tag == "body":
             self._close("head")
-        _, node, around, main = self._open[-1]
+        _, node, never, hint, of_block = self._open[-1]
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
-        around = (around or tag in ASIDE or (tag == "header" and not main)
-                  or not AROUND.isdisjoint(re.split(r"[\s_-]+", names)))
+        if (tag == "form" or (tag == "header" and hint != ARTICLE)
+                or not AROUND.isdisjoint(re.split(r"[\s_-]+", names))):
+            hint = OUTSIDE
+        elif tag in ("article", "main") and hint == PLAIN:
+            hint = ARTICLE
         if tag in BLOCKS:
             label, last = f"{tag} {names}".strip(), self._last_child.get(node)
             if last is None or self.nodes[last][1] != label:
                 last = len(self.nodes)
                 self.nodes.append((node, label))
                 self._last_child[node] = last
-            node = last
-        self._open.append((tag, node, around, main or tag in ("article", "main")))
+            node, of_block = last, hint
+        self._open.append((tag, node, never or tag in ASIDE, hint, of_block))
 
     def _close(self, tag: str) -> None:
         for i in range(len(self._open) - 1, 0, -1):
@@ -99,7 +108,9 @@ class Page(HTMLParser):
         self._close(tag)
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1][2]:
+        _, _, never, hint, of_block = self._open[-1]
+        # Buttons and the like inside a line of text are left out of it.
+        if not never and (hint != OUTSIDE or of_block == OUTSIDE):
             self._text.append(data)
 
 
@@ -139,21 +150,20 @@ def align(tree: tuple[tuple[int, str], ...], other: tuple[tuple[int, str], ...])
 
 _TREE = "array<struct<parent:int,label:string>>"
 _PARSED = (f"page_id long, url string, host string, nodes {_TREE}, "
-           "blocks array<struct<node:int,main:boolean,text:string>>")
+           "blocks array<struct<node:int,hint:int,text:string>>")
 
 
 def _parsed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     tree = pa.list_(pa.struct([("parent", pa.int32()), ("label", pa.string())]))
-    blocks = pa.list_(pa.struct([("node", pa.int32()), ("main", pa.bool_()), ("text", pa.string())]))
+    blocks = pa.list_(pa.struct([("node", pa.int32()), ("hint", pa.int32()), ("text", pa.string())]))
     for batch in batches:
         for first in range(0, batch.num_rows, 500):
             part = batch.slice(first, 500)
             pages = [Page(html or "") for html in part["html"].to_pylist()]
-            kept = [[b for b in p.blocks if b[1]] or p.blocks for p in pages]
             yield pa.RecordBatch.from_arrays(
                 [part["page_id"], part["url"], part["host"],
                  pa.array([[{"parent": a, "label": b} for a, b in p.nodes] for p in pages], tree),
-                 pa.array([[{"node": a, "main": b, "text": c} for a, b, c in own] for own in kept], blocks)],
+                 pa.array([[{"node": a, "hint": b, "text": c} for a, b, c in p.blocks] for p in pages], blocks)],
                 ["page_id", "url", "host", "nodes", "blocks"])
 
 
@@ -184,7 +194,7 @@ def _slots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if not page["blocks"]:
                 continue
             matched = align(_tree(page["nodes"]), host["tree"])
-            whole = "\n".join(b["text"] for b in page["blocks"])
+            whole = "\n".join(b["text"] for b in page["blocks"] if b["hint"] != OUTSIDE)
             held = {(0, None): 0, (0, _digest(whole)): len(whole)}
             for b in page["blocks"]:
                 slot = matched.get(b["node"])
@@ -200,19 +210,44 @@ def _slots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _content(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each page's blocks that are not template, in order."""
+    """Each page's article, in order."""
     for batch in batches:
         texts = []
         for page, host in _with_host(batch, "sample", "slots"):
             if "template" not in host:
                 host["template"] = _template(host["slots"] or [])
+                host["varying"] = _varying(host["slots"] or [], host["template"])
             matched = align(_tree(page["nodes"]), host["tree"])
-            texts.append("\n".join(b["text"] for b in page["blocks"] if (
-                matched.get(b["node"]), _digest(b["text"])) not in host["template"]))
+            blocks = [(matched.get(b["node"]), b["hint"], b["text"]) for b in page["blocks"]]
+            texts.append("\n".join(_article([b for b in blocks if (
+                b[0], _digest(b[2])) not in host["template"]], host["varying"])))
         yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())],
                                          ["page_id", "url", "text"])
 
 
+def _article(blocks: list[tuple[int | None, int, str]], varying: dict[int, float]) -> list[str]:
+    """Of (slot, hint, text), the texts under the hint whose slots hold most
+    varying text, the hint itself counting as some more or less."""
+    weights = {PLAIN: 0.0, ARTICLE: 0.0, OUTSIDE: 0.0}
+    for slot, hint in {b[:2] for b in blocks if b[0] in varying}:
+        weights[hint] += varying[slot]
+    for slot, hint, text in blocks:
+        if slot not in varying:
+            weights[hint] += len(text)
+    if any(hint == ARTICLE for _, hint, _ in blocks):
+        weights[ARTICLE] += HINT_CHARS
+    weights[OUTSIDE] = (weights[OUTSIDE] - HINT_CHARS) / OUTSIDE_TIMES
+    best = max(weights, key=weights.get)
+    return [text for _, hint, text in blocks if hint == best]
+
+
+def _varying(slots: list[dict], template: set[tuple[int, int]]) -> dict[int, float]:
+    """Characters that a page has on average in each slot besides template."""
+    return {s["slot"]: (s["chars"] - sum(t["n"] * t["chars"] for t in s["texts"]
+                                         if (s["slot"], t["text"]) in template)) / s["pages"]
+            for s in slots if s["slot"]}
+
+
 def _template(slots: list[dict]) -> set[tuple[int, int]]:
     """(slot, text) of what nearly all pages with the slot have in it."""
     if any(s["slot"] == 0 and s["most"] > SAME_PAGE * s["pages"] for s in slots):
@@ -227,10 +262,14 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
 
     Every page is aligned with a sample page of its host by simple tree
     matching.  A text that nearly all pages of the host have in the same slot is
-    template, also between paragraphs that vary; what varies is content.  Menus, headers,
-    footers, sidebars, notices, adverts, forms, scripts and comments vary too,
-    and go by their elements, classes and ids.  If a page marks its article
-    (``article`` or ``main``), only what stands inside is text.
+    template, also between paragraphs that vary.
+
+    What varies is split by hints: inside ``article`` or ``main``; inside forms,
+    page headers and what classes and ids call adverts, comments and the like;
+    and neither.  The part whose slots hold most varying text on the host's
+    pages is the article.  Hints only shift that balance: an ``article`` counts
+    as 200 characters more, and adverts and comments as a twentieth.  Menus,
+    footers, asides, buttons and scripts are never text.
 
     Parsed pages are shuffled once, by host.  Pages of a host with a large share
     of all pages stay where they are read: they are parsed once to count what
