@@ -256,6 +256,17 @@ def test_varying_text_outweighs_what_elements_and_classes_hint(spark):
     assert all(r["text"].startswith(story(i)) for i, r in got.items() if i % 2)
 
 
+def test_small_hosts_have_templates_whatever_their_first_page(spark):
+    press = "<section>Printed by the example press</section>"
+    data = [None, "<h1>Not found</h1>"] + [f"<div><p>Story {i}</p></div>{press}" for i in range(2, 5)]
+    data += [f"<ul><li>Item {i}</ul>{press}<h2>All items</h2>" for i in range(5, 7)]
+    table = spark.createDataFrame([(i, "http://h.example/", h) for i, h in enumerate(data)],
+                                  "page_id long, url string, html string")
+    got = rows(page_text.extract_text(table), "page_id")
+    assert [got[i]["text"] for i in range(7)] == [
+        "", "Not found", "Story 2", "Story 3", "Story 4", "Item 5", "Item 6"]
+
+
 @pytest.mark.parametrize("result", [
     exact_dedup.exact_duplicates, line_dedup.drop_shared_lines, substring_dedup.drop_repeated_passages,
     near_dedup.near_duplicates, lambda d: mixing.mix_sources(d, [1]), lambda d: byte_bpe.encode_texts(d, {}),

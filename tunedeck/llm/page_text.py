@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from hashlib import blake2b
 from html.parser import HTMLParser
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.joins import heavy_keys
@@ -33,7 +34,9 @@ AROUND = frozenset("""ad ads advert adverts advertisement advertising banner bre
 
 #: A text is template if this share of a host's pages with its slot has it there,
 #: of at least so many pages, while the pages' texts as a whole differ.
-SAME_TEXT, MIN_PAGES, SAME_PAGE = 0.9, 10, 0.5
+SAME_TEXT, MIN_PAGES, SAME_PAGE = 0.9, 2, 0.5
+#: A host's tree joins so many of its pages' commonest shapes.
+SHAPES = 32
 
 #: What a block's elements and their names hint at.
 PLAIN, ARTICLE, OUTSIDE = 0, 1, 2
@@ -148,6 +151,38 @@ def align(tree: tuple[tuple[int, str], ...], other: tuple[tuple[int, str], ...])
     return matched
 
 
+def joined_tree(shapes: list[tuple[tuple[tuple[int, str], ...], int]]) -> list[tuple[int, str, int]]:
+    """One tree with the nodes of all ``shapes`` (tree, pages): each is aligned
+    with what the ones before it gave, and nodes without a match are added
+    after their left neighbour.  Returns (parent, label, pages) per node."""
+    tree, pages = [(-1, "")], [0]
+    for shape, n in shapes:
+        place = dict(align(shape, tuple(tree)))
+        below: list[list[int]] = [[] for _ in tree]
+        for i, (parent, _) in enumerate(tree[1:], 1):
+            below[parent].append(i)
+        left: dict[int, int] = {}
+        for i, (parent, label) in enumerate(shape):
+            if i not in place:
+                around = below[place[parent]]
+                place[i] = len(tree)
+                around.insert(around.index(left[parent]) + 1 if parent in left else 0, place[i])
+                tree.append((place[parent], label))
+                pages.append(0)
+                below.append([])
+            left[parent] = place[i]
+            pages[place[i]] += n
+        # Number the nodes in reading order again.
+        order, open_ = [], [0]
+        while open_:
+            order.append(open_.pop())
+            open_.extend(reversed(below[order[-1]]))
+        number = {old: new for new, old in enumerate(order)} | {-1: -1}
+        tree = [(number[tree[i][0]], tree[i][1]) for i in order]
+        pages = [pages[i] for i in order]
+    return [(*node, n) for node, n in zip(tree, pages, strict=True)]
+
+
 _TREE = "array<struct<parent:int,label:string>>"
 _PARSED = (f"page_id long, url string, host string, nodes {_TREE}, "
            "blocks array<struct<node:int,hint:int,text:string>>")
@@ -171,6 +206,31 @@ def _tree(nodes: list[dict]) -> tuple[tuple[int, str], ...]:
     return tuple((n["parent"], n["label"]) for n in nodes)
 
 
+def _shapes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The trees of each host's pages that have text, and how many have each."""
+    tree = pa.list_(pa.struct([("parent", pa.int32()), ("label", pa.string())]))
+    for batch in batches:
+        counts: Counter = Counter()
+        for host, html in zip(batch["host"].to_pylist(), batch["html"], strict=True):
+            page = Page(html.as_py() or "")
+            if page.blocks:
+                counts[host, tuple(page.nodes)] += 1
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([host for host, _ in counts], pa.string()),
+             pa.array([[{"parent": a, "label": b} for a, b in nodes] for _, nodes in counts], tree),
+             pa.array(counts.values(), pa.int64())], ["host", "nodes", "n"])
+
+
+def _joined(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    kind = pa.list_(pa.struct([("parent", pa.int32()), ("label", pa.string()), ("pages", pa.int64())]))
+    for batch in batches:
+        trees = [joined_tree([(_tree(s["nodes"]), s["n"]) for s in shapes])
+                 for shapes in batch["shapes"].to_pylist()]
+        yield pa.RecordBatch.from_arrays(
+            [batch["host"], pa.array([[{"parent": a, "label": b, "pages": n} for a, b, n in t]
+                                      for t in trees], kind)], ["host", "tree"])
+
+
 def _digest(text: str) -> int:
     return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), "little", signed=True)
 
@@ -181,7 +241,7 @@ def _with_host(batch: pa.RecordBatch, *shared: str) -> Iterator[tuple[dict, dict
     for i, page in enumerate(batch.select(["host", "nodes", "blocks"]).to_pylist()):
         if page["host"] not in known:
             known[page["host"]] = {c: batch[c][i].as_py() for c in shared}
-            known[page["host"]]["tree"] = _tree(known[page["host"]]["sample"])
+            known[page["host"]]["nodes"] = _tree(known[page["host"]]["tree"] or [{"parent": -1, "label": ""}])
         yield page, known[page["host"]]
 
 
@@ -190,10 +250,10 @@ def _slots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     row without text per node that it fills; node 0 stands for the whole page."""
     for batch in batches:
         found = []
-        for page, host in _with_host(batch, "sample"):
+        for page, host in _with_host(batch, "tree"):
             if not page["blocks"]:
                 continue
-            matched = align(_tree(page["nodes"]), host["tree"])
+            matched = align(_tree(page["nodes"]), host["nodes"])
             whole = "\n".join(b["text"] for b in page["blocks"] if b["hint"] != OUTSIDE)
             held = {(0, None): 0, (0, _digest(whole)): len(whole)}
             for b in page["blocks"]:
@@ -201,23 +261,24 @@ def _slots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if slot:
                     held[slot, None] = 0
                     held[slot, _digest(b["text"])] = len(b["text"])
-            found += [(page["host"], slot, text, chars) for (slot, text), chars in held.items()]
-        columns = list(zip(*found, strict=True)) or [()] * 4
+            found += [(page["host"], slot, text, chars, host["tree"][slot]["pages"])
+                      for (slot, text), chars in held.items()]
+        columns = list(zip(*found, strict=True)) or [()] * 5
         yield pa.RecordBatch.from_arrays(
             [pa.array(c, kind) for c, kind in zip(
-                columns, (pa.string(), pa.int32(), pa.int64(), pa.int64()), strict=True)],
-            ["host", "slot", "text", "chars"])
+                columns, (pa.string(), pa.int32(), pa.int64(), pa.int64(), pa.int64()), strict=True)],
+            ["host", "slot", "text", "chars", "at_least"])
 
 
 def _content(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each page's article, in order."""
     for batch in batches:
         texts = []
-        for page, host in _with_host(batch, "sample", "slots"):
+        for page, host in _with_host(batch, "tree", "slots"):
             if "template" not in host:
                 host["template"] = _template(host["slots"] or [])
                 host["varying"] = _varying(host["slots"] or [], host["template"])
-            matched = align(_tree(page["nodes"]), host["tree"])
+            matched = align(_tree(page["nodes"]), host["nodes"])
             blocks = [(matched.get(b["node"]), b["hint"], b["text"]) for b in page["blocks"]]
             texts.append("\n".join(_article([b for b in blocks if (
                 b[0], _digest(b[2])) not in host["template"]], host["varying"])))
@@ -260,8 +321,8 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
                  html_col: str = "html") -> DataFrame:
     """(page_id, url, text): the article of each page, one line per block.
 
-    Every page is aligned with a sample page of its host by simple tree
-    matching.  A text that nearly all pages of the host have in the same slot is
+    The commonest shapes of a host's pages, empty pages aside, are joined into
+    one tree, and every page is aligned with it by simple tree matching.  A text that nearly all pages of the host have in the same slot is
     template, also between paragraphs that vary.
 
     What varies is split by hints: inside ``article`` or ``main``; inside forms,
@@ -271,8 +332,9 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     as 200 characters more, and adverts and comments as a twentieth.  Menus,
     footers, asides, buttons and scripts are never text.
 
-    Parsed pages are shuffled once, by host.  Pages of a host with a large share
-    of all pages stay where they are read: they are parsed once to count what
+    Pages are parsed once for their shapes and once for their text, which is
+    shuffled once, by host.  Pages of a host with a large share
+    of all pages stay where they are read: there they are parsed once to count what
     their slots hold, and again to leave out the template.
 
     Character references are decoded, white space inside a block becomes one
@@ -287,27 +349,33 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
                          F.col(html_col).alias("html"))
     heavy = heavy_keys(given, "host")
     parsed = given.mapInArrow(_parsed, _PARSED)
-    first = F.min_by(F.struct("page_id", "url", "html"), F.coalesce("page_id", F.lit(2**63 - 1)))
-    samples = checkpointed(given.groupBy("host").agg(first.alias("page"))
-                           .select("page.page_id", "page.url", "host", "page.html")
-                           .mapInArrow(_parsed, _PARSED).select("host", F.col("nodes").alias("sample")))
+    by_count = Window.partitionBy("host").orderBy(F.desc("n"), F.xxhash64("nodes"))
+    trees = checkpointed(
+        given.select("host", "html").mapInArrow(_shapes, f"host string, nodes {_TREE}, n long")
+        .groupBy("host", "nodes").agg(F.sum("n").alias("n"))
+        .withColumn("_rank", F.row_number().over(by_count)).where(F.col("_rank") <= SHAPES)
+        .groupBy("host").agg(F.sort_array(F.collect_list(F.struct("n", "nodes")), asc=False).alias("shapes"))
+        .mapInArrow(_joined, "host string, tree array<struct<parent:int,label:string,pages:long>>"))
 
     def extracted(rows: DataFrame, looked_up: Callable[[DataFrame], DataFrame]) -> DataFrame:
         # Both uses take all columns, so that they share one shuffle of the pages.
-        found = (rows.join(looked_up(samples), "host")
-                 .select("page_id", "url", "host", "nodes", "blocks", "sample"))
+        found = (rows.join(looked_up(trees), "host", "left")
+                 .select("page_id", "url", "host", "nodes", "blocks", "tree"))
         has_text, n = F.col("text").isNotNull(), F.col("n")
-        slots = (found.mapInArrow(_slots, "host string, slot int, text long, chars long")
-                 .groupBy("host", "slot", "text").agg(F.count(F.lit(1)).alias("n"), F.max("chars").alias("chars"))
+        # Pages of the common shapes alone rule out most texts, so few are listed.
+        common = has_text & (F.col("slot") > 0) & (n >= F.greatest(F.lit(MIN_PAGES), SAME_TEXT * F.col("at_least")))
+        slots = (found.mapInArrow(_slots, "host string, slot int, text long, chars long, at_least long")
+                 .groupBy("host", "slot", "text").agg(F.count(F.lit(1)).alias("n"), F.max("chars").alias("chars"),
+                                                     F.max("at_least").alias("at_least"))
                  .groupBy("host", "slot").agg(
                      F.max(F.when(~has_text, n)).alias("pages"), F.max(F.when(has_text, n)).alias("most"),
                      F.sum(n * F.col("chars")).alias("chars"),
-                     F.collect_list(F.when(has_text & (n >= MIN_PAGES), F.struct("text", "n", "chars")))
+                     F.collect_list(F.when(common, F.struct("text", "n", "chars")))
                      .alias("texts"))
                  .groupBy("host").agg(F.collect_list(F.struct("slot", "pages", "most", "chars", "texts"))
                                       .alias("slots")))
         return (found.join(looked_up(slots), "host", "left")
-                .select("page_id", "url", "host", "nodes", "blocks", "sample", "slots")
+                .select("page_id", "url", "host", "nodes", "blocks", "tree", "slots")
                 .mapInArrow(_content, "page_id long, url string, text string"))
 
     if not heavy:
