@@ -47,11 +47,14 @@ def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents as often as the mix takes them, up to three times.
 
     Sources weigh 1, 2, 3, repeating.  A document of which the mix takes a
-    part is rounded to whole copies; texts without words go.
+    part is rounded to whole copies; texts without words go.  Documents without
+    an id are told apart by their texts.
     """
-    taken = (mix_sources(docs, weights=[1, 2, 3]).where(F.col("taken") > 0)
-             .groupBy("doc_id").agg(F.round(F.max(F.col("taken") / F.col("size"))).cast("int").alias("_times")))
-    return (docs.join(taken, "doc_id").withColumn("_copy", F.explode(F.expr("array_repeat(0, _times)")))
+    keyed = docs.withColumn("_key", F.coalesce("doc_id", F.xxhash64("text")))
+    taken = (mix_sources(keyed, weights=[1, 2, 3], id_col="_key").where(F.col("taken") > 0)
+             .groupBy(F.col("doc_id").alias("_key"))
+             .agg(F.round(F.max(F.col("taken") / F.col("size"))).cast("int").alias("_times")))
+    return (keyed.join(taken, "_key").withColumn("_copy", F.explode(F.expr("array_repeat(0, _times)")))
             .select(docs.columns))
 
 
