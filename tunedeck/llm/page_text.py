@@ -322,8 +322,9 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     """(page_id, url, text): the article of each page, one line per block.
 
     The commonest shapes of a host's pages, empty pages aside, are joined into
-    one tree, and every page is aligned with it by simple tree matching.  A text that nearly all pages of the host have in the same slot is
-    template, also between paragraphs that vary.
+    one tree, and every page is aligned with it by simple tree matching.  A text
+    that nearly all pages of the host have in the same slot is template, also
+    between paragraphs that vary.
 
     What varies is split by hints: inside ``article`` or ``main``; inside forms,
     page headers and what classes and ids call adverts, comments and the like;
@@ -333,9 +334,9 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     footers, asides, buttons and scripts are never text.
 
     Pages are parsed once for their shapes and once for their text, which is
-    shuffled once, by host.  Pages of a host with a large share
-    of all pages stay where they are read: there they are parsed once to count what
-    their slots hold, and again to leave out the template.
+    shuffled once, by host.  Pages of a host with a large share of all pages
+    stay where they are read: there they are parsed once to count what their
+    slots hold, and again to leave out the template.
 
     Character references are decoded, white space inside a block becomes one
     space, and blocks keep their order.  Null, empty and broken html gives
