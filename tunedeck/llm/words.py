@@ -81,8 +81,9 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 class Words:
     """All words of some texts: ``starts`` and ``ends`` in their joined bytes
-    ``data``, and ``firsts``, the index of each text's first word (and the
-    total at the end)."""
+    ``data``, ``offsets``, where each text begins there (and the last ends),
+    and ``firsts``, the index of each text's first word (and the total at the
+    end)."""
 
     def __init__(self, texts: pa.Array):
         self.data, offsets = text_bytes(texts)
@@ -94,7 +95,7 @@ class Words:
         begins[edges] = inside[edges]
         stops[edges - 1] = inside[edges - 1]
         self.starts, self.ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-        self.firsts = np.searchsorted(self.starts, offsets)
+        self.firsts, self.offsets = np.searchsorted(self.starts, offsets), offsets
 
     def hashes(self, salt: int = 0, fold_case: bool = False) -> np.ndarray:
         """A 64-bit hash of each word, optionally with A-Z taken as a-z."""
