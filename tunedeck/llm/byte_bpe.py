@@ -6,6 +6,7 @@ import base64
 import hashlib
 import os
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .columns import whole_text
-from .words import list_array, run_hashes, text_bytes
+from .words import list_array, run_hashes, text_bytes, text_runs
 
 #: Splits a text into the pieces that are encoded separately.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
@@ -32,6 +33,57 @@ def load_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+#: Kinds of characters that the pattern tells apart; anything else is 0.
+LETTER, NUMBER, SPACE = 1, 2, 3
+
+
+@lru_cache(maxsize=1)
+def _kinds() -> np.ndarray:
+    """The kind of each code point, as the tokeniser's own pattern matcher sees
+    it: which characters count as letters depends on its Unicode version."""
+    import tiktoken
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    kinds = np.zeros(0x110000, np.uint8)
+    for kind, pattern in [(LETTER, r"\p{L}"), (NUMBER, r"\p{N}"), (SPACE, r"\s")]:
+        matcher = tiktoken.Encoding(pattern, pat_str=pattern, special_tokens={},
+                                    mergeable_ranks={bytes([i]): i for i in range(256)})
+        matched = matcher.encode_to_numpy(every).astype(np.uint8).tobytes().decode()
+        kinds[np.frombuffer(matched.encode("utf-32-le"), np.uint32)] = kind
+    return kinds
+
+
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words of some texts as SPLIT_PATTERN finds them, and the index of
+    each text's first word (and the total at the end)."""
+    data, offsets = text_bytes(texts)
+    codes = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
+    places = np.flatnonzero(data & 0xC0 != 0x80)
+    kinds = _kinds()[codes]
+    is_first = np.zeros(len(codes) + 3, bool)
+    is_first[np.searchsorted(places, offsets)] = True
+    starts = is_first[:len(codes)].copy()
+    if len(codes):
+        is_space = kinds == SPACE
+        # A blank belongs to what follows it; of more white space, the last character stands apart.
+        starts[1:] |= (kinds[1:] != kinds[:-1]) & ~((codes[:-1] == 0x20) & ~is_space[1:])
+        starts[:-1] |= is_space[:-1] & ~is_space[1:] & ~is_first[1:len(codes)]
+        quotes = np.flatnonzero(starts & (codes == 0x27))
+        after = np.append(codes, np.zeros(2, np.uint32))
+        one, two = after[quotes + 1], after[quotes + 2]
+        short = np.isin(one, [ord(c) for c in "stmd"]) & ~is_first[quotes + 1]
+        long = np.zeros(len(quotes), bool)
+        for ending in ("re", "ve", "ll"):
+            long |= (one == ord(ending[0])) & (two == ord(ending[1]))
+        long &= ~is_first[quotes + 1] & ~is_first[quotes + 2]
+        starts[quotes[short | long] + 1] = False
+        ends = np.concatenate([quotes[short] + 2, quotes[long] + 3])
+        starts[ends[ends < len(codes)]] = True
+    edges = np.append(places[starts], len(data))
+    words = pa.Array.from_buffers(pa.string(), len(edges) - 1, [
+        None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(data)])
+    return words, np.searchsorted(edges[:-1], offsets)
+
+
 def _dealt(words: pa.Array, parts: int) -> tuple[np.ndarray, np.ndarray]:
     """The order in which distinct words travel, and the part that encodes
     each, in that order.  It depends on the words alone, so their ids can
@@ -59,18 +111,17 @@ def _packed(chunk: int, words: pa.Array, parts: int) -> pa.RecordBatch:
 def _distinct_words(parts: int):
     """Sends each chunk's distinct words to the parts that encode them."""
     def distinct(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, seen = None, None
+        current, seen = None, []
         for batch in batches:
             for chunk in pc.unique(batch["chunk"]).to_pylist():
-                words = pc.unique(batch.filter(pc.equal(batch["chunk"], chunk))["words"].flatten())
-                if chunk == current:
-                    seen = pc.unique(pa.concat_arrays([seen, words]))
-                    continue
-                if seen is not None:
-                    yield _packed(current, seen, parts)
-                current, seen = chunk, words
-        if seen is not None:
-            yield _packed(current, seen, parts)
+                if chunk != current and seen:
+                    yield _packed(current, pc.unique(pa.concat_arrays(seen)), parts)
+                    seen = []
+                current = chunk
+                for run in text_runs(batch.filter(pc.equal(batch["chunk"], chunk)), "text"):
+                    seen.append(pc.unique(split_words(run["text"])[0]))
+        if seen:
+            yield _packed(current, pc.unique(pa.concat_arrays(seen)), parts)
     return distinct
 
 
@@ -82,7 +133,7 @@ def _encoded_words(ranks: dict[bytes, int]):
         known: dict[bytes, bytes] = {}
         for batch in batches:
             encode = encode or tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                                                 special_tokens={})._encode_single_piece
+                                                 special_tokens={}).encode_to_numpy
             ids, counts = [], []
             for joined, sizes in zip(batch["words"], batch["sizes"], strict=True):
                 edges = np.append(0, np.cumsum(sizes.values.to_numpy())).astype(np.int32)
@@ -90,7 +141,7 @@ def _encoded_words(ranks: dict[bytes, int]):
                     None, pa.py_buffer(edges), joined.as_buffer()]).to_pylist()
                 for word in words:
                     if word not in known:
-                        known[word] = np.array(encode(word), "<i4").tobytes()
+                        known[word] = encode(word.decode()).astype("<i4").tobytes()
                 own = [known[word] for word in words]
                 # All lowest bytes first, then the next: zeros lie together and compress.
                 ids.append(np.frombuffer(b"".join(own), np.uint8).reshape(-1, 4).T.tobytes())
@@ -103,10 +154,16 @@ def _encoded_words(ranks: dict[bytes, int]):
 
 def _assembled(docs: pa.Table, coded: pa.Table, parts: int) -> pa.Table:
     """Each document's ids, word by word in order."""
-    words = pc.list_flatten(docs["words"]).dictionary_encode().unify_dictionaries()
+    runs, counts = [], [np.zeros(1, np.int64)]
+    for batch in docs.to_batches():
+        for run in text_runs(batch, "text"):
+            words, firsts = split_words(run["text"])
+            runs.append(words.dictionary_encode())
+            counts.append(np.diff(firsts))
+    words = pa.chunked_array(runs, pa.dictionary(pa.int32(), pa.string())).unify_dictionaries()
     at = np.concatenate([np.zeros(0, np.int32)] + [c.indices.to_numpy() for c in words.chunks])
     distinct = words.chunk(0).dictionary if words.num_chunks else pa.array([], pa.string())
-    del words
+    del words, runs
     order, _ = _dealt(distinct, parts)
     coded = coded.sort_by("part")
     values = np.concatenate([np.zeros(0, "<i4")] + [
@@ -124,7 +181,7 @@ def _assembled(docs: pa.Table, coded: pa.Table, parts: int) -> pa.Table:
         begin, ends = edges[first], edges[first + 1:first + 1 + len(own)]
         ids[begin:ends[-1]] = values[np.arange(begin, ends[-1])
                                      + np.repeat(starts[own] + lengths[own] - ends, lengths[own])]
-    firsts = np.append(0, np.cumsum(pc.list_value_length(docs["words"]).to_numpy()))
+    firsts = np.cumsum(np.concatenate(counts))
     return pa.table({"doc_id": docs["doc_id"], "ids": list_array(ids, edges[firsts], pa.int32())})
 
 
@@ -133,7 +190,8 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id
                  schema: str = "doc_id long, ids array<int>") -> DataFrame:
     """(doc_id, ids): each whole text as token ids, without special tokens.
 
-    Texts are dealt into chunks of about 32 MB and split into words.  The
+    Texts are dealt into chunks of about 32 MB and split into words in the task
+    that reads them, about a megabyte at a time.  The
     distinct words of all chunks are shuffled by word, so each is encoded once
     for the corpus, and their ids return to the chunks, where every document
     is put together in order.  The texts are shuffled once; what travels
@@ -150,12 +208,11 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id
     texts = docs.select(F.col(id_col).alias("doc_id"), whole_text(F.col(text_col)).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // CHUNK_BYTES + 1)).cast("int")
-    split = F.regexp_extract_all("text", F.lit("(?U)" + SPLIT_PATTERN), F.lit(0))
-    words = (texts.withColumn("chunk", chunk).repartition("chunk").sortWithinPartitions("chunk")
-             .select("chunk", "doc_id", split.alias("words")))
-    # Takes all columns of ``words``, so that both uses share one shuffle.
+    dealt = (texts.withColumn("chunk", chunk).repartition("chunk").sortWithinPartitions("chunk")
+             .select("chunk", "doc_id", "text"))
+    # Takes all columns of ``dealt``, so that both uses share one shuffle.
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    coded = (words.mapInArrow(_distinct_words(parts), "chunk int, part int, words binary, sizes array<int>")
+    coded = (dealt.mapInArrow(_distinct_words(parts), "chunk int, part int, words binary, sizes array<int>")
              .repartition("part")
              .mapInArrow(_encoded_words(ranks), "chunk int, part int, ids binary, counts array<int>"))
 
@@ -164,7 +221,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id
         # Workers live on between chunks and stages; what they don't use goes back.
         pa.default_memory_pool().release_unused()
         return then(encoded) if then else encoded
-    return words.groupBy("chunk").cogroup(coded.groupBy("chunk")).applyInArrow(assembled, schema)
+    return dealt.groupBy("chunk").cogroup(coded.groupBy("chunk")).applyInArrow(assembled, schema)
 
 
 def decode_ids(ids: pa.ListArray, ranks: dict[bytes, int]) -> Iterator[bytes]:
