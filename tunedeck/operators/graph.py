@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from ..session import checkpointed
 from .joins import heavy_keys, lookup_join
 
+#: Node and edge rows that one task reads; small graphs take few tasks a round.
+ROWS_PER_TASK = 250_000
+
 
 def both_directions(edges: DataFrame, a: str = "artist_a", b: str = "artist_b") -> DataFrame:
     """Undirected edges as (src, dst) in both directions."""
@@ -32,21 +35,23 @@ def connected_components(nodes: DataFrame, edges: DataFrame, a: str = "artist_a"
     giant component is not joined in one task.
     """
     arcs = checkpointed(both_directions(edges, a, b).distinct())
+    tasks = arcs.count() // ROWS_PER_TASK + 1
+    arcs = arcs.coalesce(tasks)
     hubs = heavy_keys(arcs, "src")
     labels = checkpointed(arcs.select(F.col("src").alias("node")).distinct()
-                          .withColumn("label", F.col("node")))
+                          .withColumn("label", F.col("node"))).coalesce(tasks)
     while True:
         offered = (lookup_join(arcs, labels.withColumnRenamed("node", "src"), "src", hubs)
                    .select(F.col("dst").alias("node"), "label",
                            F.lit(None).cast(labels.schema["label"].dataType).alias("_old")))
         best = checkpointed(labels.withColumn("_old", F.col("label")).unionByName(offered)
                             .groupBy("node")
-                            .agg(F.min("label").alias("label"), F.max("_old").alias("_old")))
+                            .agg(F.min("label").alias("label"), F.max("_old").alias("_old"))).coalesce(tasks)
         moved = (best.where(F.col("label") < F.col("node"))
                  .select(F.col("node").alias("label"), F.col("label").alias("_via")))
         jumped = lookup_join(best, moved, "label", heavy_keys(best, "label"), "left")
         labels = checkpointed(jumped.select(
-            "node", F.coalesce("_via", "label").alias("label"), "_old"))
+            "node", F.coalesce("_via", "label").alias("label"), "_old")).coalesce(tasks)
         if labels.where(F.col("label") != F.col("_old")).isEmpty():
             break
         labels = labels.drop("_old")
