@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tunedeck.plans import digest
 from tunedeck.plans.catalog import stage_catalog
 from tunedeck.schemas import REPORT_TABLES
+from tunedeck.sources.catalog_store import CatalogStore
 from tunedeck.sources.landed import read_landed
 from tunedeck.streaming import jobs as streams
 from tunedeck.streaming import sinks
@@ -73,6 +74,21 @@ def test_ingest_stream_counts_match_batch(spark, data_dir, landing):
     assert sizes == {t: cat.table(t).count() for t in REPORT_TABLES}
 
 
+def test_files_in_reverse_order_give_the_same_catalog(spark, data_dir, landing):
+    staged, groups = landing
+    work = tempfile.mkdtemp(prefix="work-", dir=spark.conf.get("spark.checkpoint.dir"))
+    folder = tempfile.mkdtemp(prefix="landing-")
+    third = len(groups) // 3 + 1
+    for i in range(len(groups) - third, -third, -third):
+        for name in [n for names in groups[max(i, 0):i + third] for n in names]:
+            shutil.copy(f"{staged}/{name}", f"{folder}/{name}")
+        streams.run_to_end(streams.start_ingest(spark, folder, work))
+    stored = CatalogStore(spark, f"{work}/catalog").catalog()
+    expected = stage_catalog(read_landed(spark, f"{data_dir}/sf0.001"))
+    for t in REPORT_TABLES:
+        assert_same_rows(stored.public(t).toPandas(), expected.public(t).toPandas())
+
+
 def test_digest_status_stream_matches_batch(spark, data_dir, landing):
     def start(spark, folder, work, max_files_per_trigger=None):
         streams.run_to_end(status_stream.start_sightings(spark, folder, work, max_files_per_trigger))

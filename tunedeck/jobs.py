@@ -7,6 +7,7 @@ Jobs only read and compose; the work lives in ``plans``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .plans import (approx, catalog_audits, digest, feed_audits, graph, ingest, insights,
                     profiles, staging)
@@ -141,10 +142,13 @@ def render_album_cards(spark: SparkSession, root: str) -> DataFrame:
                                      digest.render_track_lines(d.album_track_lines))
 
 
-def _published(spark: SparkSession, store_root: str | None, name: str, rows: DataFrame) -> DataFrame:
-    """``rows`` written to the outbox of a store, and read back from it."""
+def _published(spark: SparkSession, root: str, store_root: str | None, name: str,
+               rows: DataFrame) -> DataFrame:
+    """``rows`` published in the outbox of a store for all days of the feed,
+    and read back from it."""
     store = CatalogStore(spark, store_root or scratch_dir(spark, "outbox"))
-    store.write_outbox(name, rows)
+    days = read_release_feed(spark, root).select(F.col("collection_date").alias("run_date"))
+    store.publish(days, **{name: rows})
     return store.read_outbox(name)
 
 
@@ -155,7 +159,7 @@ def digest_messages(spark: SparkSession, root: str, store_root: str | None = Non
     """The outbox's messages: one rendered HTML message per digest part."""
     d = _digest(spark, root, max_cards=max_cards)
     albums, singles = d.rendered_cards()
-    return _published(spark, store_root, "messages", digest.digest_messages(
+    return _published(spark, root, store_root, "messages", digest.digest_messages(
         d.parts, albums, singles, title=title, sender=sender, subject=subject))
 
 
@@ -168,7 +172,7 @@ def digest_deliveries(spark: SparkSession, root: str, store_root: str | None = N
     recipients = read_recipients(spark, root)
     deliveries = digest.digest_deliveries(parts, recipients, sender).select(
         "message_id", "run_date", "part", "email_address")
-    return _published(spark, store_root, "deliveries", deliveries).select(
+    return _published(spark, root, store_root, "deliveries", deliveries).select(
         "run_date", "part", "email_address")
 
 

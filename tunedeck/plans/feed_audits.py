@@ -3,7 +3,7 @@ repeats, key violations, rejects, late landings and incomplete listings."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import distinct_with_null, feed_position, landed_late
@@ -27,13 +27,23 @@ def route_releases(feed: DataFrame) -> DataFrame:
                  F.countDistinct("release_id").alias("releases")))
 
 
+def feed_order() -> list[Column]:
+    """The order in which a day's feed items count towards a limit."""
+    return [F.col("feed_pos"), F.col("landed_at"), F.col("release_id").asc_nulls_first(),
+            F.col("album_type").asc_nulls_first(), F.col("name").asc_nulls_first()]
+
+
+def first_items(feed: DataFrame, n: int) -> DataFrame:
+    """The rows of ``limit_feed``, as feed rows."""
+    rows = feed.select("*", feed_position())
+    return top_n(rows, ["collection_date"], feed_order(), n, "position").select(*feed.columns)
+
+
 def limit_feed(feed: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` items of each day's feed by position, then landing
     time, before any routing.  Exact repeats sit next to each other."""
-    order = [F.col("feed_pos"), F.col("landed_at"), F.col("release_id").asc_nulls_first(),
-             F.col("album_type").asc_nulls_first(), F.col("name").asc_nulls_first()]
     rows = feed.select("*", feed_position())
-    return (top_n(rows, ["collection_date"], order, n, "position")
+    return (top_n(rows, ["collection_date"], feed_order(), n, "position")
             .select("collection_date", "position", "release_id", "album_type",
                     "name", "feed_offset", "feed_index"))
 

@@ -4,7 +4,9 @@ and publish the day's digest.
 ``ingest`` takes a batch of any number of collection days.  Each table's rows
 are staged at their first sighting inside the batch and subtracted from what
 is stored (a left anti-join on the table's key), so a rerun adds nothing and
-processing days one at a time or many at once stores the same rows.  Tables
+processing days one at a time or many at once stores the same rows.  A stored
+row gives way when the batch holds an earlier sighting of its key, so the order
+in which days are ingested changes nothing either.  Tables
 are appended in dependency order: artists and links before tracks and albums,
 so no album or single is visible before its artists.
 """
@@ -12,6 +14,7 @@ so no album or single is visible before its artists.
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -23,7 +26,7 @@ from ..sources.catalog_store import CatalogStore
 from ..sources.landed import Landed
 from . import digest, staging
 from .catalog import CATALOG_TABLES_SQL, Catalog, stage_catalog
-from .feed_audits import quarantine_rejects
+from .feed_audits import first_items, quarantine_rejects
 
 
 def per_date_and_table(dates: DataFrame, counts: DataFrame, value: str) -> DataFrame:
@@ -46,20 +49,48 @@ def new_rows(batch: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
     return batch.join(seen, keys, "left_anti")
 
 
-def ingest(store: CatalogStore, landed: Landed, run_id: str | None = None) -> DataFrame:
-    """Append the batch's unseen rows to the seven tables and its null-id
-    rejects to the quarantine.  Returns rows added per (first_seen date, table)."""
+def earlier_rows(batch: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``batch`` that are to replace stored rows: first seen on an
+    earlier day, or on the same day but different, since more of that day has
+    landed by now.  ``batch`` must hold all that has landed for its days."""
+    values = [c for c in batch.columns if c not in keys]
+    old = stored.select(*keys, *[F.col(c).alias(f"_old_{c}") for c in values])
+    changed = reduce(lambda a, b: a | b, [~F.col(c).eqNullSafe(F.col(f"_old_{c}")) for c in values])
+    return (batch.join(old, keys).where((F.col("first_seen") <= F.col("_old_first_seen")) & changed)
+            .select(*batch.columns))
+
+
+def ingest(store: CatalogStore, landed: Landed, run_id: str | None = None,
+           feed_limit: int | None = None) -> DataFrame:
+    """Bring the seven tables up to date with a batch of whole days, and its
+    null-id rejects into the quarantine.
+
+    Unseen keys are appended; rows stored from a later sighting are revised.
+    ``feed_limit`` takes only the first items of each day's feed, before routing
+    and novelty checks; by default there is no limit.  Returns rows added per
+    (first_seen date, table).
+    """
     run_id = run_id or uuid.uuid4().hex
+    if feed_limit is not None:
+        landed = replace(landed, feed=first_items(landed.feed, feed_limit))
     store.ensure()
+    first_day = landed.feed.agg(F.min("collection_date")).first()[0]
     items = checkpointed(staging.feed_items(landed.feed, landed.pages, distinct_pages=False))
     staged = stage_catalog(landed, items)
     stored = store.catalog()
     store.write_quarantine(quarantine_rejects(landed.feed, landed.pages)
                            .withColumn("ingest_run", F.lit(run_id)))
     for table in CATALOG_TABLES:
-        fresh = new_rows(staged.table(table), stored.table(table), CATALOG_KEYS[table])
+        keys, rows = CATALOG_KEYS[table], checkpointed(staged.table(table))
+        fresh = new_rows(rows, stored.table(table), keys)
+        # Only rows first seen from the batch's first day on can give way.
+        later = stored.table(table).where(F.col("first_seen") >= F.lit(first_day).cast("date"))
+        if not later.isEmpty():
+            earlier = checkpointed(earlier_rows(rows, later, keys))
+            if not earlier.isEmpty():
+                store.revise(table, earlier.withColumn("ingest_run", F.lit(run_id)))
         store.append(table, fresh.withColumn("ingest_run", F.lit(run_id)))
-    added = [store.read(t).where(F.col("ingest_run") == run_id)
+    added = [store.appended(t).where(F.col("ingest_run") == run_id)
              .groupBy(F.col("first_seen").alias("collection_date"))
              .agg(F.count(F.lit(1)).alias("rows_added"))
              .withColumn("table_name", F.lit(t)) for t in REPORT_TABLES]
@@ -72,18 +103,21 @@ def batch_dates(landed: Landed) -> list:
             .orderBy("collection_date").collect()]
 
 
-def ingest_days(store: CatalogStore, landed: Landed, days_per_batch: int | None = None) -> DataFrame:
+def ingest_days(store: CatalogStore, landed: Landed, days_per_batch: int | None = None,
+                feed_limit: int | None = None) -> DataFrame:
     """Ingest landed days in ascending order, ``days_per_batch`` at a time
-    (all at once when None).  One row per (collection date of the feed, table)."""
+    (all at once when None), each under ``feed_limit`` if one is given.  One row
+    per (collection date of the feed, table)."""
     spark = landed.feed.sparkSession
     if days_per_batch is None:
-        counts = ingest(store, landed)
+        counts = ingest(store, landed, feed_limit=feed_limit)
     else:
         dates = batch_dates(landed)
         parts = []
         for i in range(0, len(dates), days_per_batch):
             chunk = dates[i:i + days_per_batch]
-            parts.append(checkpointed(ingest(store, landed.for_dates(chunk[0], chunk[-1]))))
+            parts.append(checkpointed(ingest(store, landed.for_dates(chunk[0], chunk[-1]),
+                                              feed_limit=feed_limit)))
         counts = reduce(DataFrame.unionByName, parts) if parts else None
     dates_df = landed.feed.select("collection_date").distinct()
     if counts is None:
@@ -167,7 +201,7 @@ def publish(store: CatalogStore, recipients: DataFrame, run_dates: list, as_of:
 
     ``as_of`` builds each date from what was stored by then instead of all
     that is stored now.  One row per distinct run date, with zeros for a date
-    without cards, which publishes nothing.
+    without cards, which publishes nothing and loses what it had.
     """
     run_dates = sorted(set(run_dates))
     d = digest.build_digest(store.catalog(), as_of=as_of, run_dates=run_dates, max_cards=max_cards)
@@ -175,10 +209,9 @@ def publish(store: CatalogStore, recipients: DataFrame, run_dates: list, as_of:
     messages = checkpointed(digest.digest_messages(d.parts, albums_html, singles_html, title=title,
                                                    sender=sender, subject=subject))
     deliveries = digest.digest_deliveries(messages.select("run_date", "part"), recipients, sender)
-    store.write_outbox("messages", messages)
-    store.write_outbox("deliveries", deliveries.select("message_id", "run_date", "part",
-                                                       "email_address"))
     dates = store.spark.createDataFrame([(day,) for day in run_dates], "run_date date")
+    store.publish(dates, messages=messages,
+                  deliveries=deliveries.select("message_id", "run_date", "part", "email_address"))
     sent = (messages.groupBy("run_date")
             .agg(F.sum("album_cards").alias("album_cards"), F.sum("single_cards").alias("single_cards"),
                  F.count(F.lit(1)).alias("messages")))
