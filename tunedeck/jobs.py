@@ -379,6 +379,12 @@ def catalog_growth(spark: SparkSession, root: str) -> DataFrame:
     return ingest.catalog_growth(ingest.rows_added_by_day(stage_catalog(landed), landed.feed))
 
 
+def feed_limit_coverage(spark: SparkSession, root: str, limits: tuple[int, ...] = (10, 50, 100)) -> DataFrame:
+    """What the catalog would hold, and miss, if only the first items of each
+    day's feed were ingested, for several limits."""
+    return ingest.feed_limit_coverage(read_landed(spark, root), list(limits))
+
+
 def daily_run(spark: SparkSession, root: str, store_root: str | None = None,
               max_cards: int = digest.DEFAULT_MAX_CARDS) -> DataFrame:
     """Ingest the landed days, then build and publish each day's digest to

@@ -15,18 +15,21 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import replace
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.columns import feed_position
+from ..operators.ranking import number_rows
 from ..schemas import CATALOG_KEYS, CATALOG_TABLES, REPORT_TABLES
 from ..session import checkpointed
 from ..sources.catalog_store import CatalogStore
 from ..sources.landed import Landed
 from . import digest, staging
 from .catalog import CATALOG_TABLES_SQL, Catalog, stage_catalog
-from .feed_audits import first_items, quarantine_rejects
+from .feed_audits import feed_order, first_items, quarantine_rejects
 
 
 def per_date_and_table(dates: DataFrame, counts: DataFrame, value: str) -> DataFrame:
@@ -97,6 +100,68 @@ def ingest(store: CatalogStore, landed: Landed, run_id: str | None = None,
     return reduce(DataFrame.unionByName, added)
 
 
+def take_over(store: CatalogStore, tables: dict[str, DataFrame], last_day: date) -> DataFrame:
+    """Import an existing catalog, complete up to ``last_day``, as a starting
+    state.  Returns the rows imported per table.
+
+    Keys that are already stored are left alone, so a second import adds
+    nothing, and rows with a null in their key go to the store's ``rejected``
+    tables.  Rows that bear no collection date count as first seen on
+    ``last_day``; later days can be ingested on top and change no imported row.
+    """
+    store.ensure()
+    run_id, day = uuid.uuid4().hex, F.lit(last_day).cast("date")
+    dates = {"albums": F.col("collection_date"), "tracks": F.col("single_collection_date")}
+    counts = []
+    for table in CATALOG_TABLES:
+        keys = CATALOG_KEYS[table]
+        rows = checkpointed(tables[table].withColumn("first_seen", F.coalesce(dates.get(table, day), day))
+                            .withColumn("ingest_run", F.lit(run_id)))
+        whole = reduce(lambda a, b: a & b, [F.col(key).isNotNull() for key in keys])
+        store.reject(table, rows.where(~whole), run_id)
+        store.append(table, new_rows(rows.where(whole).dropDuplicates(keys), store.read(table), keys))
+        counts.append(store.appended(table).where(F.col("ingest_run") == run_id)
+                      .agg(F.lit(table).alias("table_name"), F.count(F.lit(1)).alias("imported")))
+    return reduce(DataFrame.unionByName, counts)
+
+
+def feed_limit_coverage(landed: Landed, limits: list[int]) -> DataFrame:
+    """Per feed limit and catalog table: the keys stored under the limit, and
+    those that are stored only without it.
+
+    Each key is staged once, with the smallest position in a day's feed that
+    leads to it; that answers every limit.
+    """
+    placed = number_rows(landed.feed.select("*", feed_position()), ["collection_date"], feed_order(), "_place")
+    # Staging carries a row's feed position along; here it is the row's place in its day.
+    feed = checkpointed(placed.select(*[
+        {"feed_offset": F.col("_place").cast("int"), "feed_index": F.lit(0)}.get(c, F.col(c)).alias(c)
+        for c in landed.feed.columns]))
+    items = checkpointed(staging.feed_items(feed, landed.pages, distinct_pages=False))
+    named, credits = items.where(F.col("track_id").isNotNull()), staging.all_credits(items, feed)
+    days = ["artist_id", "collection_date"]
+    genres = (landed.profiles.select(*days, F.explode("genres").alias("genre")).distinct()
+              .join(credits.groupBy(*days).agg(F.min("feed_pos").alias("feed_pos")), days))
+    sightings = {
+        "albums": (staging.routed_rows(feed).where(F.col("album_type") == "album"), ["release_id"]),
+        "tracks": (named, ["track_id"]),
+        "artists": (credits, ["artist_id"]),
+        "artist_genre": (genres, ["artist_id", "genre"]),
+        "album_artist": (staging.release_credits(feed), ["release_id", "artist_id"]),
+        "album_track": (named.where(F.col("album_type") == "album"), ["release_id", "track_id"]),
+        "track_artist": (staging.track_credits(items), ["track_id", "artist_id"]),
+    }
+    limits = sorted(set(limits))
+    reached = reduce(DataFrame.unionByName, [
+        rows.groupBy(*keys).agg(F.min("feed_pos").alias("place"))
+        .agg(F.count(F.lit(1)).alias("total"),
+             F.array(*[F.count_if(F.col("place") <= n) for n in limits]).alias("kept"))
+        .withColumn("table_name", F.lit(table)) for table, (rows, keys) in sightings.items()])
+    return (reached.select("table_name", "total", F.posexplode("kept").alias("_i", "rows"))
+            .select(F.element_at(F.array(*map(F.lit, limits)), F.col("_i") + 1).alias("feed_limit"),
+                    "table_name", "rows", (F.col("total") - F.col("rows")).alias("missed")))
+
+
 def batch_dates(landed: Landed) -> list:
     """The batch's collection dates in ascending order (one small row each)."""
     return [r[0] for r in landed.feed.select("collection_date").distinct()
