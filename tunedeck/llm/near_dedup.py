@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.graph import connected_components
+from ..operators.graph import ROWS_PER_TASK, connected_components
 from ..operators.joins import heavy_keys, lookup_join
 from ..session import checkpointed
 from .words import Words, list_array, mix, run_hashes, text_runs
@@ -101,7 +101,7 @@ def _open_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
     ends = (placed.groupBy("bucket").agg(F.min(F.struct("component", "node")).alias("low"),
                                          F.max(F.struct("component", "node")).alias("high"))
             .where(F.col("low.component") != F.col("high.component")))
-    return checkpointed(placed.join(ends, "bucket"))
+    return _kept_narrow(placed.join(ends, "bucket"))
 
 
 def _slot_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,6 +169,12 @@ def _pairs_between(open_: DataFrame, sets: DataFrame, percent: int) -> DataFrame
             .select("a", "b").distinct())
 
 
+def _kept_narrow(rows: DataFrame) -> DataFrame:
+    """``rows`` of ids, materialised and read by as many tasks as they need."""
+    rows = checkpointed(rows)
+    return rows.coalesce(rows.count() // ROWS_PER_TASK + 1)
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     width: int = 5, percent: int = 80) -> DataFrame:
     """Per document: the size of its shingle set, the smallest id of its group
@@ -200,30 +206,30 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = classes.select("node", F.explode("buckets").alias("bucket"))
     shared = (members.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("_last"))
               .where(F.col("hub") != F.col("_last")).drop("_last"))
-    members = checkpointed(members.join(shared, "bucket"))
+    members = _kept_narrow(members.join(shared, "bucket"))
     wanted = members.select(F.col("node").alias("doc_id")).distinct()
     sets = checkpointed(texts.join(wanted, "doc_id", "left_semi")
                         .mapInArrow(_shingle_sets(width), "doc_id long, shingles array<long>")
                         .dropDuplicates(["doc_id"]))
 
-    nodes = checkpointed(members.select("node").distinct())
+    nodes = _kept_narrow(members.select("node").distinct())
     # Each document and the hub that most of its buckets share.
     pairs = (members.where(F.col("node") != F.col("hub")).groupBy("node", "hub")
              .agg(F.count(F.lit(1)).alias("_n")).groupBy("node")
              .agg(F.max_by("hub", F.struct("_n", "hub")).alias("a"))
              .select("a", F.col("node").alias("b")))
-    links = checkpointed(_linked(checkpointed(pairs), sets, percent))
+    links = _kept_narrow(_linked(_kept_narrow(pairs), sets, percent))
     groups = connected_components(nodes, links, "a", "b")
     # Each document and one of another component in its bucket.
     open_ = _open_buckets(members, groups)
     other = F.when(F.col("component") == F.col("low.component"), F.col("high.node")).otherwise(
         F.col("low.node"))
     pairs = open_.select(other.alias("a"), F.col("node").alias("b")).distinct()
-    links = links.unionByName(checkpointed(_linked(checkpointed(pairs), sets, percent)))
+    links = links.unionByName(_kept_narrow(_linked(_kept_narrow(pairs), sets, percent)))
     groups = connected_components(nodes, links, "a", "b")
     # Whatever may still link two components.
     pairs = _pairs_between(_open_buckets(members, groups), sets, percent)
-    links = links.unionByName(checkpointed(_linked(checkpointed(pairs), sets, percent)))
+    links = links.unionByName(_kept_narrow(_linked(_kept_narrow(pairs), sets, percent)))
     groups = connected_components(nodes, links, "a", "b")
 
     found = (classes.join(groups, "node", "left")
