@@ -267,6 +267,58 @@ def test_small_hosts_have_templates_whatever_their_first_page(spark):
         "", "Not found", "Story 2", "Story 3", "Story 4", "Item 5", "Item 6"]
 
 
+def test_words_that_articles_share_stay_in_them(spark):
+    quote = "<blockquote>All are welcome</blockquote>"
+    def page(i):
+        return (f"<nav>Menu</nav><article><h1>Title {i}</h1><p>Story {i}</p><h2>Summary</h2><p>Same words</p>{quote}"
+                f"<p>End {i}</p><p>Share this page</p></article><footer>Press</footer>")
+    table = spark.createDataFrame([(i, f"http://h{i // 12}.example/", page(i)) for i in range(14)],
+                                  "page_id long, url string, html string")
+    got = rows(page_text.extract_text(table), "page_id")
+    assert all(r["text"] == f"Title {i}\nStory {i}\nSummary\nSame words\nAll are welcome\nEnd {i}"
+               for i, r in got.items())
+
+
+def test_pages_of_many_blocks_depths_and_shapes(spark):
+    press = "<section>Printed by the example press</section>"
+    def letters(i):
+        return "".join(chr(97 + int(d)) for d in str(i))
+    data = ["<ul>" + "".join(f"<li>Item {k}" for k in range(5000)),
+            "<div>" * 5000 + "Deep",
+            "".join(f"<h2>Part {k}</h2><p>Text {k}</p>" for k in range(5000))]
+    # More shapes than are joined at a time, all with the same line below.
+    data += [f"<div class={letters(i)}><p>Story {i}</p></div>{press}" for i in range(150)]
+    table = spark.createDataFrame([(i, "http://h.example/", h) for i, h in enumerate(data)],
+                                  "page_id long, url string, html string")
+    got = rows(page_text.extract_text(table), "page_id")
+    assert got[0]["text"] == "\n".join(f"Item {k}" for k in range(5000)) and got[1]["text"] == "Deep"
+    assert got[2]["text"] == "\n".join(f"Part {k}\nText {k}" for k in range(5000))
+    assert [got[i + 3]["text"] for i in range(150)] == [f"Story {i}" for i in range(150)]
+
+
+def test_alignment_finds_the_largest_match():
+    def tree(rng):
+        nodes = [(-1, "")]
+        for _ in range(rng.randrange(9)):
+            nodes.append((rng.randrange(len(nodes)), rng.choice("abc")))
+        return tuple(nodes)
+    def largest(a, b, i=0, k=0):
+        if a[i][1] != b[k][1]:
+            return 0
+        left, right = ([n for n, node in enumerate(t) if node[0] == parent] for t, parent in ((a, i), (b, k)))
+        best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
+        for x, y in itertools.product(range(len(left)), range(len(right))):
+            best[x + 1][y + 1] = max(best[x][y + 1], best[x + 1][y],
+                                     best[x][y] + largest(a, b, left[x], right[y]))
+        return best[-1][-1] + 1
+    rng = random.Random(3)
+    for _ in range(500):
+        a, b = tree(rng), tree(rng)
+        matched = page_text.align(a, b)
+        assert len(matched) == len(set(matched.values())) == largest(a, b)
+        assert all(a[i][1] == b[k][1] and matched.get(a[i][0], -1) == b[k][0] for i, k in matched.items())
+
+
 @pytest.mark.parametrize("result", [
     exact_dedup.exact_duplicates, line_dedup.drop_shared_lines, substring_dedup.drop_repeated_passages,
     near_dedup.near_duplicates, lambda d: mixing.mix_sources(d, [1]), lambda d: byte_bpe.encode_texts(d, {}),

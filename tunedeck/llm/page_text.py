@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from bisect import bisect_left
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from hashlib import blake2b
 from html.parser import HTMLParser
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.joins import heavy_keys
@@ -23,6 +24,10 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
     pre section summary table tbody td tfoot th thead tr ul""".split())
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements whose start ends an open one of the same group, up to the element that holds both.
+CLOSES = {tag: (group, holders) for group, holders in (
+    (("li",), ("ul", "ol", "menu")), (("dt", "dd"), ("dl",)), (("td", "th"), ("tr", "table")),
+    (("tr",), ("table", "thead", "tbody", "tfoot"))) for tag in group}
 #: Elements that never hold an article's text.
 ASIDE = frozenset("""aside button canvas footer head iframe menu nav noscript object script select
     style svg template textarea title""".split())
@@ -35,8 +40,8 @@ AROUND = frozenset("""ad ads advert adverts advertisement advertising banner bre
 #: A text is template if this share of a host's pages with its slot has it there,
 #: of at least so many pages, while the pages' texts as a whole differ.
 SAME_TEXT, MIN_PAGES, SAME_PAGE = 0.9, 2, 0.5
-#: A host's tree joins so many of its pages' commonest shapes.
-SHAPES = 32
+#: So many trees of a host are joined at a time.
+TREES = 64
 
 #: What a block's elements and their names hint at.
 PLAIN, ARTICLE, OUTSIDE = 0, 1, 2
@@ -48,16 +53,17 @@ HINT_CHARS, OUTSIDE_TIMES = 200, 20
 class Page(HTMLParser):
     """A page's blocks of text and the tree of elements that hold them.
 
-    Neighbours with the same tag, id and class share one node, so lists and
-    paragraphs of any length take one slot.  ``nodes`` has (parent, label) per
-    node, ``blocks`` (node, hint, text).
+    Elements below one parent that have the same tag, id and class, numbers
+    aside, share one node, so lists and paragraphs of any length take one slot
+    each.  ``nodes`` has (parent, label) per node, ``blocks`` (node, hint, text).
     """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.nodes: list[tuple[int, str]] = [(-1, "")]
         self.blocks: list[tuple[int, int, str]] = []
-        self._last_child: dict[int, int] = {}
+        self._node_of: dict[tuple[int, str], int] = {}
+        self._open_tags: Counter = Counter()
         self._text: list[str] = []
         # Open elements: tag, node, whether never text, the hint, and that of the block.
         self._open = [("", 0, False, PLAIN, PLAIN)]
@@ -75,8 +81,12 @@ class Page(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in BLOCKS:
             self._end_block()
-            if any(t == "p" for t, *_ in self._open):
-                self._close("p")
+            self._close("p")
+            group, holders = CLOSES.get(tag, ((), ()))
+            if any(self._open_tags[t] for t in group):
+                inner = next(t for t, *_ in reversed(self._open) if t in group or t in holders)
+                if inner in group:
+                    self._close(inner)
         elif tag == "br":
             self._text.append(" ")
         if tag in VOID:
@@ -91,19 +101,19 @@ class Page(HTMLParser):
         elif tag in ("article", "main") and hint == PLAIN:
             hint = ARTICLE
         if tag in BLOCKS:
-            label, last = f"{tag} {names}".strip(), self._last_child.get(node)
-            if last is None or self.nodes[last][1] != label:
-                last = len(self.nodes)
-                self.nodes.append((node, label))
-                self._last_child[node] = last
-            node, of_block = last, hint
+            place = node, f"{tag} {re.sub('[0-9]+', '0', names)}".strip()
+            if place not in self._node_of:
+                self._node_of[place] = len(self.nodes)
+                self.nodes.append(place)
+            node, of_block = self._node_of[place], hint
         self._open.append((tag, node, never or tag in ASIDE, hint, of_block))
+        self._open_tags[tag] += 1
 
     def _close(self, tag: str) -> None:
-        for i in range(len(self._open) - 1, 0, -1):
-            if self._open[i][0] == tag:
-                del self._open[i:]
-                return
+        last = None if self._open_tags[tag] else tag
+        while last != tag:
+            last = self._open.pop()[0]
+            self._open_tags[last] -= 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -121,42 +131,50 @@ class Page(HTMLParser):
 def align(tree: tuple[tuple[int, str], ...], other: tuple[tuple[int, str], ...]) -> dict[int, int]:
     """Simple tree matching: the largest order-keeping match between two trees
     in which matched nodes have equal labels and matched parents."""
-    def children(nodes):
-        below = [[] for _ in nodes]
-        for i, (parent, _) in enumerate(nodes[1:], 1):
-            below[parent].append(i)
-        return below
-    below, other_below = children(tree), children(other)
-
-    def match(a: int, b: int) -> tuple[int, tuple]:
-        if tree[a][1] != other[b][1]:
-            return 0, ()
-        row = [(0, ())] * (len(other_below[b]) + 1)
-        for i in below[a]:
-            new = [(0, ())]
-            for j, k in enumerate(other_below[b], 1):
-                size, pairs = match(i, k)
-                both = (row[j - 1][0] + size, (row[j - 1][1], pairs))
-                new.append(max(row[j], new[j - 1], both, key=lambda x: x[0]))
-            row = new
-        return row[-1][0] + 1, ((a, b), row[-1][1])
-
-    matched, left = {}, [match(0, 0)[1]]
+    below: list[list[int]] = [[] for _ in tree]
+    for i, (parent, _) in enumerate(tree[1:], 1):
+        below[parent].append(i)
+    alike = defaultdict(list)
+    for k, place in enumerate(other):
+        alike[place].append(k)
+
+    # Nodes can match if their labels do and their parents can; inner pairs come later.
+    inner: dict[tuple[int, int], list] = {(0, 0): []}
+    found = [(0, 0)]
+    for a, b in found:
+        inner[a, b] = [(i, k) for i in below[a] for k in reversed(alike.get((b, tree[i][1]), ()))]
+        found += inner[a, b]
+    size, chosen = {}, {}
+    for pair in reversed(found):
+        # The best matches of children so far, by the last node they take; both lists rise.
+        ends, best = [-1], [(0, None)]
+        for i, k in inner[pair]:
+            at = bisect_left(ends, k)
+            total, after = best[at - 1][0] + size[i, k], at
+            while after < len(ends) and best[after][0] <= total:
+                after += 1
+            if after > at or at == len(ends) or ends[at] != k:
+                ends[at:after], best[at:after] = [k], [(total, ((i, k), best[at - 1][1]))]
+        size[pair], chosen[pair] = best[-1][0] + 1, best[-1][1]
+
+    matched, left = {}, [(0, 0)]
     while left:
-        x = left.pop()
-        if x and isinstance(x[0], int):
-            matched[x[0]] = x[1]
-        else:
-            left.extend(x)
+        pair = left.pop()
+        matched[pair[0]] = pair[1]
+        rest = chosen[pair]
+        while rest:
+            child, rest = rest
+            left.append(child)
     return matched
 
 
-def joined_tree(shapes: list[tuple[tuple[tuple[int, str], ...], int]]) -> list[tuple[int, str, int]]:
-    """One tree with the nodes of all ``shapes`` (tree, pages): each is aligned
-    with what the ones before it gave, and nodes without a match are added
-    after their left neighbour.  Returns (parent, label, pages) per node."""
+def joined_tree(trees: Iterable[list[tuple[int, str, int]]]) -> list[tuple[int, str, int]]:
+    """One tree with the nodes of all ``trees``, given and returned as (parent,
+    label, pages) per node: each is aligned with what the ones before it gave,
+    and nodes without a match are added after their left neighbour."""
     tree, pages = [(-1, "")], [0]
-    for shape, n in shapes:
+    for given in trees:
+        shape = tuple((parent, label) for parent, label, _ in given)
         place = dict(align(shape, tuple(tree)))
         below: list[list[int]] = [[] for _ in tree]
         for i, (parent, _) in enumerate(tree[1:], 1):
@@ -171,7 +189,7 @@ def joined_tree(shapes: list[tuple[tuple[tuple[int, str], ...], int]]) -> list[t
                 pages.append(0)
                 below.append([])
             left[parent] = place[i]
-            pages[place[i]] += n
+            pages[place[i]] += given[i][2]
         # Number the nodes in reading order again.
         order, open_ = [], [0]
         while open_:
@@ -224,8 +242,8 @@ def _shapes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _joined(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kind = pa.list_(pa.struct([("parent", pa.int32()), ("label", pa.string()), ("pages", pa.int64())]))
     for batch in batches:
-        trees = [joined_tree([(_tree(s["nodes"]), s["n"]) for s in shapes])
-                 for shapes in batch["shapes"].to_pylist()]
+        trees = [joined_tree([tuple(node.values()) for node in t["tree"]] for t in trees)
+                 for trees in batch["trees"].to_pylist()]
         yield pa.RecordBatch.from_arrays(
             [batch["host"], pa.array([[{"parent": a, "label": b, "pages": n} for a, b, n in t]
                                       for t in trees], kind)], ["host", "tree"])
@@ -267,7 +285,7 @@ def _slots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(
             [pa.array(c, kind) for c, kind in zip(
                 columns, (pa.string(), pa.int32(), pa.int64(), pa.int64(), pa.int64()), strict=True)],
-            ["host", "slot", "text", "chars", "at_least"])
+            ["host", "slot", "text", "chars", "pages_with"])
 
 
 def _content(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -280,26 +298,31 @@ def _content(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 host["varying"] = _varying(host["slots"] or [], host["template"])
             matched = align(_tree(page["nodes"]), host["nodes"])
             blocks = [(matched.get(b["node"]), b["hint"], b["text"]) for b in page["blocks"]]
-            texts.append("\n".join(_article([b for b in blocks if (
-                b[0], _digest(b[2])) not in host["template"]], host["varying"])))
+            texts.append("\n".join(_article(blocks, host["template"], host["varying"])))
         yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())],
                                          ["page_id", "url", "text"])
 
 
-def _article(blocks: list[tuple[int | None, int, str]], varying: dict[int, float]) -> list[str]:
+def _article(blocks: list[tuple[int | None, int, str]], template: set[tuple[int, int]],
+             varying: dict[int, float]) -> list[str]:
     """Of (slot, hint, text), the texts under the hint whose slots hold most
-    varying text, the hint itself counting as some more or less."""
+    varying text, the hint itself counting as some more or less; without the
+    template texts before the first and after the last that varies."""
+    varies = [(slot, _digest(text)) not in template for slot, _, text in blocks]
+    own = [block for block, is_own in zip(blocks, varies, strict=True) if is_own]
     weights = {PLAIN: 0.0, ARTICLE: 0.0, OUTSIDE: 0.0}
-    for slot, hint in {b[:2] for b in blocks if b[0] in varying}:
+    for slot, hint in {b[:2] for b in own if b[0] in varying}:
         weights[hint] += varying[slot]
-    for slot, hint, text in blocks:
+    for slot, hint, text in own:
         if slot not in varying:
             weights[hint] += len(text)
-    if any(hint == ARTICLE for _, hint, _ in blocks):
+    if any(hint == ARTICLE for _, hint, _ in own):
         weights[ARTICLE] += HINT_CHARS
     weights[OUTSIDE] = (weights[OUTSIDE] - HINT_CHARS) / OUTSIDE_TIMES
     best = max(weights, key=weights.get)
-    return [text for _, hint, text in blocks if hint == best]
+    part = [(text, is_own) for (_, hint, text), is_own in zip(blocks, varies, strict=True) if hint == best]
+    ends = [i for i, (_, is_own) in enumerate(part) if is_own]
+    return [text for text, _ in part[ends[0]:ends[-1] + 1]] if ends else []
 
 
 def _varying(slots: list[dict], template: set[tuple[int, int]]) -> dict[int, float]:
@@ -317,14 +340,35 @@ def _template(slots: list[dict]) -> set[tuple[int, int]]:
             for t in s["texts"] if t["n"] >= SAME_TEXT * s["pages"]}
 
 
+def _host_trees(pages: DataFrame) -> DataFrame:
+    """(host, tree): the shapes of each host's pages joined into one tree,
+    ``TREES`` at a time, so that no task holds all shapes of a large host."""
+    trees = checkpointed(
+        pages.select("host", "html").mapInArrow(_shapes, f"host string, nodes {_TREE}, n long")
+        .groupBy("host", "nodes").agg(F.sum("n").alias("n"))
+        .select("host", F.transform("nodes", lambda x: F.struct(
+            x["parent"].alias("parent"), x["label"].alias("label"), F.col("n").alias("pages"))).alias("tree")))
+    while True:
+        most = trees.groupBy("host").count().agg(F.max("count")).first()[0] or 0
+        parts = max(1, -(-most // TREES))
+        commonest_first = F.sort_array(F.collect_list(F.struct(F.col("tree")[0]["pages"], "tree")), asc=False)
+        trees = checkpointed(
+            trees.groupBy("host", F.pmod(F.xxhash64("tree"), F.lit(parts)).alias("part"))
+            .agg(commonest_first.alias("trees")).select("host", "trees")
+            .mapInArrow(_joined, "host string, tree array<struct<parent:int,label:string,pages:long>>"))
+        if parts == 1:
+            return trees
+
+
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
                  html_col: str = "html") -> DataFrame:
     """(page_id, url, text): the article of each page, one line per block.
 
-    The commonest shapes of a host's pages, empty pages aside, are joined into
-    one tree, and every page is aligned with it by simple tree matching.  A text
-    that nearly all pages of the host have in the same slot is template, also
-    between paragraphs that vary.
+    The shapes of a host's pages, empty pages aside, are joined into one tree,
+    and every page is aligned with it by simple tree matching.  A text that
+    nearly all pages of the host have in the same slot is template.  What stands
+    between varying texts of the article stays all the same: articles may share
+    a subheading or quote the same words.
 
     What varies is split by hints: inside ``article`` or ``main``; inside forms,
     page headers and what classes and ids call adverts, comments and the like;
@@ -350,24 +394,18 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
                          F.col(html_col).alias("html"))
     heavy = heavy_keys(given, "host")
     parsed = given.mapInArrow(_parsed, _PARSED)
-    by_count = Window.partitionBy("host").orderBy(F.desc("n"), F.xxhash64("nodes"))
-    trees = checkpointed(
-        given.select("host", "html").mapInArrow(_shapes, f"host string, nodes {_TREE}, n long")
-        .groupBy("host", "nodes").agg(F.sum("n").alias("n"))
-        .withColumn("_rank", F.row_number().over(by_count)).where(F.col("_rank") <= SHAPES)
-        .groupBy("host").agg(F.sort_array(F.collect_list(F.struct("n", "nodes")), asc=False).alias("shapes"))
-        .mapInArrow(_joined, "host string, tree array<struct<parent:int,label:string,pages:long>>"))
+    trees = _host_trees(given)
 
     def extracted(rows: DataFrame, looked_up: Callable[[DataFrame], DataFrame]) -> DataFrame:
         # Both uses take all columns, so that they share one shuffle of the pages.
         found = (rows.join(looked_up(trees), "host", "left")
                  .select("page_id", "url", "host", "nodes", "blocks", "tree"))
         has_text, n = F.col("text").isNotNull(), F.col("n")
-        # Pages of the common shapes alone rule out most texts, so few are listed.
-        common = has_text & (F.col("slot") > 0) & (n >= F.greatest(F.lit(MIN_PAGES), SAME_TEXT * F.col("at_least")))
-        slots = (found.mapInArrow(_slots, "host string, slot int, text long, chars long, at_least long")
+        # Texts that less than half of the pages with the slot have are no template and not listed.
+        common = has_text & (F.col("slot") > 0) & (n >= F.greatest(F.lit(MIN_PAGES), F.col("pages_with") / 2))
+        slots = (found.mapInArrow(_slots, "host string, slot int, text long, chars long, pages_with long")
                  .groupBy("host", "slot", "text").agg(F.count(F.lit(1)).alias("n"), F.max("chars").alias("chars"),
-                                                     F.max("at_least").alias("at_least"))
+                                                     F.max("pages_with").alias("pages_with"))
                  .groupBy("host", "slot").agg(
                      F.max(F.when(~has_text, n)).alias("pages"), F.max(F.when(has_text, n)).alias("most"),
                      F.sum(n * F.col("chars")).alias("chars"),
