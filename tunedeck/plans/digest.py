@@ -9,6 +9,7 @@ a job running on day d would have seen.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
@@ -227,26 +228,27 @@ def digest_status(feed_dates: DataFrame, credits: DataFrame,
 
 
 def digest_parts(album_rows: DataFrame, single_rows: DataFrame,
-                 max_cards: int = DEFAULT_MAX_CARDS) -> DataFrame:
+                 max_cards: int = DEFAULT_MAX_CARDS, per: Sequence[str] = ()) -> DataFrame:
     """Cards in digest order (albums by rank, then singles by rank) with the
     message part each falls into; every part but the last holds max_cards.
 
     One ranking over both sections: a card's position is its place among the
     day's cards ordered by section, score (nulls last) and id, which equals
     the album rank, or the album count plus the single rank.  Ranked or
-    unranked card rows may be passed.
+    unranked card rows may be passed.  ``per`` names columns of the rows whose
+    values get digests of their own.
     """
-    cards = (album_rows.select("run_date", F.lit(0).alias("_section"),
+    cards = (album_rows.select("run_date", *per, F.lit(0).alias("_section"),
                                F.lit("albums").alias("section"),
                                F.col("album_id").alias("card_id"), "score")
-             .unionByName(single_rows.select("run_date", F.lit(1).alias("_section"),
+             .unionByName(single_rows.select("run_date", *per, F.lit(1).alias("_section"),
                                              F.lit("singles").alias("section"),
                                              F.col("track_id").alias("card_id"), "score")))
-    placed = number_rows(cards, ["run_date"],
+    placed = number_rows(cards, ["run_date", *per],
                          [F.col("_section").asc(), F.col("score").desc_nulls_last(),
                           F.col("card_id").asc()], "position")
     return placed.select(
-        "run_date", "position",
+        "run_date", *per, "position",
         (F.floor((F.col("position") - 1) / max_cards) + 1).cast("bigint").alias("part"),
         "section", "card_id")
 
@@ -328,16 +330,17 @@ def message_id(run_date: Column, part: Column) -> Column:
 
 def digest_messages(parts: DataFrame, album_html: DataFrame, single_html: DataFrame,
                     title: str = DEFAULT_TITLE, sender: str = DEFAULT_SENDER,
-                    subject: str = DEFAULT_SUBJECT) -> DataFrame:
+                    subject: str = DEFAULT_SUBJECT, per: Sequence[str] = ()) -> DataFrame:
     """One HTML message per digest part: title, then the album section and the
     single section, each only when the part holds such cards.  A part holds at
-    most max_cards cards, so each message is assembled from a bounded group."""
+    most max_cards cards, so each message is assembled from a bounded group.
+    ``per`` is as in ``digest_parts``."""
     html = (album_html.select("run_date", F.lit("albums").alias("section"),
                               F.col("album_id").alias("card_id"), "html")
             .unionByName(single_html.select("run_date", F.lit("singles").alias("section"),
                                             F.col("track_id").alias("card_id"), "html")))
     placed = parts.join(html, ["run_date", "section", "card_id"])
-    grouped = (placed.groupBy("run_date", "part")
+    grouped = (placed.groupBy("run_date", *per, "part")
                .agg(F.array_sort(F.collect_list(F.struct("position", "section", "html"))).alias("_c")))
 
     def section(name: str, heading: str) -> Column:
@@ -351,7 +354,7 @@ def digest_messages(parts: DataFrame, album_html: DataFrame, single_html: DataFr
                     section("singles", "Singles"), F.lit("</body></html>"))
     return grouped.select(
         message_id(F.col("run_date"), F.col("part")).alias("message_id"),
-        "run_date", "part", F.lit(sender).alias("from_address"),
+        "run_date", *per, "part", F.lit(sender).alias("from_address"),
         F.lit(sender).alias("to_address"), F.lit(subject).alias("subject"),
         body.alias("html"), F.size("_c").cast("bigint").alias("cards"),
         F.size(F.filter("_c", lambda c: c["section"] == "albums")).cast("bigint").alias("album_cards"),

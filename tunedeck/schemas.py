@@ -108,5 +108,9 @@ MESSAGES = _fields(("message_id", StringType()), ("run_date", DateType()),
 DELIVERIES = _fields(("message_id", StringType()), ("run_date", DateType()),
                      ("part", LongType()), ("email_address", StringType()))
 
+OUTBOX = {"messages": MESSAGES, "deliveries": DELIVERIES,
+          "personal_messages": StructType([*MESSAGES.fields, StructField("genre", StringType())]),
+          "personal_deliveries": DELIVERIES}
+
 # Which publish of each outbox table counts for a run date: its largest number.
 PUBLISHED = _fields(("run_date", DateType()), ("table_name", StringType()), ("publish", LongType()))
