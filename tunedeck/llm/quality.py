@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from .words import Words, text_runs
 
-#: Labelled and unlabelled documents on which the classifier is fitted, at most.
-MAX_LABELLED, MAX_POOL = 10_000, 10_000
 #: Columns into which language and source names are hashed.
 LANG_SLOTS, SOURCE_SLOTS = 16, 64
 
@@ -143,14 +141,15 @@ def _scored(fitted: list[LinearView], prior: float):
     return scored
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, min_quality: float = 0.5) -> DataFrame:
+def score_quality(docs: DataFrame, labels: DataFrame, min_quality: float = 0.5,
+                  max_labelled: int = 10_000, max_pool: int = 10_000) -> DataFrame:
     """Per document: the calibrated chance of good quality by its text, by its
     metadata and by both, and whether it is kept.
 
     ``docs`` has doc_id, text, lang, source and n_chars; ``labels`` has doc_id
     and quality, 1 for good and 0 for bad.  The classifiers are fitted on at
-    most 10,000 labelled and 10,000 unlabelled documents, drawn by a hash of
-    their ids; all documents are scored, where they are read.  The two views
+    most ``max_labelled`` labelled and ``max_pool`` unlabelled documents, drawn by
+    a hash of their ids; all documents are scored, where they are read.  The two views
     count as independent, so their log-odds add up.
 
     Texts without words, null ones included, are judged by metadata alone.
@@ -163,9 +162,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, min_quality: float = 0.5)
     rated = (labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id")
              .agg(F.min("quality").alias("label")))
     by_chance = F.xxhash64(F.lit(1), "doc_id")
-    sample = rated.join(docs.select("doc_id").distinct(), "doc_id").orderBy(by_chance).limit(MAX_LABELLED)
+    sample = rated.join(docs.select("doc_id").distinct(), "doc_id").orderBy(by_chance).limit(max_labelled)
     pool = (docs.select("doc_id").distinct().join(rated, "doc_id", "left_anti")
-            .orderBy(by_chance).limit(MAX_POOL).withColumn("label", F.lit(None).cast("int")))
+            .orderBy(by_chance).limit(max_pool).withColumn("label", F.lit(None).cast("int")))
     drawn = {r["doc_id"]: r["label"] for r in sample.unionByName(pool).collect()}
     if not {0, 1} <= set(drawn.values()):
         none = F.lit(None).cast("double")
