@@ -187,11 +187,12 @@ def _assembled(docs: pa.Table, coded: pa.Table, parts: int) -> pa.Table:
 
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id",
                  text_col: str = "text", then: Callable[[pa.Table], pa.Table] | None = None,
-                 schema: str = "doc_id long, ids array<int>") -> DataFrame:
+                 schema: str = "doc_id long, ids array<int>", chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """(doc_id, ids): each whole text as token ids, without special tokens.
 
-    Texts are dealt into chunks of about 32 MB and split into words in the task
-    that reads them, about a megabyte at a time.  The
+    Texts are dealt into chunks of about ``chunk_bytes`` and split into words in
+    the task that reads them, about a megabyte at a time.  A task holds one chunk
+    and its ids; smaller chunks take less memory and send more words.  The
     distinct words of all chunks are shuffled by word, so each is encoded once
     for the corpus, and their ids return to the chunks, where every document
     is put together in order.  The texts are shuffled once; what travels
@@ -207,7 +208,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), whole_text(F.col(text_col)).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // CHUNK_BYTES + 1)).cast("int")
+    chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // chunk_bytes + 1)).cast("int")
     dealt = (texts.withColumn("chunk", chunk).repartition("chunk").sortWithinPartitions("chunk")
              .select("chunk", "doc_id", "text"))
     # Takes all columns of ``dealt``, so that both uses share one shuffle.
