@@ -62,7 +62,8 @@ def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """(doc_id, n_tokens, ids) of every document, by the multilingual
     vocabulary in the folder that TOKENIZER_DIR names."""
     ranks = load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    return encode_texts(docs, ranks).select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
+    # Small chunks, as whole lists of ids leave the tasks here.
+    return encode_texts(docs, ranks, chunk_bytes=8 << 20).select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
 
 
 STAGES = [
