@@ -408,6 +408,22 @@ def republish_digests(spark: SparkSession, root: str, run_dates: list | None = N
     return ingest.publish(store, read_recipients(spark, root), run_dates, max_cards=max_cards)
 
 
+def retract_days(spark: SparkSession, root: str, days: list | None = None) -> DataFrame:
+    """Withdraw collection days from the stored catalog, by default the day
+    with the longest feed (the first of several), and restore what others say.
+
+    The stored catalog is that of all landed days, filled here in a new store.
+    """
+    landed = read_landed(spark, root)
+    store = CatalogStore(spark, scratch_dir(spark, "catalog"))
+    ingest.ingest(store, landed)
+    if days is None:
+        longest = (landed.feed.groupBy("collection_date").count()
+                   .orderBy(F.desc("count"), "collection_date").first())
+        days = [longest["collection_date"]] if longest else []
+    return ingest.retract(store, landed, days)
+
+
 # ---------------------------------------------------------------- estimates
 
 def approx_distinct_artists_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -498,3 +514,11 @@ def digest_status_stream(spark: SparkSession, root: str) -> DataFrame:
     work = _stream_once(spark, root, "status-stream", status_stream.start_sightings)
     streams.run_to_end(status_stream.start_status(spark, work))
     return status_stream.digest_status(spark, work)
+
+
+def digest_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The outbox after a streaming job ingested the landed files and published
+    every digest they reach: one row per message, with its deliveries."""
+    work = scratch_dir(spark, "digest-stream")
+    streams.run_to_end(streams.start_digests(spark, root, work, recipients_root=root))
+    return streams.published_messages(spark, work)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import feed_position
 from ..operators.ranking import number_rows
-from ..schemas import CATALOG_KEYS, CATALOG_TABLES, REPORT_TABLES
+from ..schemas import CATALOG_COLUMNS, CATALOG_KEYS, CATALOG_TABLES, REPORT_TABLES
 from ..session import checkpointed
 from ..sources.catalog_store import CatalogStore
 from ..sources.landed import Landed
@@ -125,6 +125,43 @@ def take_over(store: CatalogStore, tables: dict[str, DataFrame], last_day: date)
     return reduce(DataFrame.unionByName, counts)
 
 
+def retract(store: CatalogStore, landed: Landed, days: list[date]) -> DataFrame:
+    """Withdraw collection days that should never have been stored, and restore
+    what the other days say.  ``landed`` is everything that has landed.
+
+    Only keys first seen on these days can change: their first remaining
+    sighting takes over, and those without one go.  Withdrawing a day again
+    changes nothing; ingesting it again brings it back.  One row per table: keys
+    ``removed``, keys ``changed`` in another column, and ``rows`` left.
+    """
+    days, run_id = sorted(set(days)), uuid.uuid4().hex
+    counts = []
+    if days:
+        later = landed.for_dates(days[0], date.max)
+        rest = Landed(*(df.where(~F.col("collection_date").isin(days))
+                        for df in (later.feed, later.pages, later.profiles)))
+        staged = stage_catalog(rest, checkpointed(staging.feed_items(rest.feed, rest.pages, distinct_pages=False)))
+    # Releases go before the artists and links they need.
+    for table in reversed(CATALOG_TABLES):
+        removed = changed = 0
+        keys = CATALOG_KEYS[table]
+        lost = checkpointed(store.read(table).where(F.col("first_seen").isin(days)))
+        if not lost.isEmpty():
+            values = [c for c in CATALOG_COLUMNS[table].fieldNames() if c not in keys]
+            differs = reduce(lambda a, b: a | b, [~F.col(c).eqNullSafe(F.col(f"_old_{c}")) for c in values], F.lit(False))
+            old = lost.select(*keys, *[F.col(c).alias(f"_old_{c}") for c in values])
+            back = checkpointed(staged.table(table).join(old, keys).withColumn("_changed", differs)
+                                .withColumn("ingest_run", F.lit(run_id)))
+            gone = checkpointed(lost.join(back, keys, "left_anti"))
+            removed, changed = gone.count(), back.where("_changed").count()
+            store.revise(table, back)
+            store.withdraw(table, gone)
+        counts.append(store.read(table).agg(
+            F.lit(table).alias("table_name"), F.lit(removed).cast("bigint").alias("removed"),
+            F.lit(changed).cast("bigint").alias("changed"), F.count(F.lit(1)).alias("rows")))
+    return reduce(DataFrame.unionByName, counts)
+
+
 def feed_limit_coverage(landed: Landed, limits: list[int]) -> DataFrame:
     """Per feed limit and catalog table: the keys stored under the limit, and
     those that are stored only without it.
@@ -287,6 +324,37 @@ def publish(store: CatalogStore, recipients: DataFrame, run_dates: list, as_of:
                 "album_cards", "single_cards", "messages", "deliveries")]))
 
 
+def changed_digests(store: CatalogStore, run_id: str) -> list[date]:
+    """Run dates whose digests can differ through what one ingestion stored.
+
+    A digest holds what was first seen by its day, so a change counts from its
+    own day on.  It is followed from artists to tracks and albums, and from
+    tracks to albums; a release that moved to an earlier day counts on both.
+    """
+    rows = {table: store.versions(table) for table in CATALOG_TABLES}
+
+    def stored(table: str, key: str) -> DataFrame:
+        return rows[table].where(F.col("ingest_run") == run_id).select(key, F.col("first_seen").alias("since"))
+
+    def linked(table: str, changes: DataFrame, by: str, key: str) -> DataFrame:
+        return rows[table].join(changes, by).select(key, F.greatest("first_seen", "since").alias("since"))
+
+    def earliest(key: str, *changes: DataFrame) -> DataFrame:
+        return reduce(DataFrame.unionByName, changes).groupBy(key).agg(F.min("since").alias("since"))
+
+    artists = checkpointed(earliest("artist_id", stored("artists", "artist_id"), stored("artist_genre", "artist_id")))
+    tracks = checkpointed(earliest("track_id", stored("tracks", "track_id"), stored("track_artist", "track_id"),
+                                   linked("track_artist", artists, "artist_id", "track_id")))
+    albums = earliest("album_id", *[stored(t, "album_id") for t in ("albums", "album_artist", "album_track")],
+                      linked("album_artist", artists, "artist_id", "album_id"),
+                      linked("album_track", tracks, "track_id", "album_id"))
+    singles = rows["tracks"].where(F.col("single_collection_date").isNotNull())
+    days = (rows["albums"].join(albums, "album_id").select("first_seen", "since")
+            .unionByName(singles.join(tracks, "track_id").select("first_seen", "since"))
+            .where(F.col("first_seen") >= F.col("since")).select("first_seen").distinct())
+    return sorted(r[0] for r in days.collect())
+
+
 def daily_run(store: CatalogStore, landed: Landed, recipients: DataFrame,
               max_cards: int = digest.DEFAULT_MAX_CARDS, sender: str = digest.DEFAULT_SENDER,
               title: str = digest.DEFAULT_TITLE, subject: str = digest.DEFAULT_SUBJECT) -> DataFrame:
