@@ -2,26 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..operators.joins import lookup_join
 from ..session import checkpointed
 from .columns import lower_ascii, whole_text
-from .words import run_hashes, text_bytes, text_runs
 
 #: Characters of context, at most.
 ORDER = 5
-#: Counters for characters in context, and as many for contexts alone.
-SLOTS = 1 << 18
 #: Weight of the shorter context's estimate, in observations.
 BACK_OFF = 4.0
+#: A character's chance before anything is counted.
+UNSEEN = 1 / 256
 #: Steps of the score at which the threshold is set.
 STEP = 0.01
+#: Stands before an address; hosts and paths can't hold it.
+START = "#"
+#: Windows that hold this share of all characters are looked up without a shuffle.
+HOT_SHARE = 1 / 1000
 
 
 @dataclass(frozen=True)
@@ -46,57 +48,58 @@ def _first_rule(rules: list[Rule], value) -> Column:
     return found
 
 
-def _contexts(texts: pa.Array) -> tuple[np.ndarray, Iterator[tuple[np.ndarray, np.ndarray]]]:
-    """The text of each character, and for each context length the counters of
-    every character in context and of its context alone."""
-    data, offsets = text_bytes(texts)
-    owner = np.repeat(np.arange(len(texts)), np.diff(offsets))
-    at, first = np.arange(len(data)), offsets[owner]
-    values = data.astype(np.uint64) + np.uint64(1)
-
-    def by_order() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for order in range(ORDER + 1):
-            start = np.maximum(at - order, first)
-            seen, context = (run_hashes(values, start, end, 31 + order) % np.uint64(SLOTS)
-                             for end in (at + 1, at))
-            yield seen.astype(np.int64), context.astype(np.int64) + SLOTS
-    return owner, by_order()
-
-
-def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((2, 2 * SLOTS), np.int64)
-    for batch in batches:
-        for run in text_runs(batch, "address"):
-            owner, contexts = _contexts(run["address"])
-            blocked = run["blocked"].to_numpy(zero_copy_only=False)[owner]
-            for slots in contexts:
-                for slot in slots:
-                    for side in (0, 1):
-                        counts[side] += np.bincount(slot[blocked == side], minlength=2 * SLOTS)
-    used = np.flatnonzero(counts.any(axis=0))
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[0, used]), pa.array(counts[1, used])],
-                                     ["slot", "allowed", "blocked"])
-
-
-def _scores(counts: np.ndarray, texts: pa.Array) -> np.ndarray:
-    """How much likelier each text is among allowed URLs than among blocked
-    ones: the difference in log-likelihood per character."""
-    owner, contexts = _contexts(texts)
-    chance = np.full((2, len(owner)), 1 / 256)
-    for seen, context in contexts:
-        chance = (counts[:, seen] + BACK_OFF * chance) / (counts[:, context] + BACK_OFF)
-    gain = np.bincount(owner, np.log(chance[0]) - np.log(chance[1]), len(texts))
-    return gain / np.maximum(np.bincount(owner, minlength=len(texts)), 1)
-
-
-def _scored(counts: np.ndarray):
-    def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for run in text_runs(batch, "address"):
-                yield pa.RecordBatch.from_arrays(
-                    [*run.columns, pa.array(_scores(counts, run["address"]))],
-                    [*run.schema.names, "score"])
-    return scored
+def _windows(rows: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` and one window per character of each address: the character
+    with the ``ORDER`` ones before it."""
+    chars = rows.where(F.col("address") != "").select(
+        *columns, F.char_length("address").alias("_n"),
+        F.split(F.concat(F.lit(START * ORDER), "address"), "").alias("_chars"))
+    windows = F.transform(F.sequence(F.lit(0), F.col("_n") - 1),
+                          lambda i: F.concat(*[F.get("_chars", i + k) for k in range(ORDER + 1)]))
+    return chars.select(*columns, F.explode(windows).alias("window"))
+
+
+def _gains(windows: DataFrame) -> DataFrame:
+    """(window, gain): how much likelier a window's last character is after the
+    others in allowed addresses than in blocked ones, as a difference of logs.
+
+    ``windows`` has distinct windows with their ``allowed`` and ``blocked``
+    counts.  The chance after each context starts from that after the next
+    shorter one.  Joins and groups here hold one row per distinct character at
+    most, however often a context occurs.
+    """
+    sides = ("allowed", "blocked")
+    shorter = None
+    for order in range(ORDER + 1):
+        grams = (windows.groupBy(F.right("window", F.lit(order + 1)).alias("gram"))
+                 .agg(*[F.sum(side).alias(side) for side in sides]))
+        context = Window.partitionBy(F.substring("gram", 1, order))
+        grams = grams.select("gram", *sides, *[F.sum(side).over(context).alias(f"{side}_context") for side in sides])
+        if shorter is None:
+            grams = grams.select("*", *[F.lit(UNSEEN).alias(f"{side}_shorter") for side in sides])
+        else:
+            grams = grams.withColumn("end", F.substring("gram", 2, order)).join(shorter, "end")
+        chances = [((F.col(side) + BACK_OFF * F.col(f"{side}_shorter")) / (F.col(f"{side}_context") + BACK_OFF))
+                   .alias(f"{side}_shorter") for side in sides]
+        shorter = grams.select(F.col("gram").alias("end"), *chances)
+    return shorter.select(F.col("end").alias("window"),
+                          (F.log("allowed_shorter") - F.log("blocked_shorter")).alias("gain"))
+
+
+def _scores(parts: DataFrame) -> DataFrame:
+    """(row, score): the mean gain over an address's characters."""
+    learnt = F.col("rule").isNotNull() & ~F.col("held")
+    counted = checkpointed(
+        _windows(parts.withColumn("_learnt", learnt), "ruled", "_learnt").groupBy("window")
+        .agg(F.count_if(F.col("_learnt") & (F.col("ruled") == "allow")).alias("allowed"),
+             F.count_if(F.col("_learnt") & (F.col("ruled") == "block")).alias("blocked"),
+             F.count(F.lit(1)).alias("n")))
+    total = counted.agg(F.sum("n")).first()[0] or 0
+    # Shares of a whole: at most 1 / HOT_SHARE windows.
+    hot = [r[0] for r in counted.where(F.col("n") >= max(total * HOT_SHARE, 1)).select("window").collect()]
+    scored = lookup_join(_windows(parts, "row"), checkpointed(_gains(counted)), "window", hot)
+    # Sums differ in their last digits with the order of rows.
+    return scored.groupBy("row").agg(F.round(F.avg("gain"), 9).alias("score"))
 
 
 def _threshold(judged: DataFrame) -> float:
@@ -128,8 +131,9 @@ def filter_urls(pages: DataFrame, rules: list[Rule], id_col: str = "page_id",
     a threshold, calibrated on every fifth ruled URL, which the models do not
     count.
 
-    All ruled URLs are counted, into 524,288 hashed counters whatever the
-    number of pages; the counters and a histogram of scores reach the driver.
+    All ruled URLs are counted, each character in each context, in tables that
+    grow with the URLs.  Only the few windows that are very common and a
+    histogram of scores reach the driver.
 
     Null URLs and those without ``://`` have an empty host and path and score
     0.  If rules allow or block nothing, the threshold is 0.  Repeated rows
@@ -137,27 +141,19 @@ def filter_urls(pages: DataFrame, rules: list[Rule], id_col: str = "page_id",
     ignored.
     """
     url = F.col(url_col)
-    parts = (pages.select(F.col(id_col).alias("page_id"), lower_ascii(_after_scheme(url, 1)).alias("host"),
-                          _after_scheme(url, 2).alias("path"))
-             .withColumn("rule", _first_rule(rules, lambda r: r.host + r.path))
-             .withColumn("ruled", _first_rule(rules, lambda r: r.verdict))
-             .withColumn("address", F.concat("host", "path")))
-    ruled = parts.where(F.col("rule").isNotNull()).select(
-        "address", (F.col("ruled") == "block").cast("int").alias("blocked"),
-        (F.pmod(F.xxhash64("address"), F.lit(5)) == 0).alias("held"))
-    table = (ruled.where(~F.col("held")).mapInArrow(_counted, "slot long, allowed long, blocked long")
-             .groupBy("slot").agg(F.sum("allowed").alias("allowed"), F.sum("blocked").alias("blocked"))
-             .toArrow())
-    counts = np.zeros((2, 2 * SLOTS))
-    for side, name in enumerate(("allowed", "blocked")):
-        counts[side, table["slot"].to_numpy()] = table[name].to_numpy()
-    held = ruled.where("held").mapInArrow(
-        _scored(counts), "address string, blocked int, held boolean, score double")
-    threshold = _threshold(checkpointed(held.select("blocked", "score")))
-    scored = parts.mapInArrow(_scored(counts), "page_id long, host string, path string, rule string, "
-                              "ruled string, address string, score double")
+    parts = checkpointed(
+        pages.select(F.col(id_col).alias("page_id"), lower_ascii(_after_scheme(url, 1)).alias("host"),
+                     _after_scheme(url, 2).alias("path"))
+        .withColumn("rule", _first_rule(rules, lambda r: r.host + r.path))
+        .withColumn("ruled", _first_rule(rules, lambda r: r.verdict))
+        .withColumn("address", F.concat("host", "path"))
+        .withColumn("held", F.col("rule").isNotNull() & (F.pmod(F.xxhash64("address"), F.lit(5)) == 0))
+        .withColumn("row", F.monotonically_increasing_id()))
+    judged = checkpointed(parts.drop("address").join(_scores(parts), "row", "left").fillna(0.0, ["score"]))
+    threshold = _threshold(judged.where("held").select(
+        "score", (F.col("ruled") == "block").cast("int").alias("blocked")))
     by_model = F.when(F.col("score") >= threshold, "allow").otherwise("block")
-    return scored.select("page_id", "host", "path", "rule",
+    return judged.select("page_id", "host", "path", "rule",
                          F.coalesce("ruled", by_model).alias("verdict"), "score")
 
 
