@@ -104,3 +104,20 @@ def landed_frames(spark, feed, pages, profiles):
     return Landed(spark.createDataFrame(feed, schemas.RELEASE_FEED),
                   spark.createDataFrame(pages, schemas.TRACK_PAGES),
                   spark.createDataFrame(profiles, schemas.ARTIST_PROFILES))
+
+
+def shuffled(df, metric: str = "shuffleRecordsWritten") -> int:
+    """What the shuffles of a collected frame wrote: rows, or another metric
+    such as ``shuffleBytesWritten``."""
+    def total(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return total(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return total(node.plan())
+        if kind == "ReusedExchangeExec":
+            return 0
+        metrics, children = node.metrics(), node.children()
+        own = metrics.apply(metric).value() if metrics.contains(metric) else 0
+        return own + sum(total(children.apply(i)) for i in range(children.size()))
+    return total(df._jdf.queryExecution().executedPlan())

@@ -13,6 +13,8 @@ from tunedeck.plans import approx, graph, staging
 from tunedeck.session import checkpointed
 from tunedeck.sources.landed import read_landed
 
+from .helpers import shuffled
+
 
 @pytest.fixture(scope="module")
 def edges(spark, data_dir):
@@ -163,3 +165,24 @@ def test_graph_operators_on_a_graph_without_edges(spark):
     comps = {r["node"]: r["component"] for r in connected_components(nodes, no_edges).collect()}
     assert comps == {"a": "a", "b": "b"}
     assert graph.artist_collaboration_rank(no_edges).count() == 0
+
+
+def test_jaccard_top_k_compares_blocks_without_listing_pairs(spark, monkeypatch):
+    """Every artist works with a few of twenty hubs, so nearly all pairs share
+    one; what is shuffled must stay near the number of edges."""
+    rng = np.random.default_rng(5)
+    edges = sorted({(f"a{i:04d}", f"h{h:02d}") for i in range(600) for h in rng.integers(0, 20, 4)}
+                   | {(f"a{i:04d}", f"a{i + 1:04d}") for i in range(0, 598, 3)})
+    nb = defaultdict(set)
+    for a, b in edges:
+        nb[a].add(b)
+        nb[b].add(a)
+    expected = []
+    for a in nb:
+        ranked = sorted((-len(nb[a] & nb[b]) / len(nb[a] | nb[b]), b) for b in nb if b != a and nb[a] & nb[b])
+        expected += [(a, i + 1, b, -s) for i, (s, b) in enumerate(ranked[:5])]
+    monkeypatch.setattr("tunedeck.operators.graph.PAIRS_PER_TASK", 1000)
+    table = spark.createDataFrame(edges, "artist_a string, artist_b string")
+    similar = jaccard_top_k(table, 5, 50)
+    assert sorted(map(tuple, similar.collect())) == sorted(expected)
+    assert shuffled(similar) < 50 * len(edges)

@@ -8,15 +8,20 @@ short and a lost executor recomputes one step, not the whole history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import checkpointed
 from .joins import heavy_keys, lookup_join
+from .ranking import number_rows, top_n
+from .similarity import best_of_blocks
 
 #: Node and edge rows that one task reads; small graphs take few tasks a round.
 ROWS_PER_TASK = 250_000
 
+#: Pairs that one task lists when it looks for similar nodes.
+PAIRS_PER_TASK = 1 << 26
+
 
 def both_directions(edges: DataFrame, a: str = "artist_a", b: str = "artist_b") -> DataFrame:
     """Undirected edges as (src, dst) in both directions."""
@@ -97,61 +102,38 @@ def jaccard_top_k(edges: DataFrame, k: int = 5, heavy_degree: int | None = None)
     similarity of neighbour sets (ties: smaller id), among nodes sharing at
     least one neighbour.  Columns: node, position, other, similarity.
 
-    Exact without listing every pair of a hub's neighbours.  Neighbours with
-    degree above ``heavy_degree`` (default: the square root of twice the
-    edge count, at least 50) are heavy.
-    * Pairs sharing a light neighbour are listed through it: at most
-      ``heavy_degree`` squared pairs per light node.  Their shared heavy
-      neighbours are counted from small per-node sorted arrays.
-    * Pairs sharing only heavy neighbours: nodes with the same set of heavy
-      neighbours (a signature) share one count with any node, so within a
-      signature similarity only falls as degree grows; the ``k + 1``
-      lowest-degree members of each signature are the only ones that can be
-      in anyone's top ``k``.
-    A pair found both ways keeps its larger (exact) similarity.
+    Exact, without shuffling pairs of nodes.  The nodes are dealt into blocks
+    and each task compares two blocks, of which only the ``k`` best per node
+    leave it.  Neighbours with degree above ``heavy_degree`` (default: four
+    times the square root of twice the edge count, at least 50) are heavy.
+    * Pairs sharing a light neighbour are listed through it.
+    * Pairs sharing only heavy neighbours are compared per set of heavy
+      neighbours, not per node (see ``similarity``).
     """
     arcs = checkpointed(both_directions(edges, "artist_a", "artist_b").distinct())
-    deg = checkpointed(arcs.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-                       .withColumnRenamed("src", "node"))
+    # Nodes are numbered in the order of their ids, so ties can go by number.
+    nodes = checkpointed(number_rows(
+        arcs.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).cast("int").alias("deg")),
+        [], [F.col("id").asc()], "node").withColumn("node", F.col("node").cast("int")))
     if heavy_degree is None:
-        n_arcs = deg.agg(F.sum("deg")).first()[0] or 0
-        heavy_degree = max(50, int(n_arcs ** 0.5))
-    via = arcs.join(deg.select(F.col("node").alias("dst"), F.col("deg").alias("_wdeg")), "dst")
-    heavy_sets = (via.where(F.col("_wdeg") > heavy_degree).groupBy("src")
-                  .agg(F.array_sort(F.collect_list("dst")).alias("hs"))
-                  .withColumnRenamed("src", "node"))
-    info = deg.join(heavy_sets, "node", "left").select(
-        "node", "deg", F.coalesce("hs", F.array().cast("array<string>")).alias("hs"))
-
-    # Pairs through light neighbours, with their light-neighbour count.
-    light = via.where(F.col("_wdeg") <= heavy_degree).select(
-        F.col("dst").alias("w"), F.col("src").alias("a"))
-    light_pairs = (light.join(light.withColumnRenamed("a", "b"), "w")
-                   .where(F.col("a") != F.col("b"))
-                   .groupBy("a", "b").agg(F.count(F.lit(1)).alias("c_light")))
-    ia = info.select(F.col("node").alias("a"), F.col("deg").alias("da"), F.col("hs").alias("ha"))
-    ib = info.select(F.col("node").alias("b"), F.col("deg").alias("db"), F.col("hs").alias("hb"))
-    listed = (light_pairs.join(ia, "a").join(ib, "b")
-              .select("a", "b", "da", "db",
-                      (F.col("c_light") + F.size(F.array_intersect("ha", "hb"))).alias("c")))
-
-    # Pairs through heavy neighbours only: best members per signature.
-    signed = info.where(F.size("hs") > 0)
-    best = signed.withColumn("_r", F.row_number().over(
-        Window.partitionBy("hs").orderBy("deg", "node"))).where(F.col("_r") <= k + 1)
-    by_hub = signed.select("hs", F.explode("hs").alias("w")).distinct()
-    reach = (signed.select(F.col("node").alias("a"), F.col("deg").alias("da"),
-                           F.col("hs").alias("ha"), F.explode("hs").alias("w"))
-             .join(by_hub, "w").select("a", "da", "ha", "hs").distinct())
-    hub_only = (reach.join(best.select("hs", F.col("node").alias("b"), F.col("deg").alias("db")), "hs")
-                .where(F.col("a") != F.col("b"))
-                .select("a", "b", "da", "db", F.size(F.array_intersect("ha", "hs")).alias("c")))
-
-    sims = (listed.unionByName(hub_only)
-            .withColumn("similarity", F.col("c") / (F.col("da") + F.col("db") - F.col("c")))
-            .groupBy("a", "b").agg(F.max("similarity").alias("similarity")))
-    w = Window.partitionBy("a").orderBy(F.col("similarity").desc(), F.col("b"))
-    return (sims.withColumn("position", F.row_number().over(w).cast("bigint"))
-            .where(F.col("position") <= k)
-            .select(F.col("a").alias("node"), "position", F.col("b").alias("other"),
-                    "similarity"))
+        heavy_degree = max(50, int(4 * arcs.count() ** 0.5))
+    is_light = F.col("_via_deg") <= heavy_degree
+    rows = checkpointed(
+        arcs.join(nodes.select(F.col("id").alias("dst"), F.col("node").alias("_via"), F.col("deg").alias("_via_deg")), "dst")
+        .groupBy(F.col("src").alias("id"))
+        .agg(F.collect_list(F.when(is_light, F.col("_via"))).alias("light"),
+             F.collect_list(F.when(~is_light, F.col("_via"))).alias("heavy"))
+        .join(nodes, "id").select("node", "deg", "light", "heavy"))
+    pairs = nodes.where(F.col("deg") <= heavy_degree).agg(F.sum(F.col("deg").cast("double") ** 2)).first()[0] or 0
+    blocks = int((pairs / PAIRS_PER_TASK) ** 0.5) + 1
+    own, each = F.col("node") % blocks, F.sequence(F.lit(0), F.lit(blocks - 1))
+    met = rows.select("*", F.explode(F.concat(
+        F.transform(each, lambda x: F.struct(own.alias("a"), x.alias("b"), F.lit(True).alias("asks"))),
+        F.transform(each, lambda x: F.struct(x.alias("a"), own.alias("b"), F.lit(False).alias("asks"))))).alias("_in"))
+    # Small rows, long work: a fixed number of tasks keeps the groups apart.
+    best = (met.select("_in.*", "node", "deg", "light", "heavy").repartition(4 * blocks ** 2, "a", "b")
+            .groupBy("a", "b").applyInArrow(best_of_blocks(k), "node int, other int, similarity double"))
+    top = top_n(best, ["node"], [F.col("similarity").desc(), F.col("other")], k, "position")
+    return (top.join(nodes.select("node", "id"), "node")
+            .join(nodes.select(F.col("node").alias("other"), F.col("id").alias("_other")), "other")
+            .select(F.col("id").alias("node"), "position", F.col("_other").alias("other"), "similarity"))
