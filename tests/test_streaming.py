@@ -184,3 +184,12 @@ def test_repeated_micro_batch_leaves_the_status_unchanged(spark, data_dir):
     streams.run_to_end(status_stream.start_status(spark, work))
     assert sorted(status_stream.digest_status(spark, work).collect()) == before
     assert status_stream.rebuild_requests(spark, work) == [r["run_date"] for r in before]
+
+
+def test_status_state_is_kept_without_calling_python_per_key(spark, data_dir):
+    work = tempfile.mkdtemp(prefix="work-", dir=spark.conf.get("spark.checkpoint.dir"))
+    streams.run_to_end(status_stream.start_sightings(spark, f"{data_dir}/sf0.001", work))
+    query = status_stream.start_status(spark, work)
+    streams.run_to_end(query)
+    plan = query._jsq.explainInternal(False)
+    assert "StateStoreSave" in plan and "InPandas" not in plan

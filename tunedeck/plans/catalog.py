@@ -55,21 +55,22 @@ def stage_albums(feed: DataFrame) -> DataFrame:
 def stage_tracks(items: DataFrame) -> DataFrame:
     """Tracks at their first sighting; single-only columns set when that
     sighting is a single."""
-    first = F.min(F.struct(
-        "collection_date", "feed_pos", "item_pos",
-        F.col("album_type"), F.col("track_name"), F.col("preview_url"),
-        F.col("track_number"), F.col("release_date"),
-        F.col("image_url"))).alias("s")
+    order = ["collection_date", "feed_pos", "item_pos", "album_type"]
+    names = [*order, "track_name", "preview_url"]
     single = F.col("s.album_type") == "single"
+    # Three minimums of one order, each continuing the one before: readers that
+    # need only days or names don't carry the rest through the shuffle.
     return (items.where(F.col("track_id").isNotNull())
-            .groupBy("track_id").agg(first)
+            .groupBy("track_id")
+            .agg(F.min(F.struct(*order)).alias("s"), F.min(F.struct(*names)).alias("n"),
+                 F.min(F.struct(*names, "track_number", "release_date", "image_url")).alias("r"))
             .select("track_id",
                     F.when(single, F.col("s.collection_date")).alias("single_collection_date"),
-                    F.col("s.track_name").alias("name"),
-                    F.col("s.preview_url").alias("preview_url"),
-                    F.when(single, F.col("s.track_number")).alias("single_track_number"),
-                    F.when(single, F.col("s.release_date")).alias("single_release_date"),
-                    F.when(single, F.col("s.image_url")).alias("single_image_url"),
+                    F.col("n.track_name").alias("name"),
+                    F.col("n.preview_url").alias("preview_url"),
+                    F.when(single, F.col("r.track_number")).alias("single_track_number"),
+                    F.when(single, F.col("r.release_date")).alias("single_release_date"),
+                    F.when(single, F.col("r.image_url")).alias("single_image_url"),
                     F.col("s.collection_date").alias("first_seen")))
 
 

@@ -13,7 +13,7 @@ come before the release's own credits.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import feed_position, first_image_url
@@ -65,35 +65,40 @@ def feed_items(feed: DataFrame, pages: DataFrame, distinct_pages: bool = True) -
     feed row lists its items again.  With ``distinct_pages=False`` a repeated
     page lists its items again too.
     """
-    rows = routed_rows(feed).select(
-        "release_id", "collection_date", "feed_pos", "album_type",
-        "release_date", "image_url")
     keep = ["release_id", "collection_date", "feed_pos", "album_type", "release_date",
             "image_url"]
-    joined = rows.join(page_rows(pages, distinct_pages), ["release_id", "collection_date"])
-    per_item = joined.select(*keep, "page_offset",
-                             F.posexplode("items").alias("item_idx", "item"))
+    # One array per field of the items, so that a table takes only the fields
+    # it needs through the join.
+    fields = page_rows(pages, distinct_pages).select(
+        "release_id", "collection_date", "page_offset",
+        F.col("items.id").alias("_ids"), F.col("items.name").alias("_names"),
+        F.col("items.track_number").alias("_numbers"), F.col("items.preview_url").alias("_previews"),
+        F.transform("items.artists", lambda c: c["id"]).alias("_credit_ids"),
+        F.transform("items.artists", lambda c: c["name"]).alias("_credit_names"))
+    joined = routed_rows(feed).select(*keep).join(fields, ["release_id", "collection_date"])
+    per_item = joined.select("*", F.posexplode("_ids").alias("item_idx", "track_id"))
+
+    def item(name: str) -> Column:
+        return F.get(name, F.col("item_idx"))
+
     return per_item.select(
         *keep, "page_offset",
-        (F.col("page_offset") + F.col("item_idx")).alias("item_pos"),
-        F.col("item.id").alias("track_id"),
-        F.col("item.name").alias("track_name"),
-        F.col("item.track_number").alias("track_number"),
-        F.col("item.preview_url").alias("preview_url"),
-        F.col("item.artists").alias("credits"))
+        (F.col("page_offset") + F.col("item_idx")).alias("item_pos"), "track_id",
+        item("_names").alias("track_name"), item("_numbers").alias("track_number"),
+        item("_previews").alias("preview_url"), item("_credit_ids").alias("credit_ids"),
+        item("_credit_names").alias("credit_names"))
 
 
 def track_credits(items: DataFrame) -> DataFrame:
     """Credits of listed tracks (non-null track and artist ids)."""
     return (items.where(F.col("track_id").isNotNull())
             .select("release_id", "collection_date", "feed_pos", "album_type",
-                    "item_pos", "track_id",
-                    F.posexplode("credits").alias("credit_idx", "credit"))
-            .where(F.col("credit.id").isNotNull())
+                    "item_pos", "track_id", "credit_names",
+                    F.posexplode("credit_ids").alias("credit_idx", "artist_id"))
+            .where(F.col("artist_id").isNotNull())
             .select("release_id", "collection_date", "feed_pos", "album_type",
-                    "item_pos", "track_id", "credit_idx",
-                    F.col("credit.id").alias("artist_id"),
-                    F.col("credit.name").alias("artist_name")))
+                    "item_pos", "track_id", "credit_idx", "artist_id",
+                    F.get("credit_names", F.col("credit_idx")).alias("artist_name")))
 
 
 def release_credits(feed: DataFrame) -> DataFrame:

@@ -10,24 +10,21 @@ that credit at least one artist.  Two chained streaming queries keep it:
    of a stored album or single, and one marker per collection day.
 2. ``start_status`` keeps per album and per track, in Spark's state store,
    the earliest sighting seen so far and whether any sighting credits an
-   artist.  When a key's first day or credit flag changes it emits -1 for
-   the day it was counted on and +1 for the new day; the sink keeps each
-   micro-batch's changes by day in a partition of its own, which a repeated
-   micro-batch replaces.  A day's counts are the sum of its changes, and the
-   days of a micro-batch are its digest rebuild requests.
+   artist.  The sink logs, in a partition of its own per micro-batch, which a
+   repeated micro-batch replaces, on which day a key now counts, if at all.
+
+A day's counts follow from the log: where a key's day differs from the one
+before, it leaves the old day and joins the new one.  The days with such changes
+are the digest rebuild requests.
 
 Work per micro-batch grows with what the batch touches, not with history.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from .. import schemas
 from ..plans import staging
@@ -39,13 +36,9 @@ from .sources import STREAMED, envelope_stream, unpack
 
 SIGHTING = ("kind string, key string, collection_date date, feed_pos int, "
             "item_pos int, is_single boolean, credited boolean")
-CHANGE = "collection_date date, kind string, delta long"
-STATE = ("first_date date, feed_pos int, item_pos int, is_single boolean, "
-         "credited boolean")
-STATUS_CHANGES = schemas._fields(("run_date", schemas.DateType()),
-                                 ("albums", schemas.LongType()),
-                                 ("singles", schemas.LongType()),
-                                 ("batch_id", schemas.LongType()))
+COUNTED = schemas._fields(("kind", schemas.StringType()), ("key", schemas.StringType()),
+                          ("run_date", schemas.DateType()), ("counted", schemas.BooleanType()),
+                          ("batch_id", schemas.LongType()))
 
 
 def _bronze(work: str, table: str) -> str:
@@ -78,7 +71,7 @@ def sightings_of(feed: DataFrame, pages: DataFrame) -> DataFrame:
     tracks = items.select(
         F.lit("track").alias("kind"), F.col("track_id").alias("key"), "collection_date",
         "feed_pos", "item_pos", (F.col("album_type") == "single").alias("is_single"),
-        F.exists("credits", lambda c: c["id"].isNotNull()).alias("credited"))
+        F.exists("credit_ids", lambda c: c.isNotNull()).alias("credited"))
     return albums.unionByName(tracks)
 
 
@@ -112,72 +105,47 @@ def start_sightings(spark: SparkSession, landing: str, work: str,
     return writer.start()
 
 
-def _counted(kind: str, is_single, credited) -> bool:
-    return bool(credited) and (kind == "album" or (kind == "track" and bool(is_single)))
-
-
-def track_first_sightings(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Keyed state: the earliest sighting and whether any sighting credits an
-    artist.  Emits count changes for the days this key moves between."""
-    kind, ident = key
-    if state.exists:
-        first_date, feed_pos, item_pos, is_single, credited = state.get
-        old = (pd.Timestamp(first_date).date(), feed_pos, item_pos)
-    else:
-        first_date = feed_pos = item_pos = is_single = None
-        credited = False
-        old = None
-    best, best_single, any_credit = old, is_single, bool(credited)
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            cand = (pd.Timestamp(row.collection_date).date(), int(row.feed_pos),
-                    int(row.item_pos))
-            if best is None or cand < best:
-                best, best_single = cand, bool(row.is_single)
-            any_credit = any_credit or bool(row.credited)
-    changes = []
-    if kind == "day":
-        if old is None:
-            changes.append((best[0], "day", 0))
-    else:
-        was = old is not None and _counted(kind, is_single, credited)
-        now = _counted(kind, best_single, any_credit)
-        moved = old is None or best != old or bool(credited) != any_credit or is_single != best_single
-        if moved:
-            if was:
-                changes.append((old[0], kind, -1))
-            if now:
-                changes.append((best[0], kind, 1))
-    state.update((best[0], best[1], best[2], best_single, any_credit))
-    yield pd.DataFrame(changes, columns=["collection_date", "kind", "delta"])
-
-
 def start_status(spark: SparkSession, work: str, once: bool = True) -> StreamingQuery:
-    """Fold sightings into keyed state and per-day counts."""
+    """Fold sightings into keyed state and log the day each key counts on."""
     schema = spark.createDataFrame([], SIGHTING).schema
-    sightings = (spark.readStream.schema(schema.add("batch_id", "long"))
-                 .parquet(f"{work}/sightings"))
-    changes = (sightings.groupBy("kind", "key").applyInPandasWithState(
-        track_first_sightings, CHANGE, STATE, "append", GroupStateTimeout.NoTimeout))
+    firsts = (spark.readStream.schema(schema.add("batch_id", "long")).parquet(f"{work}/sightings")
+              .groupBy("kind", "key")
+              .agg(F.min(F.struct("collection_date", "feed_pos", "item_pos", "is_single")).alias("first"),
+                   F.max("credited").alias("credited"), F.max("is_single").alias("ever_single")))
+    is_album, is_day = F.col("kind") == "album", F.col("kind") == "day"
+    # A track that was on no single so far, or an uncredited key, never counted.
+    may_count = F.col("credited") & (is_album | F.col("ever_single"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        def total(kind: str) -> Column:
-            return F.sum(F.when(F.col("kind") == kind, F.col("delta")).otherwise(0))
-        write_changes(batch.groupBy(F.col("collection_date").alias("run_date"))
-                      .agg(total("album").alias("albums"), total("track").alias("singles")),
-                      f"{work}/status_changes", batch_id)
+        write_changes(batch.where(is_day | may_count).select(
+            "kind", "key", F.col("first.collection_date").alias("run_date"),
+            (F.col("credited") & (is_album | F.col("first.is_single"))).alias("counted")),
+            f"{work}/counted", batch_id)
 
-    writer = (changes.writeStream.outputMode("append").foreachBatch(sink)
+    writer = (firsts.writeStream.outputMode("update").foreachBatch(sink)
               .option("checkpointLocation", f"{work}/checkpoints/status"))
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def _changes(spark: SparkSession, work: str) -> DataFrame:
-    path = f"{work}/status_changes"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], STATUS_CHANGES)
-    return spark.read.schema(STATUS_CHANGES).parquet(path)
+    """(run_date, batch_id, albums, singles): what each micro-batch added to
+    the days' counts or took away, one row per key and day."""
+    path = f"{work}/counted"
+    log = (spark.read.schema(COUNTED).parquet(path) if path_exists(spark, path)
+           else spark.createDataFrame([], COUNTED))
+    # A key's group holds one row per micro-batch that touched it.
+    before = F.lag(F.struct("run_date", "counted")).over(Window.partitionBy("kind", "key").orderBy("batch_id"))
+    moves = (log.withColumn("_old", before)
+             .where(F.col("_old").isNull() | ~F.col("_old").eqNullSafe(F.struct("run_date", "counted")))
+             .select("kind", "batch_id", F.explode(F.array(
+                 F.struct("run_date", F.when(F.col("counted"), 1).otherwise(0).alias("delta")),
+                 F.struct(F.col("_old.run_date").alias("run_date"),
+                          F.when(F.col("_old.counted"), -1).otherwise(0).alias("delta")))).alias("_m"))
+             .where((F.col("_m.delta") != 0) | ((F.col("kind") == "day") & F.col("_m.run_date").isNotNull())))
+    return moves.select("_m.run_date", "batch_id", *[
+        F.when(F.col("kind") == kind, F.col("_m.delta")).otherwise(0).alias(name)
+        for kind, name in (("album", "albums"), ("track", "singles"))])
 
 
 def digest_status(spark: SparkSession, work: str) -> DataFrame:
