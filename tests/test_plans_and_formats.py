@@ -3,9 +3,12 @@ of shuffle partitions, and plans stay inside the JVM with filters pushed to
 the scans."""
 
 import datetime as dt
+import random
+import string
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from tunedeck import jobs
 from tunedeck.plans import digest, ingest
@@ -14,7 +17,8 @@ from tunedeck.schemas import REPORT_TABLES
 from tunedeck.sources.catalog_store import CatalogStore
 from tunedeck.sources.landed import read_landed
 
-from .helpers import assert_same_rows
+from .helpers import (assert_same_rows, feed_row, landed_frames, page_row, profile_row, shuffled,
+                      track_item)
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas",
                 "MapInPandas", "PythonUDF")
@@ -66,3 +70,38 @@ def test_daily_digest_reads_only_its_day(spark, data_dir):
     assert "first_seen" in plan.split("PushedFilters")[1][:400]
     dates = {r["run_date"] for r in d.album_credits.select("run_date").distinct().collect()}
     assert dates <= {day}
+
+
+def test_tables_shuffle_only_the_item_fields_they_need(spark):
+    """Track names of 20,000 random characters, made up for the test, must not
+    travel for tables without names."""
+    rng, day = random.Random(3), dt.date(2026, 1, 2)
+    items = [track_item(f"t{i}", i, "".join(rng.choices(string.ascii_letters, k=20_000)), None, [("a1", "Ann")])
+             for i in range(20)]
+    feed = [feed_row("r1", day, 0, "album", "R", "2026-01-01", [("a1", "Ann")])]
+    landed = landed_frames(spark, feed, [page_row("r1", day, items)], [profile_row("a1", day, "Ann", 5, ["pop"])])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for table in ("track_artist", "album_track", "artists"):
+            rows = stage_catalog(landed).public(table)
+            assert rows.collect()
+            assert shuffled(rows, "shuffleBytesWritten") < 50_000, table
+        days = stage_catalog(landed).tracks.select("track_id", "first_seen")
+        assert days.count() == len(days.collect()) == 20
+        assert shuffled(days, "shuffleBytesWritten") < 50_000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_deliveries_are_written_by_several_tasks(spark):
+    """The product of addresses and message parts is not gathered or shuffled."""
+    day = dt.date(2026, 1, 2)
+    parts = spark.createDataFrame([(day, i) for i in range(1, 4)], "run_date date, part long")
+    recipients = spark.range(500).select(F.concat(F.lit("r"), "id", F.lit("@mail.example")).alias("email_address"))
+    store = CatalogStore(spark, tempfile.mkdtemp(prefix="catalog-", dir=spark.conf.get("spark.checkpoint.dir")))
+    store.publish(parts.select("run_date"), deliveries=digest.digest_deliveries(parts, recipients).select(
+        "message_id", "run_date", "part", "email_address"))
+    stored = store.read_outbox("deliveries")
+    assert stored.count() == 3 * 501
+    assert spark.sparkContext.defaultParallelism == 1 or len(stored.inputFiles()) > 2
