@@ -381,7 +381,7 @@ def digest_deliveries(parts: DataFrame, recipients: DataFrame,
     """
     messages = parts.select("run_date", "part").distinct()
     cores = recipients.sparkSession.sparkContext.defaultParallelism
-    return (recipient_addresses(recipients, sender).repartition(cores, "email_address")
+    return (recipient_addresses(recipients, sender).repartition(cores)
             .crossJoin(F.broadcast(messages))
             .select("run_date", "part", "email_address",
                     message_id(F.col("run_date"), F.col("part")).alias("message_id")))
