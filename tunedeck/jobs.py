@@ -23,15 +23,14 @@ from .streaming import status as status_stream
 def catalog(spark: SparkSession, root: str, shared_items: bool = False) -> Catalog:
     """The catalog as ingesting every landed collection day would store it.
 
-    With ``shared_items`` the flattened listing items are checkpointed once,
-    for jobs whose several stages (each ranking materialises its input) would
-    otherwise flatten the listings again each time.
+    With ``shared_items`` the feed's listings are checkpointed once, for jobs
+    whose several stages (each ranking materialises its input) would otherwise
+    join them with the feed again each time.
     """
     landed = read_landed(spark, root)
     if not shared_items:
         return stage_catalog(landed)
-    return stage_catalog(landed, checkpointed(staging.feed_items(landed.feed, landed.pages,
-                                                                    distinct_pages=False)))
+    return stage_catalog(landed, staging.stored_items(landed.feed, landed.pages))
 
 
 def catalog_albums(spark: SparkSession, root: str) -> DataFrame:
@@ -82,7 +81,8 @@ def album_credits(spark: SparkSession, root: str) -> DataFrame:
 
 def album_track_credits(spark: SparkSession, root: str) -> DataFrame:
     """Flat track credits of each day's new albums."""
-    return digest.album_track_credits(catalog(spark, root))
+    landed = read_landed(spark, root)
+    return digest.album_track_credits(stage_catalog(landed, staging.shared_items(landed.feed, landed.pages)))
 
 
 def single_credits(spark: SparkSession, root: str) -> DataFrame:
@@ -376,7 +376,8 @@ def batch_novelty(spark: SparkSession, root: str) -> DataFrame:
 def catalog_growth(spark: SparkSession, root: str) -> DataFrame:
     """Size of each catalog table as of every collection day."""
     landed = read_landed(spark, root)
-    return ingest.catalog_growth(ingest.rows_added_by_day(stage_catalog(landed), landed.feed))
+    cat = stage_catalog(landed, staging.shared_items(landed.feed, landed.pages))
+    return ingest.catalog_growth(ingest.rows_added_by_day(cat, landed.feed))
 
 
 def feed_limit_coverage(spark: SparkSession, root: str, limits: tuple[int, ...] = (10, 50, 100)) -> DataFrame:

@@ -59,11 +59,13 @@ def stage_tracks(items: DataFrame) -> DataFrame:
     names = [*order, "track_name", "preview_url"]
     single = F.col("s.album_type") == "single"
     # Three minimums of one order, each continuing the one before: readers that
-    # need only days or names don't carry the rest through the shuffle.
+    # need only days or names don't carry the rest through the shuffle, and
+    # sightings on albums never carry what only singles keep.
+    of_single = F.when(F.col("album_type") == "single", F.struct(*names, "track_number", "release_date", "image_url"))
     return (items.where(F.col("track_id").isNotNull())
             .groupBy("track_id")
             .agg(F.min(F.struct(*order)).alias("s"), F.min(F.struct(*names)).alias("n"),
-                 F.min(F.struct(*names, "track_number", "release_date", "image_url")).alias("r"))
+                 F.min(of_single).alias("r"))
             .select("track_id",
                     F.when(single, F.col("s.collection_date")).alias("single_collection_date"),
                     F.col("n.track_name").alias("name"),
@@ -79,9 +81,10 @@ def stage_artists(credits: DataFrame, day_profiles: DataFrame) -> DataFrame:
     up on that credit's day (null when there was no lookup that day)."""
     first = F.min(F.struct("collection_date", "feed_pos", "kind", "item_pos",
                            "credit_idx", "artist_name")).alias("s")
-    firsts = (credits.groupBy("artist_id").agg(first)
+    # The day has a minimum of its own, for readers that need no names.
+    firsts = (credits.groupBy("artist_id").agg(first, F.min(F.struct("collection_date")).alias("d"))
               .select("artist_id", F.col("s.artist_name").alias("name"),
-                      F.col("s.collection_date").alias("first_seen")))
+                      F.col("d.collection_date").alias("first_seen")))
     pops = day_profiles.select("artist_id",
                                F.col("collection_date").alias("first_seen"),
                                "popularity")
@@ -115,13 +118,18 @@ def stage_album_track(items: DataFrame) -> DataFrame:
 
 
 def stage_track_artist(items: DataFrame) -> DataFrame:
-    return (staging.track_credits(items).groupBy("track_id", "artist_id")
+    """Track-artist links.  They are gathered by track first, so joins by track
+    find them in place and each link is shuffled once."""
+    seen = F.collect_set(F.struct("artist_id", "collection_date")).alias("_seen")
+    return (staging.track_credits(items).groupBy("track_id").agg(seen)
+            .select("track_id", F.inline("_seen")).groupBy("track_id", "artist_id")
             .agg(F.min("collection_date").alias("first_seen")))
 
 
 def stage_catalog(landed: Landed, items: DataFrame | None = None) -> Catalog:
     """All seven tables of a batch at first sighting.  ``items`` may pass in
-    an already materialised ``staging.feed_items`` of the batch."""
+    the batch's items as ``staging.stored_items`` or ``staging.shared_items``
+    gives them, for several readers."""
     if items is None:
         items = staging.feed_items(landed.feed, landed.pages, distinct_pages=False)
     credits = staging.all_credits(items, landed.feed)

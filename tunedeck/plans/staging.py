@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import feed_position, first_image_url
+from ..session import checkpointed
 
 ROUTES = ("album", "single")
 
@@ -36,10 +37,10 @@ def listings(pages: DataFrame) -> DataFrame:
     """One row per (release_id, collection_date) with its distinct pages.
 
     Pages equal in (release_id, collection_date, page_offset) are copies of one
-    fetch; the group keeps each copy once.  Grouping on the same keys the feed
-    join uses lets that join reuse this shuffle.
+    fetch; the group keeps each copy once.  Pages are dealt by release, as the
+    feed join needs them, so that join reuses this shuffle.
     """
-    return (pages.groupBy("release_id", "collection_date")
+    return (pages.repartition("release_id").groupBy("release_id", "collection_date")
             .agg(F.array_distinct(F.collect_list(
                 F.struct("page_offset", "items"))).alias("pages")))
 
@@ -58,6 +59,9 @@ def page_rows(pages: DataFrame, distinct: bool = True) -> DataFrame:
             .select("release_id", "collection_date", "page.page_offset", "page.items"))
 
 
+_SIGHTING = ["release_id", "collection_date", "feed_pos", "album_type", "release_date", "image_url"]
+
+
 def feed_items(feed: DataFrame, pages: DataFrame, distinct_pages: bool = True) -> DataFrame:
     """Each routed feed row joined with the items of its day's listing.
 
@@ -65,24 +69,56 @@ def feed_items(feed: DataFrame, pages: DataFrame, distinct_pages: bool = True) -
     feed row lists its items again.  With ``distinct_pages=False`` a repeated
     page lists its items again too.
     """
-    keep = ["release_id", "collection_date", "feed_pos", "album_type", "release_date",
-            "image_url"]
+    return _items(_listed(feed, pages, distinct_pages))
+
+
+def stored_items(feed: DataFrame, pages: DataFrame) -> DataFrame:
+    """``feed_items`` of a batch, repeated pages included, for several readers.
+    Whole pages are materialised: items would each repeat their release."""
+    return _items(checkpointed(_listed(feed, pages, distinct_pages=False)))
+
+
+def shared_items(feed: DataFrame, pages: DataFrame) -> DataFrame:
+    """``feed_items`` of a batch, repeated pages included, for one query that
+    reads them several times: whole listings are gathered by release, a shuffle
+    that is the same for all readers, whatever columns they take, and runs once."""
+    fields = _page_fields(page_rows(pages, distinct=False))
+    page = F.struct(*[c for c in fields.columns if c != "release_id"])
+    listed = fields.groupBy("release_id").agg(F.collect_list(page).alias("_pages"))
+    of_day = F.filter("_pages", lambda p: p["_listed_on"] == F.col("collection_date"))
+    return _items(routed_rows(feed).select(*_SIGHTING).join(listed, "release_id")
+                  .select(*_SIGHTING, F.inline(of_day)).drop("_listed_on"))
+
+
+def _page_fields(pages: DataFrame) -> DataFrame:
     # One array per field of the items, so that a table takes only the fields
     # it needs through the join.
-    fields = page_rows(pages, distinct_pages).select(
-        "release_id", "collection_date", "page_offset",
+    return pages.select(
+        "release_id", F.col("collection_date").alias("_listed_on"), "page_offset",
         F.col("items.id").alias("_ids"), F.col("items.name").alias("_names"),
         F.col("items.track_number").alias("_numbers"), F.col("items.preview_url").alias("_previews"),
         F.transform("items.artists", lambda c: c["id"]).alias("_credit_ids"),
         F.transform("items.artists", lambda c: c["name"]).alias("_credit_names"))
-    joined = routed_rows(feed).select(*keep).join(fields, ["release_id", "collection_date"])
-    per_item = joined.select("*", F.posexplode("_ids").alias("item_idx", "track_id"))
+
+
+def _listed(feed: DataFrame, pages: DataFrame, distinct_pages: bool) -> DataFrame:
+    """Each routed feed row with each page of its day's listing."""
+    # Days are compared as a difference, which is no join key: all days of a
+    # release then meet in one task, where repeated links and sightings combine
+    # before the next shuffle, and groups within a release need no other one.
+    return (routed_rows(feed).select(*_SIGHTING)
+            .join(_page_fields(page_rows(pages, distinct_pages)), "release_id")
+            .where(F.datediff("collection_date", "_listed_on") == 0).drop("_listed_on"))
+
+
+def _items(listed: DataFrame) -> DataFrame:
+    per_item = listed.select("*", F.posexplode("_ids").alias("item_idx", "track_id"))
 
     def item(name: str) -> Column:
         return F.get(name, F.col("item_idx"))
 
     return per_item.select(
-        *keep, "page_offset",
+        *_SIGHTING, "page_offset",
         (F.col("page_offset") + F.col("item_idx")).alias("item_pos"), "track_id",
         item("_names").alias("track_name"), item("_numbers").alias("track_number"),
         item("_previews").alias("preview_url"), item("_credit_ids").alias("credit_ids"),
