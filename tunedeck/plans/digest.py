@@ -178,12 +178,14 @@ def album_track_lines(cards: DataFrame, track_credits: DataFrame,
     """The ordered track lines under each album card with featured artists:
     track artists whose id is not among the album's artists (namesakes stay).
     ``cards`` needs only an album_id column."""
-    hosts = credits.select("album_id", "artist_id", F.lit(True).alias("_host"))
-    guest = F.when(F.col("_host").isNull(), F.struct(
+    # Every step goes by album, so the credits are shuffled once.
+    hosts = credits.groupBy("album_id").agg(F.collect_set("artist_id").alias("_hosts"))
+    is_host = F.coalesce(F.array_contains("_hosts", F.col("artist_id")), F.lit(False))
+    guest = F.when(~is_host, F.struct(
         popularity_sort_key(F.col("popularity"), F.col("artist_id")).alias("k"),
         F.col("artist_name").alias("name")))
     lines = (track_credits.join(cards.select("album_id"), "album_id", "left_semi")
-             .join(hosts, ["album_id", "artist_id"], "left")
+             .join(hosts, "album_id", "left")
              .groupBy("run_date", "album_id", "track_id", "track_number",
                       F.col("track_name").alias("name"), "preview_url")
              .agg(F.array_sort(F.collect_list(guest)).alias("_guests")))
