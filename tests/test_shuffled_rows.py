@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tunedeck.plans import catalog, digest, ingest, staging
+from tunedeck.schemas import CATALOG_TABLES
 from tunedeck.session import scratch_dir
 from tunedeck.sources.catalog_store import CatalogStore
 
@@ -81,3 +82,13 @@ def test_first_ingestion_compares_with_nothing(spark, landed, monkeypatch):
     store = CatalogStore(spark, scratch_dir(spark, "catalog"))
     ingest.ingest(store, landed)
     assert store.read("tracks").count() == 10
+
+
+def test_taking_over_into_an_empty_store_compares_with_nothing(spark, landed, monkeypatch):
+    def compare(*_):
+        raise AssertionError("an empty table was compared")
+
+    monkeypatch.setattr(ingest, "new_rows", compare)
+    store, cat = CatalogStore(spark, scratch_dir(spark, "catalog")), catalog.stage_catalog(landed)
+    taken = ingest.take_over(store, {t: cat.public(t) for t in CATALOG_TABLES}, DAYS[-1])
+    assert {r["table_name"]: r["imported"] for r in taken.collect()}["tracks"] == 10

@@ -122,7 +122,9 @@ def take_over(store: CatalogStore, tables: dict[str, DataFrame], last_day: date)
                             .withColumn("ingest_run", F.lit(run_id)))
         whole = reduce(lambda a, b: a & b, [F.col(key).isNotNull() for key in keys])
         store.reject(table, rows.where(~whole), run_id)
-        store.append(table, new_rows(rows.where(whole).dropDuplicates(keys), store.read(table), keys))
+        fresh, stored = rows.where(whole).dropDuplicates(keys), store.read(table)
+        # An empty table has nothing to compare the rows with.
+        store.append(table, fresh if stored.isEmpty() else new_rows(fresh, stored, keys))
         counts.append(store.appended(table).where(F.col("ingest_run") == run_id)
                       .agg(F.lit(table).alias("table_name"), F.count(F.lit(1)).alias("imported")))
     return reduce(DataFrame.unionByName, counts)
