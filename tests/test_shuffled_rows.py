@@ -92,3 +92,14 @@ def test_taking_over_into_an_empty_store_compares_with_nothing(spark, landed, mo
     store, cat = CatalogStore(spark, scratch_dir(spark, "catalog")), catalog.stage_catalog(landed)
     taken = ingest.take_over(store, {t: cat.public(t) for t in CATALOG_TABLES}, DAYS[-1])
     assert {r["table_name"]: r["imported"] for r in taken.collect()}["tracks"] == 10
+
+
+def test_days_with_new_releases_need_no_search(spark, landed, monkeypatch):
+    store = CatalogStore(spark, scratch_dir(spark, "catalog"))
+    ingest.ingest(store, landed, run_id="first")
+
+    def follow(_):
+        raise AssertionError("changes were followed through the stored links")
+
+    monkeypatch.setattr(ingest, "checkpointed", follow)
+    assert ingest.changed_digests(store, "first") == DAYS[:1]
