@@ -103,3 +103,9 @@ def test_days_with_new_releases_need_no_search(spark, landed, monkeypatch):
 
     monkeypatch.setattr(ingest, "checkpointed", follow)
     assert ingest.changed_digests(store, "first") == DAYS[:1]
+
+
+def test_stored_tables_are_packed_tightly(spark, landed):
+    store = CatalogStore(spark, scratch_dir(spark, "catalog"))
+    ingest.ingest(store, landed)
+    assert all(".zstd." in name for t in CATALOG_TABLES for name in store.appended(t).inputFiles())
