@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tunedeck import jobs
 from tunedeck.plans import catalog, digest, ingest, staging
 from tunedeck.schemas import CATALOG_TABLES
 from tunedeck.session import scratch_dir
@@ -109,3 +110,24 @@ def test_stored_tables_are_packed_tightly(spark, landed):
     store = CatalogStore(spark, scratch_dir(spark, "catalog"))
     ingest.ingest(store, landed)
     assert all(".zstd." in name for t in CATALOG_TABLES for name in store.appended(t).inputFiles())
+
+
+def write_landed(landed, root):
+    for name, rows in (("release_feed", landed.feed), ("track_pages", landed.pages),
+                       ("artist_profiles", landed.profiles)):
+        rows.write.parquet(f"{root}/{name}.parquet")
+
+
+@pytest.fixture
+def read_only(monkeypatch):
+    """Fails whatever materialises listings or credits."""
+    def store(_):
+        raise AssertionError("listings or credits were written before they were read")
+
+    monkeypatch.setattr(staging, "checkpointed", store)
+    monkeypatch.setattr(digest, "checkpointed", store)
+
+
+def test_tracklists_store_no_listings(spark, landed, tmp_path, read_only):
+    write_landed(landed, tmp_path)
+    assert [r["track_count"] for r in jobs.album_tracklists(spark, str(tmp_path)).collect()] == [10]

@@ -100,15 +100,24 @@ def single_cards(spark: SparkSession, root: str) -> DataFrame:
     return _digest(spark, root).single_cards
 
 
+def _listed_albums(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """(run_date, album_id) of every album card, and the track lines under the
+    cards.  Nothing is ranked, so both come from one pass over the listings."""
+    landed = read_landed(spark, root)
+    cat = stage_catalog(landed, staging.shared_items(landed.feed, landed.pages))
+    credits = digest.album_credits(cat)
+    cards = digest.card_albums(credits)
+    return cards, digest.album_track_lines(cards, digest.album_track_credits(cat), credits)
+
+
 def album_track_lines(spark: SparkSession, root: str) -> DataFrame:
     """Ordered track lines under each album card, with featured guests."""
-    return _digest(spark, root).album_track_lines
+    return _listed_albums(spark, root)[1]
 
 
 def album_tracklists(spark: SparkSession, root: str) -> DataFrame:
     """Each album card with its ordered track lines nested in one row."""
-    d = _digest(spark, root)
-    return digest.album_tracklists(d.card_albums, d.album_track_lines)
+    return digest.album_tracklists(*_listed_albums(spark, root))
 
 
 def digest_status(spark: SparkSession, root: str) -> DataFrame:
