@@ -131,3 +131,9 @@ def read_only(monkeypatch):
 def test_tracklists_store_no_listings(spark, landed, tmp_path, read_only):
     write_landed(landed, tmp_path)
     assert [r["track_count"] for r in jobs.album_tracklists(spark, str(tmp_path)).collect()] == [10]
+
+
+def test_rendered_track_lines_store_no_listings(spark, landed, tmp_path, read_only):
+    write_landed(landed, tmp_path)
+    html = {r["html"] for r in jobs.render_track_lines(spark, str(tmp_path)).collect()}
+    assert html == {f"<h4 style='margin-left:80px;'>{n}. Track {n}</h4>" for n in range(10)}

@@ -136,7 +136,7 @@ def digest_parts(spark: SparkSession, root: str,
 
 def render_track_lines(spark: SparkSession, root: str) -> DataFrame:
     """Each album track line rendered as an HTML heading."""
-    return digest.render_track_lines(_digest(spark, root).album_track_lines)
+    return digest.render_track_lines(album_track_lines(spark, root))
 
 
 def render_single_cards(spark: SparkSession, root: str) -> DataFrame:
