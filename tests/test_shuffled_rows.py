@@ -137,3 +137,14 @@ def test_rendered_track_lines_store_no_listings(spark, landed, tmp_path, read_on
     write_landed(landed, tmp_path)
     html = {r["html"] for r in jobs.render_track_lines(spark, str(tmp_path)).collect()}
     assert html == {f"<h4 style='margin-left:80px;'>{n}. Track {n}</h4>" for n in range(10)}
+
+
+def test_genres_are_suggested_from_one_reading_of_the_listings(spark, large_tables, landed, tmp_path, monkeypatch):
+    def moved(artists, artist_genre, *_):
+        assert [tuple(r) for r in artists.collect()] == [("a1",)]
+        assert [tuple(r) for r in artist_genre.collect()] == [("a1", "pop")]
+        return shuffled(artists), shuffled(artist_genre)
+
+    write_landed(landed, tmp_path)
+    monkeypatch.setattr(jobs.graph, "artist_genre_inference", moved)
+    assert jobs.artist_genre_inference(spark, str(tmp_path)) == (0, 0)

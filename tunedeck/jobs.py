@@ -484,7 +484,11 @@ def artist_genre_inference(spark: SparkSession, root: str, n: int = 3) -> DataFr
     landed = read_landed(spark, root)
     cat = stage_catalog(landed)
     edges = checkpointed(graph.artist_collaboration_edges(cat.track_artist))
-    return graph.artist_genre_inference(cat.artists, cat.artist_genre, edges, landed.profiles, n)
+    # Stored artists with their genres are few, while each reading of either
+    # table goes through all listings.  One pass serves all readers.
+    known = checkpointed(cat.artists.select("artist_id").join(digest.artist_genre_lists(cat), "artist_id", "left"))
+    genres = known.select("artist_id", F.explode("genre_links.genre").alias("genre"))
+    return graph.artist_genre_inference(known.select("artist_id"), genres, edges, landed.profiles, n)
 
 
 def genre_suggestion_check(spark: SparkSession, root: str) -> DataFrame:
