@@ -148,3 +148,29 @@ def test_genres_are_suggested_from_one_reading_of_the_listings(spark, large_tabl
     write_landed(landed, tmp_path)
     monkeypatch.setattr(jobs.graph, "artist_genre_inference", moved)
     assert jobs.artist_genre_inference(spark, str(tmp_path)) == (0, 0)
+
+
+def test_only_tracks_of_withdrawn_days_are_looked_for(spark, monkeypatch):
+    def batch(days):
+        return landed_frames(
+            spark, [feed_row(f"r{n}", DAYS[n], 0, "album", "Record", "2020", CREDIT) for n in days],
+            [page_row(f"r{n}", DAYS[n], [track_item(t, 1, f"Track {n}", None, CREDIT) for t in (f"t{n}", "both")])
+             for n in days],
+            [profile_row("a1", DAYS[n], "Ann", 50, ["pop"]) for n in days])
+
+    sought, stage = [], ingest.stage_catalog
+
+    def spy(rest, items):
+        sought.append({r[0] for r in items.select("track_id").distinct().collect()})
+        return stage(rest, items)
+
+    reports, landed = [], batch(range(4))
+    for most in (1_000_000, 0):
+        store = CatalogStore(spark, scratch_dir(spark, "catalog"))
+        ingest.ingest(store, landed)
+        monkeypatch.setattr(ingest, "stage_catalog", spy)
+        monkeypatch.setattr(ingest, "MAX_SOUGHT_TRACKS", most, raising=False)
+        reports.append({tuple(r) for r in ingest.retract(store, landed, [DAYS[0]]).collect()})
+        monkeypatch.setattr(ingest, "stage_catalog", stage)
+    assert {"both"} in sought
+    assert reports[0] == reports[1] and ("tracks", 1, 1, 4) in reports[0]

@@ -31,6 +31,9 @@ from . import digest, staging
 from .catalog import CATALOG_TABLES_SQL, Catalog, stage_catalog
 from .feed_audits import feed_order, first_items, quarantine_rejects
 
+#: Track ids that every task may hold at a time, to look for them among all sightings.
+MAX_SOUGHT_TRACKS = 1_000_000
+
 
 def per_date_and_table(dates: DataFrame, counts: DataFrame, value: str) -> DataFrame:
     """Every (date, table) pair, with ``value`` from ``counts`` or 0."""
@@ -145,17 +148,24 @@ def retract(store: CatalogStore, landed: Landed, days: list[date]) -> DataFrame:
         later = landed.for_dates(days[0], date.max)
         rest = Landed(*(df.where(~F.col("collection_date").isin(days))
                         for df in (later.feed, later.pages, later.profiles)))
-        staged = stage_catalog(rest, staging.stored_items(rest.feed, rest.pages))
+        items = staging.stored_items(rest.feed, rest.pages)
+        staged = of_tracks = stage_catalog(rest, items)
+    all_lost = {table: checkpointed(store.read(table).where(F.col("first_seen").isin(days))) for table in CATALOG_TABLES}
+    tracks = checkpointed(reduce(DataFrame.unionByName, [
+        rows.select("track_id") for table, rows in all_lost.items() if "track_id" in CATALOG_KEYS[table]]).distinct())
+    if days and tracks.count() <= MAX_SOUGHT_TRACKS:
+        # Most tracks were never on these days; their sightings need no grouping.
+        of_tracks = stage_catalog(rest, items.join(F.broadcast(tracks), "track_id", "left_semi"))
     # Releases go before the artists and links they need.
     for table in reversed(CATALOG_TABLES):
         removed = changed = 0
-        keys = CATALOG_KEYS[table]
-        lost = checkpointed(store.read(table).where(F.col("first_seen").isin(days)))
+        keys, lost = CATALOG_KEYS[table], all_lost[table]
         if not lost.isEmpty():
             values = [c for c in CATALOG_COLUMNS[table].fieldNames() if c not in keys]
             differs = reduce(lambda a, b: a | b, [~F.col(c).eqNullSafe(F.col(f"_old_{c}")) for c in values], F.lit(False))
             old = lost.select(*keys, *[F.col(c).alias(f"_old_{c}") for c in values])
-            back = checkpointed(staged.table(table).join(old, keys).withColumn("_changed", differs)
+            found = of_tracks if "track_id" in keys else staged
+            back = checkpointed(found.table(table).join(old, keys).withColumn("_changed", differs)
                                 .withColumn("ingest_run", F.lit(run_id)))
             gone = checkpointed(lost.join(back, keys, "left_anti"))
             removed, changed = gone.count(), back.where("_changed").count()
